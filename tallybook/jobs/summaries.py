@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.amounts import total
 from tallybook.jobs.sql_parts import attributed_drafts, counted, d, dec, split
-from tallybook.plans.balances import closing_balances, movement_summary, opening_balances
+from tallybook.plans.balances import closing_balances, movement_summary
+from tallybook.plans.balances import opening_balances as opening_plan
 from tallybook.plans.history import (
     late_entry_restatement as restatement_plan,
 )
@@ -78,9 +79,9 @@ def movement_summary_foreign_currency(spark, path, date_start=DATE_START, date_e
     return movement_summary(load_ledger(spark, path), spec)
 
 
-def opening_balances_job(spark, path, date_start=DATE_START):
+def opening_balances(spark, path, date_start=DATE_START):
     """Brought-forward row per partner and company."""
-    return opening_balances(load_ledger(spark, path), ReportSpec(date_start=date_start))
+    return opening_plan(load_ledger(spark, path), ReportSpec(date_start=date_start))
 
 
 def balance_rollforward_check(spark, path, date_start=DATE_START, date_end=DATE_END):
@@ -261,7 +262,7 @@ MOVEMENT_SUMMARY_DRAFTS_PARTNER_SQL = movement_sql(drafts=True)
 MOVEMENT_SUMMARY_DRAFTS_ACCOUNT_SQL = movement_sql(layout="account", drafts=True)
 MOVEMENT_SUMMARY_FOREIGN_CURRENCY_SQL = movement_sql(extra="AND l.currency_id = 2")
 
-OPENING_BALANCES_JOB_SQL = (
+OPENING_BALANCES_SQL = (
     counted()
     + f""",
 g AS (SELECT partner_id, company_id, sum(balance) AS b, sum(amount_currency) AS f FROM counted

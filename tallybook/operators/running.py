@@ -11,6 +11,10 @@ Only the first and the last key of each range partition can continue into a
 neighbouring partition, so the table of slice offsets has at most two rows
 per partition: it is broadcast with a size bound that does not depend on the
 data.
+
+The session needs a checkpoint folder (``spark.checkpoint.dir``): the
+range-partitioned rows are written there once so that both passes see the
+same slices, and the lineage before that point is cut.
 """
 
 from __future__ import annotations
@@ -110,8 +114,14 @@ def running_totals(
         inputs.append(units)
         outputs.append(f"_scan_out{i}")
 
-    ranged = work.repartitionByRange(n, *[F.col(k).asc() for k in key_cols], *order).withColumn(
-        _PID, F.spark_partition_id()
+    # The slice a row lands in must be the same for the offsets and for the
+    # local sums. Range bounds come from sampling, which is not repeatable
+    # across two executions, so the partitioned rows are checkpointed once
+    # (to the shared checkpoint folder) and the partition id becomes data.
+    ranged = (
+        work.repartitionByRange(n, *[F.col(k).asc() for k in key_cols], *order)
+        .withColumn(_PID, F.spark_partition_id())
+        .checkpoint(eager=True)
     )
 
     # Offsets of slices that continue a key from earlier partitions.
