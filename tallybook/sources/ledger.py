@@ -13,6 +13,8 @@ from tallybook.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, VERSIONED_TABLE
 
 # Dimension tables at or below this many rows are broadcast to joins.
 DIMENSION_ROW_LIMIT = 100_000
+# Tables whose size is checked together, the first time any one is needed.
+DIMENSION_TABLES = ("accounts", "companies", "branches", "partners")
 
 
 def conform(df: DataFrame, schema: T.StructType, optional: frozenset[str] = frozenset()) -> DataFrame:
@@ -71,11 +73,33 @@ class Ledger:
         df = self.table(name)
         return current_rows(df) if name in VERSIONED_TABLES else df
 
+    def _has(self, name: str) -> bool:
+        if name in self._frames:
+            return True
+        if self.path is None:
+            return False
+        try:
+            self.table(name)
+            return True
+        except Exception:
+            return False
+
     def is_small(self, name: str) -> bool:
-        """Whether a table holds at most ``DIMENSION_ROW_LIMIT`` rows (checked once)."""
+        """Whether a table holds at most ``DIMENSION_ROW_LIMIT`` rows.
+
+        Checked once per ledger, for all dimension tables in one small job
+        that reads at most ``DIMENSION_ROW_LIMIT + 1`` rows of each.
+        """
         if name not in self._small:
-            n = self.table(name).limit(DIMENSION_ROW_LIMIT + 1).count()
-            self._small[name] = n <= DIMENSION_ROW_LIMIT
+            names = [n for n in DIMENSION_TABLES if n not in self._small and n != name and self._has(n)]
+            names.append(name)
+            probe = None
+            for n in names:
+                part = self.table(n).limit(DIMENSION_ROW_LIMIT + 1).select(F.lit(n).alias("t"))
+                probe = part if probe is None else probe.unionByName(part)
+            counts = {r["t"]: r["n"] for r in probe.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
+            for n in names:
+                self._small[n] = counts.get(n, 0) <= DIMENSION_ROW_LIMIT
         return self._small[name]
 
     def dimension(self, name: str) -> DataFrame:
