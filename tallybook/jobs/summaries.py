@@ -139,9 +139,9 @@ def top_debtors(spark, path, date_end=DATE_END, top=10):
     )
     w = Window.partitionBy("company_id").orderBy(F.col("balance").desc(), F.col("partner_id").asc())
     return (
-        cb.withColumn("rank", F.row_number().over(w).cast("int"))
-        .where(F.col("rank") <= top)
-        .select("company_id", "rank", "partner_id", "partner_name", "balance")
+        cb.withColumn("_rn", F.row_number().over(w))
+        .where(F.col("_rn") <= top)
+        .select("company_id", F.col("_rn").cast("int").alias("rank"), "partner_id", "partner_name", "balance")
     )
 
 

@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallybook.session import checkpoint_dir
+
 _PID = "_scan_pid"
 _MAX_SAFE = 9.0e18  # below the int64 limit, with room for the carried sum
 
@@ -89,6 +91,7 @@ def running_totals(
     ``decimal(28, s)``; positions are ``bigint``.
     """
     spark = df.sparkSession
+    checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     work = df
     key_cols = list(keys)
