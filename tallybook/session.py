@@ -36,7 +36,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     created and set; on a cluster an unset setting is an error.
     """
     sc = spark.sparkContext
-    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not d:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for state")
