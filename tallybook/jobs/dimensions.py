@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.labels import ARABIC, ENGLISH, LabelSet, document_label, line_description, type_rank
 from tallybook.jobs.sql_parts import CURRENT
 from tallybook.operators.credit_notes import reversal_eligibility as eligibility_operator
+from tallybook.plans.sections import account_headings
 from tallybook.sources.ledger import load_ledger
 from tallybook.spec import ROLE_ACCOUNT_TYPE
 
@@ -63,27 +64,8 @@ def payment_accounts(spark, path, roles=("customer", "supplier")):
 
 
 def account_labels(spark, path, companies=None):
-    """One heading per account code: ``[ code ] name ( company , company )``.
-
-    The name is that of the code's lowest-id account; company names are the
-    distinct names of the companies using the code, in binary order.
-    """
-    led = load_ledger(spark, path)
-    acc = led.dimension("accounts")
-    if companies:
-        acc = acc.where(F.col("company_id").isin(list(companies)))
-    comp = led.dimension("companies").select(F.col("id").alias("company_id"), F.col("name").alias("_cname"))
-    j = acc.join(comp, "company_id", "left")
-    g = j.groupBy("code").agg(
-        F.min_by("name", "id").alias("_name"),
-        F.array_join(F.array_sort(F.collect_set("_cname")), " , ").alias("_companies"),
-    )
-    return g.select(
-        "code",
-        F.concat(F.lit("[ "), "code", F.lit(" ] "), "_name", F.lit(" ( "), "_companies", F.lit(" )")).alias(
-            "heading"
-        ),
-    )
+    """One section heading per account code, listing the companies that use it."""
+    return account_headings(load_ledger(spark, path), companies)
 
 
 def report_settings_map(spark, path):

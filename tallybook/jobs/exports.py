@@ -12,9 +12,9 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from tallybook.functions.amounts import credit_part, debit_part, total
-from tallybook.jobs.dimensions import account_labels
 from tallybook.jobs.sql_parts import counted, d, dec, split
 from tallybook.plans.postings import line_postings
+from tallybook.plans.sections import account_headings, section_totals
 from tallybook.plans.statements import statement
 from tallybook.session import work_path
 from tallybook.sources.ledger import load_ledger
@@ -91,13 +91,8 @@ def summary_report_export(spark, path, out=None, date_end=DATE_END):
     report.write.mode("overwrite").partitionBy("code").parquet(f"{target}/rows")
 
     written = spark.read.parquet(f"{target}/rows").withColumn("code", F.col("code").cast("string"))
-    totals = written.groupBy("code").agg(
-        total("debit").alias("debit"),
-        total("credit").alias("credit"),
-        total("balance").alias("balance"),
-        F.count(F.lit(1)).alias("row_count"),
-    )
-    sections = totals.join(F.broadcast(account_labels(spark, path)), "code", "left").select(
+    totals = section_totals(written, "code", ["debit", "credit", "balance"])
+    sections = totals.join(F.broadcast(account_headings(led)), "code", "left").select(
         "code", "heading", "debit", "credit", "balance", "row_count"
     )
     sections.write.mode("overwrite").parquet(f"{target}/sections")

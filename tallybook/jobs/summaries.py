@@ -26,6 +26,8 @@ from tallybook.plans.history import (
     monthly_movement_summary as monthly_movement_plan,
 )
 from tallybook.plans.postings import line_postings
+from tallybook.plans.sections import opening_separated_totals
+from tallybook.plans.sections import section_totals as sections_plan
 from tallybook.plans.statements import statement_rows
 from tallybook.sources.ledger import load_ledger
 from tallybook.sources.schemas import TOTAL
@@ -148,28 +150,13 @@ def top_debtors(spark, path, date_end=DATE_END, top=10):
 def section_totals(spark, path, date_end=DATE_END):
     """Per company section: sums of the already netted partner rows."""
     cb = closing_balances(load_ledger(spark, path), ReportSpec(date_end=date_end))
-    return cb.groupBy("company_id").agg(
-        total("debit").alias("debit"),
-        total("credit").alias("credit"),
-        total("balance").alias("balance"),
-        total("fc_debit").alias("fc_debit"),
-        total("fc_credit").alias("fc_credit"),
-        F.count(F.lit(1)).alias("row_count"),
-    )
+    return sections_plan(cb, "company_id", ["debit", "credit", "balance", "fc_debit", "fc_credit"])
 
 
 def section_totals_opening_separated(spark, path, date_start=DATE_START, date_end=DATE_END):
     """Per company: brought-forward debits and credits apart from period lines."""
     rows = statement_rows(load_ledger(spark, path), _period(date_start, date_end))
-    is_open = F.col("row_kind") == "opening"
-    zero = F.lit(0).cast(TOTAL)
-    return rows.groupBy("company_id").agg(
-        F.coalesce(total(F.when(is_open, F.col("debit"))), zero).alias("op_debit"),
-        F.coalesce(total(F.when(is_open, F.col("credit"))), zero).alias("op_credit"),
-        F.coalesce(total(F.when(~is_open, F.col("debit"))), zero).alias("debit"),
-        F.coalesce(total(F.when(~is_open, F.col("credit"))), zero).alias("credit"),
-        total("balance").alias("balance"),
-    )
+    return opening_separated_totals(rows)
 
 
 def monthly_closing_balances(spark, path, through=DATE_END):

@@ -52,10 +52,12 @@ class Ledger:
         path: str | None = None,
         frames: Mapping[str, DataFrame] | None = None,
         suffix: str = ".parquet",
+        database: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.suffix = suffix
+        self.database = database
         self._frames: dict[str, DataFrame] = {}
         self._small: dict[str, bool] = {}
         for name, df in (frames or {}).items():
@@ -63,9 +65,12 @@ class Ledger:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if self.path is None:
+            if self.database is not None:
+                raw = self.spark.table(f"{self.database}.{name}")
+            elif self.path is not None:
+                raw = self.spark.read.parquet(f"{self.path.rstrip('/')}/{name}{self.suffix}")
+            else:
                 raise KeyError(f"table {name!r} was not given")
-            raw = self.spark.read.parquet(f"{self.path.rstrip('/')}/{name}{self.suffix}")
             self._frames[name] = conform(raw, SCHEMAS[name], OPTIONAL_COLUMNS.get(name, frozenset()))
         return self._frames[name]
 
@@ -76,7 +81,7 @@ class Ledger:
     def _has(self, name: str) -> bool:
         if name in self._frames:
             return True
-        if self.path is None:
+        if self.path is None and self.database is None:
             return False
         try:
             self.table(name)
@@ -115,3 +120,8 @@ class Ledger:
 def load_ledger(spark: SparkSession, path: str, suffix: str = ".parquet") -> Ledger:
     """Ledger whose tables are the Parquet files ``{path}/{table}{suffix}``."""
     return Ledger(spark, path=path, suffix=suffix)
+
+
+def load_catalog_ledger(spark: SparkSession, database: str) -> Ledger:
+    """Ledger whose tables are catalog tables ``{database}.{table}`` (any format the catalog reads)."""
+    return Ledger(spark, database=database)
