@@ -15,6 +15,8 @@ from tallybook.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, VERSIONED_TABLE
 DIMENSION_ROW_LIMIT = 100_000
 # Tables whose size is checked together, the first time any one is needed.
 DIMENSION_TABLES = ("accounts", "companies", "branches", "partners")
+# Size checks per (application, source, table), so one session checks a source once.
+_SIZE_CHECKS: dict[tuple[str, str, str], bool] = {}
 
 
 def conform(df: DataFrame, schema: T.StructType, optional: frozenset[str] = frozenset()) -> DataFrame:
@@ -60,6 +62,7 @@ class Ledger:
         self.database = database
         self._frames: dict[str, DataFrame] = {}
         self._small: dict[str, bool] = {}
+        self._given = set(frames or {})
         for name, df in (frames or {}).items():
             self._frames[name] = conform(df, SCHEMAS[name], OPTIONAL_COLUMNS.get(name, frozenset()))
 
@@ -68,7 +71,9 @@ class Ledger:
             if self.database is not None:
                 raw = self.spark.table(f"{self.database}.{name}")
             elif self.path is not None:
-                raw = self.spark.read.parquet(f"{self.path.rstrip('/')}/{name}{self.suffix}")
+                # Read with the declared schema: no footer sampling on the
+                # driver, and a column an extract lacks reads as NULL.
+                raw = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.path.rstrip('/')}/{name}{self.suffix}")
             else:
                 raise KeyError(f"table {name!r} was not given")
             self._frames[name] = conform(raw, SCHEMAS[name], OPTIONAL_COLUMNS.get(name, frozenset()))
@@ -89,22 +94,38 @@ class Ledger:
         except Exception:
             return False
 
+    def _source_key(self, name: str) -> tuple[str, str, str] | None:
+        if name in self._given:
+            return None
+        source = f"db:{self.database}" if self.database is not None else f"path:{self.path}{self.suffix}"
+        return (self.spark.sparkContext.applicationId, source, name)
+
     def is_small(self, name: str) -> bool:
         """Whether a table holds at most ``DIMENSION_ROW_LIMIT`` rows.
 
-        Checked once per ledger, for all dimension tables in one small job
-        that reads at most ``DIMENSION_ROW_LIMIT + 1`` rows of each.
+        The dimension tables are counted together in one small job the first
+        time any of them is needed; the answer is kept for the session, per
+        source. Broadcasting is decided only on such a count.
         """
-        if name not in self._small:
-            names = [n for n in DIMENSION_TABLES if n not in self._small and n != name and self._has(n)]
-            names.append(name)
-            probe = None
-            for n in names:
-                part = self.table(n).limit(DIMENSION_ROW_LIMIT + 1).select(F.lit(n).alias("t"))
-                probe = part if probe is None else probe.unionByName(part)
-            counts = {r["t"]: r["n"] for r in probe.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
-            for n in names:
-                self._small[n] = counts.get(n, 0) <= DIMENSION_ROW_LIMIT
+        if name in self._small:
+            return self._small[name]
+        key = self._source_key(name)
+        if key is not None and key in _SIZE_CHECKS:
+            self._small[name] = _SIZE_CHECKS[key]
+            return self._small[name]
+        names = [n for n in DIMENSION_TABLES if n not in self._small and n != name and self._has(n)]
+        names.append(name)
+        probe = None
+        for n in names:
+            part = self.table(n).select(F.lit(n).alias("t"))
+            probe = part if probe is None else probe.unionByName(part)
+        counts = {r["t"]: r["n"] for r in probe.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
+        for n in names:
+            small = counts.get(n, 0) <= DIMENSION_ROW_LIMIT
+            self._small[n] = small
+            k = self._source_key(n)
+            if k is not None:
+                _SIZE_CHECKS[k] = small
         return self._small[name]
 
     def dimension(self, name: str) -> DataFrame:
