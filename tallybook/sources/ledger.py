@@ -43,7 +43,8 @@ class Ledger:
 
     ``ledger.table(name)`` is the raw typed table (all versions and copies);
     ``ledger.current(name)`` keeps the current version of each id for the
-    change-extract tables. Dimension tables that are proven small (checked
+    change-extract tables (or, for a ``deduplicated`` ledger whose tables
+    already hold one row per id, uses them as they are). Dimension tables that are proven small (checked
     once by counting at most ``DIMENSION_ROW_LIMIT + 1`` rows) are handed out
     as broadcast candidates by :meth:`dimension`.
     """
@@ -55,11 +56,13 @@ class Ledger:
         frames: Mapping[str, DataFrame] | None = None,
         suffix: str = ".parquet",
         database: str | None = None,
+        deduplicated: bool = False,
     ) -> None:
         self.spark = spark
         self.path = path
         self.suffix = suffix
         self.database = database
+        self.deduplicated = deduplicated
         self._frames: dict[str, DataFrame] = {}
         self._small: dict[str, bool] = {}
         self._given = set(frames or {})
@@ -80,8 +83,16 @@ class Ledger:
         return self._frames[name]
 
     def current(self, name: str) -> DataFrame:
+        """Current rows of a table: one per id, the latest version.
+
+        Tables already holding one row per id (``deduplicated``, e.g. the
+        clean tables written by the ingest job) are used as they are, which
+        saves a shuffle of the whole table per report.
+        """
         df = self.table(name)
-        return current_rows(df) if name in VERSIONED_TABLES else df
+        if name in VERSIONED_TABLES and not self.deduplicated:
+            return current_rows(df)
+        return df
 
     def _has(self, name: str) -> bool:
         if name in self._frames:
@@ -138,11 +149,18 @@ class Ledger:
         return F.broadcast(df) if self.is_small(name) else df
 
 
-def load_ledger(spark: SparkSession, path: str, suffix: str = ".parquet") -> Ledger:
+def load_ledger(
+    spark: SparkSession, path: str, suffix: str = ".parquet", deduplicated: bool = False
+) -> Ledger:
     """Ledger whose tables are the Parquet files ``{path}/{table}{suffix}``."""
-    return Ledger(spark, path=path, suffix=suffix)
+    return Ledger(spark, path=path, suffix=suffix, deduplicated=deduplicated)
 
 
-def load_catalog_ledger(spark: SparkSession, database: str) -> Ledger:
+def load_catalog_ledger(spark: SparkSession, database: str, deduplicated: bool = False) -> Ledger:
     """Ledger whose tables are catalog tables ``{database}.{table}`` (any format the catalog reads)."""
-    return Ledger(spark, database=database)
+    return Ledger(spark, database=database, deduplicated=deduplicated)
+
+
+def load_ingested_ledger(spark: SparkSession, ingest_folder: str) -> Ledger:
+    """Ledger over the clean tables the ingest job wrote (one row per id, validated)."""
+    return Ledger(spark, path=f"{ingest_folder.rstrip('/')}/clean", suffix="", deduplicated=True)
