@@ -1,12 +1,18 @@
 """Keeping current tables and derived results up to date from change extracts.
 
 Change rows (new versions, copies, replays, late back-dated documents) arrive
-as files in folders. A Structured Streaming query reads them and, per
-micro-batch, merges them into the current tables ("latest ``write_date``
-wins", which is idempotent and order-free) and recomputes the derived results
-with the same plans as the batch jobs. Every write is keyed by the
-micro-batch id, so a batch replayed after a failure rewrites the same
-snapshot: restarts never double count.
+as files in folders and are read with Structured Streaming.
+
+* :func:`run_document_stream` keeps partner balances and statement lines. Its
+  state is per document in Spark's state store; each micro-batch emits only
+  the balance differences and line events of the documents that changed.
+* :func:`run_ledger_stream` keeps whole current tables (latest ``write_date``
+  wins) and outputs recomputed from them, as versioned snapshots; it serves
+  the current-table merge and the credit-note audit, whose rows relate
+  documents to other documents.
+
+Every write is keyed by the micro-batch id, so a batch replayed after a
+failure rewrites the same version: restarts never double count.
 """
 
 from tallybook.streaming.ledger_stream import (
@@ -16,9 +22,13 @@ from tallybook.streaming.ledger_stream import (
     statement_lines_output,
 )
 from tallybook.streaming.snapshots import SnapshotStore
+from tallybook.streaming.stateful import balances_table, run_document_stream, statement_lines_table
 
 __all__ = [
     "SnapshotStore",
+    "run_document_stream",
+    "balances_table",
+    "statement_lines_table",
     "run_ledger_stream",
     "balance_outputs",
     "statement_lines_output",

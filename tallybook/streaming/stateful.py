@@ -1,0 +1,310 @@
+"""Stateful streaming of partner balances and statement lines, keyed by document.
+
+Document headers and journal lines arrive as change rows in any order, with
+copies, replays, late back-dated documents and new versions that change
+amounts or cancel a document. Balances per partner and company cannot be
+kept by a plain streaming aggregation, because a new version must retract
+what the old one contributed.
+
+So the state is kept per document (``move_id``) in Spark's state store: the
+latest header version and the latest version of each of its lines. When rows
+of a document arrive, its contribution to each (partner, company) is
+recomputed from the old and the new state, and only the difference is
+emitted, together with upsert/delete events for its statement lines. The
+sink adds the differences to a balance table (one row per partner and
+company) and appends the events to a log. Work per micro-batch is
+proportional to the documents that changed, and a document holds a handful
+of lines, so no key is hot.
+
+Exactly-once: the state store and the sink are both versioned by micro-batch
+id; a replayed batch recomputes the same differences from the same state
+version and rewrites the same sink version.
+"""
+
+from __future__ import annotations
+
+import json
+from decimal import Decimal
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from tallybook.functions.amounts import credit_part, debit_part
+from tallybook.sources.ledger import Ledger, conform, load_ledger
+from tallybook.sources.schemas import MONEY, OPTIONAL_COLUMNS, SCHEMAS, TOTAL
+from tallybook.streaming.snapshots import SnapshotStore
+
+ENVELOPE = T.StructType(
+    [
+        T.StructField("move_id", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("write_date", T.TimestampType()),
+        T.StructField("state", T.StringType()),
+        T.StructField("branch_id", T.StringType()),
+        T.StructField("doc_name", T.StringType()),
+        T.StructField("line_id", T.StringType()),
+        T.StructField("partner_id", T.StringType()),
+        T.StructField("company_id", T.StringType()),
+        T.StructField("account_id", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("debit", MONEY),
+        T.StructField("credit", MONEY),
+        T.StructField("balance", MONEY),
+    ]
+)
+
+EVENTS = T.StructType(
+    [
+        T.StructField("kind", T.StringType()),
+        T.StructField("partner_id", T.LongType()),
+        T.StructField("company_id", T.LongType()),
+        T.StructField("delta", TOTAL),
+        T.StructField("source_id", T.LongType()),
+        T.StructField("op", T.StringType()),
+        T.StructField("doc_date", T.DateType()),
+        T.StructField("automatic_seq", T.StringType()),
+        T.StructField("debit", MONEY),
+        T.StructField("credit", MONEY),
+        T.StructField("balance", MONEY),
+        T.StructField("document_state", T.StringType()),
+    ]
+)
+
+STATE = T.StructType([T.StructField("header", T.StringType()), T.StructField("lines", T.StringType())])
+
+
+def _id(v):
+    """Ids travel as strings so 64-bit values stay exact in pandas."""
+    return None if v is None or (isinstance(v, float) and pd.isna(v)) else int(v)
+
+
+def _micros(ts) -> int:
+    return int(pd.Timestamp(ts).value // 1000)
+
+
+def _contributions(header, lines, control_accounts) -> dict:
+    """(partner, company) -> [sum of balance, number of counted lines] of one document."""
+    out: dict = {}
+    if header is None or header["state"] == "cancel" or header["branch_id"] is None:
+        return out
+    for ln in lines.values():
+        bal = Decimal(ln["balance"])
+        if ln["partner_id"] is None or bal == 0 or ln["account_id"] not in control_accounts:
+            continue
+        key = (ln["partner_id"], ln["company_id"])
+        acc = out.setdefault(key, [Decimal(0), 0])
+        acc[0] += bal
+        acc[1] += 1
+    return out
+
+
+def _visible(header, ln) -> bool:
+    return (
+        header is not None
+        and header["state"] != "cancel"
+        and ln["partner_id"] is not None
+        and Decimal(ln["balance"]) != 0
+    )
+
+
+def document_state_function(control_accounts: frozenset):
+    """The per-document state update, emitting balance deltas and line events."""
+
+    def update(key, batches, state):
+        if state.exists:
+            h_json, l_json = state.get
+            old_header = json.loads(h_json) if h_json else None
+            old_lines = json.loads(l_json) if l_json else {}
+        else:
+            old_header, old_lines = None, {}
+        header = dict(old_header) if old_header else None
+        lines = {k: dict(v) for k, v in old_lines.items()}
+        for pdf in batches:
+            for r in pdf.itertuples(index=False):
+                w = _micros(r.write_date)
+                if r.kind == "move":
+                    if header is None or w >= header["w"]:
+                        header = {
+                            "w": w,
+                            "state": r.state,
+                            "branch_id": _id(r.branch_id),
+                            "name": None if r.doc_name is None or pd.isna(r.doc_name) else r.doc_name,
+                        }
+                else:
+                    lid = str(_id(r.line_id))
+                    if lid not in lines or w >= lines[lid]["w"]:
+                        lines[lid] = {
+                            "w": w,
+                            "partner_id": _id(r.partner_id),
+                            "company_id": _id(r.company_id),
+                            "account_id": _id(r.account_id),
+                            "date": r.date.isoformat(),
+                            "debit": str(r.debit),
+                            "credit": str(r.credit),
+                            "balance": str(r.balance),
+                        }
+        state.update((json.dumps(header) if header else None, json.dumps(lines)))
+
+        rows = []
+        before = _contributions(old_header, old_lines, control_accounts)
+        after = _contributions(header, lines, control_accounts)
+        for k in set(before) | set(after):
+            delta = after.get(k, [Decimal(0), 0])[0] - before.get(k, [Decimal(0), 0])[0]
+            rows.append({"kind": "balance", "partner_id": k[0], "company_id": k[1], "delta": delta})
+        for lid, ln in lines.items():
+            if _visible(header, ln):
+                rows.append(
+                    {
+                        "kind": "line",
+                        "source_id": int(lid),
+                        "op": "upsert",
+                        "partner_id": ln["partner_id"],
+                        "company_id": ln["company_id"],
+                        "doc_date": pd.Timestamp(ln["date"]).date(),
+                        "automatic_seq": header["name"],
+                        "debit": Decimal(ln["debit"]),
+                        "credit": Decimal(ln["credit"]),
+                        "balance": Decimal(ln["balance"]),
+                        "document_state": header["state"],
+                    }
+                )
+            elif lid in old_lines and _visible(old_header, old_lines[lid]):
+                rows.append({"kind": "line", "source_id": int(lid), "op": "delete"})
+        if rows:
+            yield pd.DataFrame(rows, columns=[f.name for f in EVENTS.fields])
+
+    return update
+
+
+def _envelope(spark: SparkSession, sources: dict[str, str], max_files: int | None) -> DataFrame:
+    parts = []
+    for table in ("moves", "move_lines"):
+        reader = spark.readStream.schema(SCHEMAS[table])
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        raw = conform(reader.parquet(sources[table]), SCHEMAS[table], OPTIONAL_COLUMNS.get(table, frozenset()))
+        if table == "moves":
+            cols = {
+                "move_id": F.col("id"),
+                "kind": F.lit("move"),
+                "state": F.col("state"),
+                "branch_id": F.col("branch_id"),
+                "doc_name": F.col("name"),
+            }
+        else:
+            cols = {
+                "move_id": F.col("move_id"),
+                "kind": F.lit("line"),
+                "line_id": F.col("id"),
+                "partner_id": F.col("partner_id"),
+                "company_id": F.col("company_id"),
+                "account_id": F.col("account_id"),
+                "date": F.col("date"),
+                "debit": F.col("debit"),
+                "credit": F.col("credit"),
+                "balance": F.col("balance"),
+            }
+        cols["write_date"] = F.col("write_date")
+        parts.append(
+            raw.select(*[cols.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in ENVELOPE.fields])
+        )
+    return parts[0].unionByName(parts[1])
+
+
+def control_account_ids(ledger: Ledger) -> frozenset:
+    """Ids of accounts whose code is a receivable or payable code (a bounded dimension)."""
+    if not ledger.is_small("accounts"):
+        raise ValueError("the chart of accounts is too large to hand to the stream")
+    acc = ledger.table("accounts")
+    codes = acc.where(F.col("internal_type").isin("receivable", "payable")).select("code").distinct()
+    return frozenset(r["id"] for r in acc.join(codes, "code", "left_semi").select("id").collect())
+
+
+BALANCE_KEYS = ["partner_id", "company_id"]
+
+
+def run_document_stream(
+    spark: SparkSession,
+    sources: dict[str, str],
+    dims_path: str,
+    state_root: str,
+    max_files_per_trigger: int | None = 1,
+    available_now: bool = True,
+):
+    """Run (or resume) the per-document stream; keeps balances and a statement-line log.
+
+    ``sources`` maps ``moves`` and ``move_lines`` to the folders their change
+    rows arrive in. Under ``state_root``: the streaming checkpoint (which
+    holds the per-document state), ``balances`` snapshots per micro-batch,
+    the ``updates`` each micro-batch made to them, and the ``line_events``
+    log.
+    """
+    control = control_account_ids(load_ledger(spark, dims_path))
+    store = SnapshotStore(spark, f"{state_root}/tables")
+    events = (
+        _envelope(spark, sources, max_files_per_trigger)
+        .groupBy("move_id")
+        .applyInPandasWithState(
+            document_state_function(control), EVENTS, STATE, "append", GroupStateTimeout.NoTimeout
+        )
+    )
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        deltas = (
+            batch.where(F.col("kind") == "balance")
+            .groupBy(*BALANCE_KEYS)
+            .agg(F.sum("delta").cast(TOTAL).alias("delta"))
+        )
+        prev = store.read("balances", before=batch_id)
+        if prev is None:
+            merged = deltas.select(*BALANCE_KEYS, F.col("delta").alias("balance"))
+        else:
+            merged = prev.select(*BALANCE_KEYS, "balance").join(deltas, BALANCE_KEYS, "full").select(
+                *BALANCE_KEYS,
+                (F.coalesce("balance", F.lit(0)) + F.coalesce("delta", F.lit(0))).cast(TOTAL).alias("balance"),
+            )
+        store.write(
+            "balances",
+            merged.select(*BALANCE_KEYS, debit_part("balance").alias("debit"), credit_part("balance").alias("credit"), "balance"),
+            batch_id,
+        )
+        deltas.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
+            f"{state_root}/updates/batch={batch_id:012d}"
+        )
+        lines = batch.where(F.col("kind") == "line").drop("kind", "delta")
+        seq = F.monotonically_increasing_id()
+        lines.withColumn("batch_id", F.lit(batch_id)).withColumn("seq", seq).write.mode("overwrite").parquet(
+            f"{state_root}/line_events/batch={batch_id:012d}"
+        )
+
+    writer = events.writeStream.foreachBatch(sink).option("checkpointLocation", f"{state_root}/checkpoint")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    query = writer.start()
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
+def balances_table(spark: SparkSession, state_root: str) -> DataFrame:
+    """Latest balances per partner and company kept by :func:`run_document_stream`."""
+    df = SnapshotStore(spark, f"{state_root}/tables").read("balances")
+    if df is None:
+        raise ValueError(f"no balances under {state_root}")
+    return df.select(*BALANCE_KEYS, "debit", "credit", "balance")
+
+
+def statement_lines_table(spark: SparkSession, state_root: str) -> DataFrame:
+    """Current statement lines: the latest event per line, where it is an upsert.
+
+    Compacting the log is a read-time dedup (one shuffle of the log by line id).
+    """
+    log = spark.read.parquet(f"{state_root}/line_events")
+    w = Window.partitionBy("source_id").orderBy(F.col("batch_id").desc(), F.col("seq").desc())
+    latest = log.withColumn("_r", F.row_number().over(w)).where((F.col("_r") == 1) & (F.col("op") == "upsert"))
+    return latest.select(
+        "source_id", "partner_id", "company_id", "doc_date", "automatic_seq", "debit", "credit", "balance",
+        "document_state",
+    )

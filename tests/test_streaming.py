@@ -81,3 +81,39 @@ def test_stream_follows_versions_across_restart(spark, tmp_path):
     moves = current_table(spark, state, "moves")
     assert sorted((r["id"], r["state"]) for r in moves.collect()) == [(1, "cancel"), (2, "cancel")]
     assert moves.where(F.col("id") == 1).count() == 1
+
+
+def test_document_state_stream(spark, tmp_path):
+    from tallybook.streaming.stateful import balances_table, run_document_stream, statement_lines_table
+
+    root = str(tmp_path)
+    dims = os.path.join(root, "dims")
+    _dims(spark, dims)
+    t1, t2, t3 = (dt.datetime(2024, 3, 10, h) for h in (1, 2, 3))
+    src = {"moves": f"{root}/in/moves", "move_lines": f"{root}/in/move_lines"}
+    state = f"{root}/state"
+
+    def balances():
+        return {(r.partner_id, r.company_id): r.balance for r in balances_table(spark, state).collect()}
+
+    def lines():
+        return sorted((r.source_id, r.balance) for r in statement_lines_table(spark, state).collect())
+
+    _drop(spark, "moves", [_move(1, "posted", t1)], src["moves"])
+    _drop(spark, "move_lines", [_line(11, 1, t1), _line(21, 2, t1, D("40.00"))], src["move_lines"])
+    run_document_stream(spark, src, dims, state)
+    assert balances() == {(7, 1): D("100.00")}
+    assert lines() == [(11, D("100.00"))]
+
+    # Restart: the header of document 2 arrives, a newer version of line 11, and a replay.
+    _drop(spark, "moves", [_move(2, "posted", t2), _move(1, "posted", t1)], src["moves"])
+    _drop(spark, "move_lines", [_line(11, 1, t2, D("90.00")), _line(11, 1, t1)], src["move_lines"])
+    run_document_stream(spark, src, dims, state)
+    assert balances() == {(7, 1): D("130.00")}
+    assert lines() == [(11, D("90.00")), (21, D("40.00"))]
+
+    # Cancelling both documents retracts their lines; the key stays with 0.
+    _drop(spark, "moves", [_move(1, "cancel", t3), _move(2, "cancel", t3)], src["moves"])
+    run_document_stream(spark, src, dims, state)
+    assert balances() == {(7, 1): D("0.00")}
+    assert lines() == []
