@@ -60,54 +60,95 @@ def _null(t: str) -> Column:
     return F.lit(None).cast(t)
 
 
+# Detail columns a statement row carries from its posting; NULL on opening rows.
+DETAIL_COLUMNS = {
+    "date": "date",
+    "name": "string",
+    "ref": "string",
+    "doc_name": "string",
+    "doc_type": "string",
+    "payment_id": "long",
+    "payment_type": "string",
+    "partner_branch_id": "long",
+    "delivery_date": "date",
+    "analytic_account_id": "long",
+    "notice_no": "string",
+}
+
+
 def statement_rows(
     ledger: Ledger, spec: ReportSpec, labels: LabelSet = ENGLISH, extended: bool = False
 ) -> DataFrame:
-    """Opening, line and draft rows of the statement, without running balances."""
+    """Opening, line and draft rows of the statement, without running balances.
+
+    One pass over the postings: a single hash aggregation keyed by the layout
+    key, the row kind and the source id. Rows before the period have their
+    detail columns blanked and their kind set to ``opening``, so they
+    collapse into one brought-forward row per key (summed map-side before the
+    shuffle, whatever a partner's share of the ledger). Each period row is a
+    group of its own and passes through unchanged.
+    """
     rows = postings(ledger, spec)
     if spec.date_end is not None:
         rows = rows.where(F.col("date") <= F.lit(spec.date_end))
-    keys = layout_keys(spec)
-    before = rows.where(F.col("date") < F.lit(spec.date_start))
-    opening = before.groupBy(*keys).agg(
-        total("balance").alias("balance"),
-        total(F.when(F.col("row_kind") == "line", F.col("amount_currency"))).alias("fc_balance"),
-    )
-    if spec.layout != "account":
-        opening = opening.withColumn("code", F.lit("")).withColumn("account_name", F.lit(""))
-    opening = opening.select(
-        "partner_id",
-        "company_id",
-        "code",
-        "account_name",
-        F.lit("opening").alias("row_kind"),
-        _null("long").alias("source_id"),
-        _null("date").alias("doc_date"),
-        F.lit(labels.brought_forward).alias("ref"),
-        _null("string").alias("automatic_seq"),
-        _null("long").alias("partner_branch_id"),
-        _null("string").alias("type"),
-        _null("int").alias("type_seq"),
-        _null("date").alias("delivery_date"),
-        _null("long").alias("analytic_account_id"),
-        debit_part("balance").alias("debit"),
-        credit_part("balance").alias("credit"),
+    is_open = F.col("date") < F.lit(spec.date_start)
+    keys = ["partner_id", "company_id"]
+    if spec.layout == "account":
+        code, account_name = F.col("code"), F.col("account_name")
+    else:
+        code = F.when(is_open, F.lit("")).otherwise(F.col("code"))
+        account_name = F.when(is_open, F.lit("")).otherwise(F.col("account_name"))
+    shaped = rows.select(
+        *keys,
+        code.alias("code"),
+        account_name.alias("account_name"),
+        F.when(is_open, F.lit("opening")).otherwise(F.col("row_kind")).alias("row_kind"),
+        F.when(is_open, _null("long")).otherwise(F.col("source_id")).alias("source_id"),
+        *[F.when(is_open, _null(t)).otherwise(F.col(c)).alias(c) for c, t in DETAIL_COLUMNS.items()],
+        "debit",
+        "credit",
         "balance",
-        debit_part("fc_balance").alias("fc_debit"),
-        credit_part("fc_balance").alias("fc_credit"),
-        "fc_balance",
-        _null("string").alias("notice_no"),
+        F.when(F.col("row_kind") == "line", F.col("amount_currency")).alias("fc"),
+    )
+    group = [*keys, "code", "account_name", "row_kind", "source_id", *DETAIL_COLUMNS]
+    agg = shaped.groupBy(*group).agg(
+        total("debit").alias("debit"),
+        total("credit").alias("credit"),
+        total("balance").alias("balance"),
+        total("fc").alias("fc"),
     )
 
-    period = rows.where(F.col("date") >= F.lit(spec.date_start))
-    lines = period.where(F.col("row_kind") == "line")
     pays = ledger.current("payments").select(
         F.col("id").alias("_pay_id"),
         F.col("payment_type").alias("_pay_type"),
         F.col("name").alias("_pay_name"),
     )
-    lines = lines.join(pays, lines["payment_id"] == F.col("_pay_id"), "left")
-    line_rows = lines.select(
+    j = agg.join(pays, agg["payment_id"] == F.col("_pay_id"), "left")
+    kind = F.col("row_kind")
+    opening, line = kind == "opening", kind == "line"
+    zero = F.lit(0).cast(TOTAL)
+    ref = (
+        F.when(opening, F.lit(labels.brought_forward))
+        .when(
+            line,
+            line_description(
+                labels,
+                F.col("name"),
+                F.col("ref"),
+                F.col("doc_type"),
+                F.col("doc_name"),
+                F.col("payment_id"),
+                F.col("_pay_type"),
+                F.col("_pay_name"),
+            ),
+        )
+        .otherwise(F.col("ref"))
+    )
+    doc_label = F.when(
+        line, document_label(labels, F.col("name"), F.col("doc_type"), F.col("payment_id"), F.col("_pay_type"))
+    ).when(~opening, draft_payment_label(labels, F.col("payment_type")))
+    rank = F.when(line, type_rank(F.col("doc_type"), F.col("payment_id"))).when(~opening, F.lit(2)).cast("int")
+    out = j.select(
         "partner_id",
         "company_id",
         "code",
@@ -115,60 +156,23 @@ def statement_rows(
         "row_kind",
         "source_id",
         F.col("date").alias("doc_date"),
-        line_description(
-            labels,
-            F.col("name"),
-            F.col("ref"),
-            F.col("doc_type"),
-            F.col("doc_name"),
-            F.col("payment_id"),
-            F.col("_pay_type"),
-            F.col("_pay_name"),
-        ).alias("ref"),
+        ref.alias("ref"),
         F.col("doc_name").alias("automatic_seq"),
         "partner_branch_id",
-        document_label(
-            labels, F.col("name"), F.col("doc_type"), F.col("payment_id"), F.col("_pay_type")
-        ).alias("type"),
-        type_rank(F.col("doc_type"), F.col("payment_id")).alias("type_seq"),
+        doc_label.alias("type"),
+        rank.alias("type_seq"),
         "delivery_date",
         "analytic_account_id",
-        F.col("debit").cast(TOTAL).alias("debit"),
-        F.col("credit").cast(TOTAL).alias("credit"),
-        F.col("balance").cast(TOTAL).alias("balance"),
-        debit_part("amount_currency").alias("fc_debit"),
-        credit_part("amount_currency").alias("fc_credit"),
-        F.col("amount_currency").cast(TOTAL).alias("fc_balance"),
-        notice_number(F.col("doc_type"), F.col("notice_no")).alias("notice_no"),
+        F.when(opening, debit_part("balance")).otherwise(F.col("debit")).cast(TOTAL).alias("debit"),
+        F.when(opening, credit_part("balance")).otherwise(F.col("credit")).cast(TOTAL).alias("credit"),
+        "balance",
+        F.when(line | opening, debit_part("fc")).otherwise(zero).alias("fc_debit"),
+        F.when(line | opening, credit_part("fc")).otherwise(zero).alias("fc_credit"),
+        F.when(line | opening, F.col("fc")).otherwise(zero).alias("fc_balance"),
+        F.when(line, notice_number(F.col("doc_type"), F.col("notice_no")))
+        .otherwise(F.col("notice_no"))
+        .alias("notice_no"),
     )
-    out = opening.unionByName(line_rows)
-    if spec.include_drafts:
-        drafts = period.where(F.col("row_kind") == "draft_payment")
-        zero = F.lit(0).cast(TOTAL)
-        draft_rows = drafts.select(
-            "partner_id",
-            "company_id",
-            "code",
-            "account_name",
-            "row_kind",
-            "source_id",
-            F.col("date").alias("doc_date"),
-            "ref",
-            F.col("doc_name").alias("automatic_seq"),
-            "partner_branch_id",
-            draft_payment_label(labels, F.col("payment_type")).alias("type"),
-            F.lit(2).cast("int").alias("type_seq"),
-            "delivery_date",
-            "analytic_account_id",
-            F.col("debit").cast(TOTAL).alias("debit"),
-            F.col("credit").cast(TOTAL).alias("credit"),
-            F.col("balance").cast(TOTAL).alias("balance"),
-            zero.alias("fc_debit"),
-            zero.alias("fc_credit"),
-            zero.alias("fc_balance"),
-            "notice_no",
-        )
-        out = out.unionByName(draft_rows)
     if not extended:
         out = out.drop("notice_no")
     return out
