@@ -15,12 +15,7 @@ Every write is keyed by the micro-batch id, so a batch replayed after a
 failure rewrites the same version: restarts never double count.
 """
 
-from tallybook.streaming.ledger_stream import (
-    balance_outputs,
-    credit_note_audit_output,
-    run_ledger_stream,
-    statement_lines_output,
-)
+from tallybook.streaming.ledger_stream import credit_note_audit_output, current_table, run_ledger_stream
 from tallybook.streaming.snapshots import SnapshotStore
 from tallybook.streaming.stateful import balances_table, run_document_stream, statement_lines_table
 
@@ -30,7 +25,6 @@ __all__ = [
     "balances_table",
     "statement_lines_table",
     "run_ledger_stream",
-    "balance_outputs",
-    "statement_lines_output",
+    "current_table",
     "credit_note_audit_output",
 ]

@@ -1,4 +1,8 @@
-"""A streaming query that keeps current ledger tables and derived results.
+"""A streaming query that keeps current ledger tables and results derived from them.
+
+Used for the current-table merge and for audits that relate documents to
+other documents (a credit note to its invoice); partner balances and
+statement lines are kept by the per-document stateful stream instead.
 
 Inputs are folders of Parquet files holding rows of ``moves``,
 ``move_lines`` and/or ``payments`` (any order, repeats, replays, several
@@ -13,70 +17,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.functions.amounts import credit_part, debit_part, total
 from tallybook.operators.credit_notes import credit_note_mismatches
-from tallybook.plans.postings import line_postings
 from tallybook.sources.current import current_rows
 from tallybook.sources.ledger import Ledger, conform
-from tallybook.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, TOTAL
-from tallybook.spec import ReportSpec
+from tallybook.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS
 from tallybook.streaming.snapshots import SnapshotStore
 
 Derivation = Callable[[Ledger, "DataFrame | None"], DataFrame]
 
-BALANCE_KEYS = ["partner_id", "company_id"]
-
-
-def closing_balances_output(ledger: Ledger, previous: DataFrame | None) -> DataFrame:
-    """All-time closing balance per partner and company.
-
-    Keys seen before keep a row (with 0) when none of their lines count any
-    more, e.g. after every document of the key was cancelled.
-    """
-    now = line_postings(ledger, ReportSpec()).groupBy(*BALANCE_KEYS).agg(total("balance").alias("balance"))
-    if previous is not None:
-        seen = previous.select(*BALANCE_KEYS)
-        now = seen.join(now, BALANCE_KEYS, "full").select(
-            *BALANCE_KEYS, F.coalesce("balance", F.lit(0).cast(TOTAL)).alias("balance")
-        )
-    return now.select(
-        *BALANCE_KEYS, debit_part("balance").alias("debit"), credit_part("balance").alias("credit"), "balance"
-    )
-
-
-def balance_updates(current: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """Rows of ``current`` whose balance differs from ``previous`` (new keys included)."""
-    if previous is None:
-        return current
-    prev = previous.select(*BALANCE_KEYS, F.col("balance").alias("_prev"))
-    return current.join(prev, BALANCE_KEYS, "left").where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col("balance"))
-    ).drop("_prev")
-
-
-def balance_outputs() -> dict[str, Derivation]:
-    return {"closing_balances": closing_balances_output}
-
-
-def statement_lines_output(ledger: Ledger, previous: DataFrame | None) -> DataFrame:
-    """Current partner lines with a non-zero balance whose document is not cancelled."""
-    lines = ledger.current("move_lines").where(F.col("partner_id").isNotNull() & (F.col("balance") != 0))
-    moves = ledger.current("moves").select(
-        F.col("id").alias("_mid"), F.col("name").alias("automatic_seq"), F.col("state").alias("document_state")
-    )
-    j = lines.join(moves, lines["move_id"] == F.col("_mid")).where(F.col("document_state") != "cancel")
-    return j.select(
-        F.col("id").alias("source_id"),
-        "partner_id",
-        "company_id",
-        F.col("date").alias("doc_date"),
-        "automatic_seq",
-        "debit",
-        "credit",
-        "balance",
-        "document_state",
-    )
-
 
 def credit_note_audit_output(ledger: Ledger, previous: DataFrame | None) -> DataFrame:
     """Flagged credit notes that currently do not match their invoice."""
@@ -97,7 +45,6 @@ def run_ledger_stream(
     dims_path: str,
     state_root: str,
     outputs: dict[str, Derivation] | None = None,
-    updates_of: str | None = None,
     max_files_per_trigger: int | None = 1,
     available_now: bool = True,
 ):
@@ -107,9 +54,7 @@ def run_ledger_stream(
     in. State lives under ``state_root`` (a shared folder): the streaming
     checkpoint, the current-table snapshots and each output's snapshots.
     With ``available_now`` the query processes everything that has arrived
-    and stops; run it again later to pick up new files. ``updates_of`` names
-    a balance output whose changed rows are also appended to
-    ``{state_root}/updates`` per micro-batch.
+    and stops; run it again later to pick up new files.
     """
     outputs = outputs or {}
     store = SnapshotStore(spark, f"{state_root}/tables")
@@ -131,9 +76,6 @@ def run_ledger_stream(
             prev = store.read(name, before=batch_id)
             out = derive(ledger, prev)
             store.write(name, out, batch_id)
-            if name == updates_of:
-                changed = balance_updates(store.read(name), prev).withColumn("batch_id", F.lit(batch_id))
-                changed.write.mode("overwrite").parquet(f"{state_root}/updates/batch={batch_id:012d}")
 
     writer = envelope.writeStream.foreachBatch(apply).option("checkpointLocation", f"{state_root}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -1,8 +1,8 @@
 """The streaming maintenance survives replays and restarts and follows new versions.
 
-The change rows below are made up for the test: one customer invoice that is
-posted, then cancelled in a later batch; a second invoice whose line arrives
-before its header; and a batch that is delivered twice.
+The change rows below are made up for the test: invoices that are posted,
+then changed or cancelled in later batches; a line that arrives before its
+document; a credit note corrected after the fact; and batches delivered twice.
 """
 
 import datetime as dt
@@ -12,7 +12,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from tallybook.sources.schemas import SCHEMAS
-from tallybook.streaming.ledger_stream import balance_outputs, current_table, run_ledger_stream
+from tallybook.streaming.ledger_stream import credit_note_audit_output, current_table, run_ledger_stream
 
 
 def _rows(table, rows):
@@ -47,39 +47,37 @@ def _dims(spark, folder):
     )
 
 
-def _balance(spark, state):
-    rows = current_table(spark, state, "closing_balances").collect()
-    return {(r["partner_id"], r["company_id"]): r["balance"] for r in rows}
-
-
-def test_stream_follows_versions_across_restart(spark, tmp_path):
+def test_current_tables_and_audit_across_restart(spark, tmp_path):
     root = str(tmp_path)
     dims = os.path.join(root, "dims")
     _dims(spark, dims)
     t1, t2, t3 = (dt.datetime(2024, 3, 10, h) for h in (1, 2, 3))
-    src = {"moves": f"{root}/in/moves", "move_lines": f"{root}/in/move_lines"}
+    src = {"moves": f"{root}/in/moves"}
     state = f"{root}/state"
-
-    # First delivery: invoice 1 posted with its line; invoice 2's line without its header.
-    _drop(spark, "moves", [_move(1, "posted", t1)], src["moves"])
-    _drop(spark, "move_lines", [_line(11, 1, t1), _line(21, 2, t1, D("40.00"))], src["move_lines"])
-    run_ledger_stream(spark, src, dims, state, balance_outputs())
-    assert _balance(spark, state) == {(7, 1): D("100.00")}
-
-    # After a restart: invoice 2's header arrives, and the first batch is replayed.
-    _drop(spark, "moves", [_move(2, "posted", t2)], src["moves"])
-    _drop(spark, "moves", [_move(1, "posted", t1)], src["moves"])
-    _drop(spark, "move_lines", [_line(11, 1, t1)], src["move_lines"])
-    run_ledger_stream(spark, src, dims, state, balance_outputs())
-    assert _balance(spark, state) == {(7, 1): D("140.00")}
-
-    # Both invoices are cancelled: the key stays, with a zero balance.
-    _drop(spark, "moves", [_move(1, "cancel", t3), _move(2, "cancel", t3)], src["moves"])
-    run_ledger_stream(spark, src, dims, state, balance_outputs())
-    assert _balance(spark, state) == {(7, 1): D("0.00")}
-
+    outputs = {"credit_note_audit": credit_note_audit_output}
+
+    def audit():
+        return sorted(r.note_id for r in current_table(spark, state, "credit_note_audit").collect())
+
+    # A credit note (id 3) flagged to hide invoice 1, first for too little.
+    note = dict(_move(3, "posted", t1, total=D("60.00")), type="out_refund", reversed_entry_id=1,
+                hide_credit_note_report=True)
+    _drop(spark, "moves", [_move(1, "posted", t1), note], src["moves"])
+    run_ledger_stream(spark, src, dims, state, outputs)
+    assert audit() == [3]
+
+    # After a restart the note is corrected (and the first batch replayed): the finding is retracted.
+    _drop(spark, "moves", [dict(note, amount_total=D("100.00"), write_date=t2)], src["moves"])
+    _drop(spark, "moves", [_move(1, "posted", t1), note], src["moves"])
+    run_ledger_stream(spark, src, dims, state, outputs)
+    assert audit() == []
+
+    # The invoice's amount drifts: the note mismatches again.
+    _drop(spark, "moves", [_move(1, "posted", t3, total=D("120.00"))], src["moves"])
+    run_ledger_stream(spark, src, dims, state, outputs)
+    assert audit() == [3]
     moves = current_table(spark, state, "moves")
-    assert sorted((r["id"], r["state"]) for r in moves.collect()) == [(1, "cancel"), (2, "cancel")]
+    assert sorted((r["id"], r["amount_total"]) for r in moves.collect()) == [(1, D("120.00")), (3, D("100.00"))]
     assert moves.where(F.col("id") == 1).count() == 1
 
 
