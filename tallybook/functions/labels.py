@@ -2,8 +2,8 @@
 
 A statement line is described by its own name and reference when it has
 them; otherwise by a phrase naming its document or payment. Labels are data:
-``ENGLISH`` is the default and ``ARABIC`` reproduces the wording of the
-original Arabic statement report, spaces included.
+``ENGLISH`` is the default and ``ARABIC`` is the Arabic wording printed on
+statements, kept exactly, spaces included.
 """
 
 from __future__ import annotations
@@ -62,8 +62,8 @@ ENGLISH = LabelSet(
     total="Total",
 )
 
-# Arabic wording of the original report, kept exactly (note the two trailing
-# spaces after the sales-invoice prefix and the spaces inside the brackets).
+# Arabic wording, kept exactly (note the two trailing spaces after the
+# sales-invoice prefix and the spaces inside the brackets).
 ARABIC = LabelSet(
     sales_invoice_no="فاتورة مبيعات رقم  ",
     sales_return_no="مردود مبيعات رقم ",

@@ -50,8 +50,8 @@ def closing_balances_drafts_account(spark, path, date_end=DATE_END):
 def closing_balances_drafts_fan_out(spark, path, date_end=DATE_END):
     """Partner layout with each draft counted once per candidate account.
 
-    Reproduces the multiple counting of the original report, for comparison
-    with the single attribution.
+    The multiple counting is kept for comparison with figures produced that
+    way; the single attribution is the one to report.
     """
     spec = ReportSpec(date_end=date_end, include_drafts=True, draft_attribution="fan_out")
     return _closing(spark, path, spec)

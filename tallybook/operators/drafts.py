@@ -123,7 +123,8 @@ def attributed_drafts(ledger: Ledger, spec: ReportSpec) -> DataFrame:
     """Draft payments in scope, each on an account and a company.
 
     ``single`` attribution puts a draft on one account; ``fan_out`` counts it
-    once per candidate account, as the original report did. Drafts whose
+    once per candidate account (kept for comparison with figures produced
+    that way). Drafts whose
     partner has no candidate account are left out (see the unmatched-drafts
     audit). Requests for posted documents only include no drafts.
     """
