@@ -47,10 +47,20 @@ def _frame(spark, table, rows):
     return spark.createDataFrame([_row(table, **r) for r in rows], SCHEMAS[table])
 
 
-def golden_ledger(spark, credit_note_total=300):
+def golden_ledger(
+    spark,
+    credit_note_total=300,
+    move_changes=None,
+    line_changes=None,
+    extra_docs=(),
+    extra_payments=(),
+    account_changes=None,
+    empty=False,
+):
+    """The ledger above, optionally changed per document, line, payment or account."""
     ts = __import__("datetime").datetime.fromisoformat(STAMP)
     moves, lines = [], []
-    for i, name, typ, state, day, partner, account, dr, cr, fc in DOCS:
+    for i, name, typ, state, day, partner, account, dr, cr, fc in (() if empty else (*DOCS, *extra_docs)):
         d = date.fromisoformat(day)
         total = D(dr + cr) if i != 5 else D(credit_note_total)
         moves.append(
@@ -69,6 +79,10 @@ def golden_ledger(spark, credit_note_total=300):
                 write_date=ts,
             )
         )
+    for m in moves:
+        m.update((move_changes or {}).get(m["id"], {}))
+    for ln in lines:
+        ln.update((line_changes or {}).get(ln["id"], {}))
     payments = [
         dict(id=1, name="IN/1", state="posted", payment_type="inbound", partner_type="customer", partner_id=1,
              amount=D(400), payment_date=date(2024, 1, 25), branch_id=1, write_date=ts),
@@ -78,12 +92,14 @@ def golden_ledger(spark, credit_note_total=300):
              amount=D(80), payment_date=date(2024, 1, 30), branch_id=1, write_date=ts),
         dict(id=4, name="IN/3", state="draft", payment_type="inbound", partner_type="customer", partner_id=4,
              amount=D(10), payment_date=date(2024, 2, 2), branch_id=1, write_date=ts),
-    ]
+    ] + [dict(p, write_date=ts) for p in extra_payments]
     accounts = [
         dict(id=11, code="1100", name="Receivables", internal_type="receivable", company_id=1),
         dict(id=13, code="2100", name="Payables", internal_type="payable", company_id=1),
         dict(id=21, code="1100", name="Receivables", internal_type="receivable", company_id=2),
     ]
+    for a in accounts:
+        a.update((account_changes or {}).get(a["id"], {}))
     partners = [
         dict(id=1, name="Alpha", partner_type="customer", company_id=1),
         dict(id=2, name="Beta", partner_type="vendor"),
