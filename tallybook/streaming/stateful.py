@@ -23,6 +23,7 @@ version and rewrites the same sink version.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from decimal import Decimal
 
@@ -81,10 +82,6 @@ def _id(v):
     return None if v is None or (isinstance(v, float) and pd.isna(v)) else int(v)
 
 
-def _micros(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1000)
-
-
 def _contributions(header, lines, control_accounts) -> dict:
     """(partner, company) -> [sum of balance, number of counted lines] of one document."""
     out: dict = {}
@@ -110,6 +107,9 @@ def _visible(header, ln) -> bool:
     )
 
 
+_EVENT_COLUMNS = [f.name for f in EVENTS.fields]
+
+
 def document_state_function(control_accounts: frozenset):
     """The per-document state update, emitting balance deltas and line events."""
 
@@ -123,58 +123,64 @@ def document_state_function(control_accounts: frozenset):
         header = dict(old_header) if old_header else None
         lines = {k: dict(v) for k, v in old_lines.items()}
         for pdf in batches:
-            for r in pdf.itertuples(index=False):
-                w = _micros(r.write_date)
-                if r.kind == "move":
+            cols = pdf.to_dict("list")
+            stamps = (pdf["write_date"].to_numpy(dtype="datetime64[us]").astype("int64")).tolist()
+            for i, kind in enumerate(cols["kind"]):
+                w = stamps[i]
+                if kind == "move":
                     if header is None or w >= header["w"]:
+                        name = cols["doc_name"][i]
                         header = {
                             "w": w,
-                            "state": r.state,
-                            "branch_id": _id(r.branch_id),
-                            "name": None if r.doc_name is None or pd.isna(r.doc_name) else r.doc_name,
+                            "state": cols["state"][i],
+                            "branch_id": _id(cols["branch_id"][i]),
+                            "name": None if name is None or name != name else name,
                         }
                 else:
-                    lid = str(_id(r.line_id))
+                    lid = str(_id(cols["line_id"][i]))
                     if lid not in lines or w >= lines[lid]["w"]:
                         lines[lid] = {
                             "w": w,
-                            "partner_id": _id(r.partner_id),
-                            "company_id": _id(r.company_id),
-                            "account_id": _id(r.account_id),
-                            "date": r.date.isoformat(),
-                            "debit": str(r.debit),
-                            "credit": str(r.credit),
-                            "balance": str(r.balance),
+                            "partner_id": _id(cols["partner_id"][i]),
+                            "company_id": _id(cols["company_id"][i]),
+                            "account_id": _id(cols["account_id"][i]),
+                            "date": cols["date"][i].isoformat(),
+                            "debit": str(cols["debit"][i]),
+                            "credit": str(cols["credit"][i]),
+                            "balance": str(cols["balance"][i]),
                         }
         state.update((json.dumps(header) if header else None, json.dumps(lines)))
 
-        rows = []
+        out = {c: [] for c in _EVENT_COLUMNS}
+
+        def emit(**values):
+            for c in _EVENT_COLUMNS:
+                out[c].append(values.get(c))
+
         before = _contributions(old_header, old_lines, control_accounts)
         after = _contributions(header, lines, control_accounts)
         for k in set(before) | set(after):
             delta = after.get(k, [Decimal(0), 0])[0] - before.get(k, [Decimal(0), 0])[0]
-            rows.append({"kind": "balance", "partner_id": k[0], "company_id": k[1], "delta": delta})
+            emit(kind="balance", partner_id=k[0], company_id=k[1], delta=delta)
         for lid, ln in lines.items():
             if _visible(header, ln):
-                rows.append(
-                    {
-                        "kind": "line",
-                        "source_id": int(lid),
-                        "op": "upsert",
-                        "partner_id": ln["partner_id"],
-                        "company_id": ln["company_id"],
-                        "doc_date": pd.Timestamp(ln["date"]).date(),
-                        "automatic_seq": header["name"],
-                        "debit": Decimal(ln["debit"]),
-                        "credit": Decimal(ln["credit"]),
-                        "balance": Decimal(ln["balance"]),
-                        "document_state": header["state"],
-                    }
+                emit(
+                    kind="line",
+                    source_id=int(lid),
+                    op="upsert",
+                    partner_id=ln["partner_id"],
+                    company_id=ln["company_id"],
+                    doc_date=dt.date.fromisoformat(ln["date"]),
+                    automatic_seq=header["name"],
+                    debit=Decimal(ln["debit"]),
+                    credit=Decimal(ln["credit"]),
+                    balance=Decimal(ln["balance"]),
+                    document_state=header["state"],
                 )
             elif lid in old_lines and _visible(old_header, old_lines[lid]):
-                rows.append({"kind": "line", "source_id": int(lid), "op": "delete"})
-        if rows:
-            yield pd.DataFrame(rows, columns=[f.name for f in EVENTS.fields])
+                emit(kind="line", source_id=int(lid), op="delete")
+        if out["kind"]:
+            yield pd.DataFrame(out)
 
     return update
 
