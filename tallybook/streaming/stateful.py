@@ -1,4 +1,4 @@
-"""Stateful streaming of partner balances and statement lines, keyed by document.
+"""Stateful streaming of partner balances and statement lines, kept per document.
 
 Document headers and journal lines arrive as change rows in any order, with
 copies, replays, late back-dated documents and new versions that change
@@ -7,8 +7,9 @@ kept by a plain streaming aggregation, because a new version must retract
 what the old one contributed.
 
 So the state is kept per document (``move_id``) in Spark's state store: the
-latest header version and the latest version of each of its lines. When rows
-of a document arrive, its contribution to each (partner, company) is
+latest header version and the latest version of each of its lines, grouped
+into a fixed number of buckets so that one call updates many documents. When
+rows of a document arrive, its contribution to each (partner, company) is
 recomputed from the old and the new state, and only the difference is
 emitted, together with upsert/delete events for its statement lines. The
 sink adds the differences to a balance table (one row per partner and
@@ -74,7 +75,11 @@ EVENTS = T.StructType(
     ]
 )
 
-STATE = T.StructType([T.StructField("header", T.StringType()), T.StructField("lines", T.StringType())])
+STATE = T.StructType([T.StructField("documents", T.StringType())])
+
+# Documents are grouped into this many state buckets; size it so that a bucket
+# holds some tens to a few hundred documents.
+DEFAULT_STATE_BUCKETS = 1024
 
 
 def _id(v):
@@ -110,46 +115,79 @@ def _visible(header, ln) -> bool:
 _EVENT_COLUMNS = [f.name for f in EVENTS.fields]
 
 
+def _apply_rows(header, lines, cols, stamps, idx):
+    """Fold the change rows ``idx`` of one document into its header and lines (latest wins)."""
+    for i in idx:
+        w = stamps[i]
+        if cols["kind"][i] == "move":
+            if header is None or w >= header["w"]:
+                name = cols["doc_name"][i]
+                header = {
+                    "w": w,
+                    "state": cols["state"][i],
+                    "branch_id": _id(cols["branch_id"][i]),
+                    "name": None if name is None or name != name else name,
+                }
+        else:
+            lid = str(_id(cols["line_id"][i]))
+            if lid not in lines or w >= lines[lid]["w"]:
+                lines[lid] = {
+                    "w": w,
+                    "partner_id": _id(cols["partner_id"][i]),
+                    "company_id": _id(cols["company_id"][i]),
+                    "account_id": _id(cols["account_id"][i]),
+                    "date": cols["date"][i].isoformat(),
+                    "debit": str(cols["debit"][i]),
+                    "credit": str(cols["credit"][i]),
+                    "balance": str(cols["balance"][i]),
+                }
+    return header, lines
+
+
+def _events(old_header, old_lines, header, lines, control_accounts, emit) -> None:
+    """Balance differences and line upserts/deletes between two states of a document."""
+    before = _contributions(old_header, old_lines, control_accounts)
+    after = _contributions(header, lines, control_accounts)
+    for k in set(before) | set(after):
+        delta = after.get(k, [Decimal(0), 0])[0] - before.get(k, [Decimal(0), 0])[0]
+        emit(kind="balance", partner_id=k[0], company_id=k[1], delta=delta)
+    for lid, ln in lines.items():
+        if _visible(header, ln):
+            emit(
+                kind="line",
+                source_id=int(lid),
+                op="upsert",
+                partner_id=ln["partner_id"],
+                company_id=ln["company_id"],
+                doc_date=dt.date.fromisoformat(ln["date"]),
+                automatic_seq=header["name"],
+                debit=Decimal(ln["debit"]),
+                credit=Decimal(ln["credit"]),
+                balance=Decimal(ln["balance"]),
+                document_state=header["state"],
+            )
+        elif lid in old_lines and _visible(old_header, old_lines[lid]):
+            emit(kind="line", source_id=int(lid), op="delete")
+
+
 def document_state_function(control_accounts: frozenset):
-    """The per-document state update, emitting balance deltas and line events."""
+    """The state update of one bucket of documents.
+
+    The state of a bucket maps each of its documents to the latest header
+    and line versions seen. Only the documents with new rows are recomputed
+    and only their differences are emitted; one call handles every changed
+    document of the bucket, so the per-call cost is shared.
+    """
 
     def update(key, batches, state):
-        if state.exists:
-            h_json, l_json = state.get
-            old_header = json.loads(h_json) if h_json else None
-            old_lines = json.loads(l_json) if l_json else {}
-        else:
-            old_header, old_lines = None, {}
-        header = dict(old_header) if old_header else None
-        lines = {k: dict(v) for k, v in old_lines.items()}
-        for pdf in batches:
-            cols = pdf.to_dict("list")
-            stamps = (pdf["write_date"].to_numpy(dtype="datetime64[us]").astype("int64")).tolist()
-            for i, kind in enumerate(cols["kind"]):
-                w = stamps[i]
-                if kind == "move":
-                    if header is None or w >= header["w"]:
-                        name = cols["doc_name"][i]
-                        header = {
-                            "w": w,
-                            "state": cols["state"][i],
-                            "branch_id": _id(cols["branch_id"][i]),
-                            "name": None if name is None or name != name else name,
-                        }
-                else:
-                    lid = str(_id(cols["line_id"][i]))
-                    if lid not in lines or w >= lines[lid]["w"]:
-                        lines[lid] = {
-                            "w": w,
-                            "partner_id": _id(cols["partner_id"][i]),
-                            "company_id": _id(cols["company_id"][i]),
-                            "account_id": _id(cols["account_id"][i]),
-                            "date": cols["date"][i].isoformat(),
-                            "debit": str(cols["debit"][i]),
-                            "credit": str(cols["credit"][i]),
-                            "balance": str(cols["balance"][i]),
-                        }
-        state.update((json.dumps(header) if header else None, json.dumps(lines)))
+        docs = json.loads(state.get[0]) if state.exists else {}
+        frames = list(batches)
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        cols = pdf.to_dict("list")
+        stamps = pdf["write_date"].to_numpy(dtype="datetime64[us]").astype("int64").tolist()
+        rows_of: dict = {}
+        for i, mid in enumerate(cols["move_id"]):
+            rows_of.setdefault(str(int(mid)), []).append(i)
 
         out = {c: [] for c in _EVENT_COLUMNS}
 
@@ -157,28 +195,14 @@ def document_state_function(control_accounts: frozenset):
             for c in _EVENT_COLUMNS:
                 out[c].append(values.get(c))
 
-        before = _contributions(old_header, old_lines, control_accounts)
-        after = _contributions(header, lines, control_accounts)
-        for k in set(before) | set(after):
-            delta = after.get(k, [Decimal(0), 0])[0] - before.get(k, [Decimal(0), 0])[0]
-            emit(kind="balance", partner_id=k[0], company_id=k[1], delta=delta)
-        for lid, ln in lines.items():
-            if _visible(header, ln):
-                emit(
-                    kind="line",
-                    source_id=int(lid),
-                    op="upsert",
-                    partner_id=ln["partner_id"],
-                    company_id=ln["company_id"],
-                    doc_date=dt.date.fromisoformat(ln["date"]),
-                    automatic_seq=header["name"],
-                    debit=Decimal(ln["debit"]),
-                    credit=Decimal(ln["credit"]),
-                    balance=Decimal(ln["balance"]),
-                    document_state=header["state"],
-                )
-            elif lid in old_lines and _visible(old_header, old_lines[lid]):
-                emit(kind="line", source_id=int(lid), op="delete")
+        for mid, idx in rows_of.items():
+            old_header, old_lines = docs.get(mid, (None, {}))
+            header = dict(old_header) if old_header else None
+            lines = {k: dict(v) for k, v in old_lines.items()}
+            header, lines = _apply_rows(header, lines, cols, stamps, idx)
+            docs[mid] = (header, lines)
+            _events(old_header, old_lines, header, lines, control_accounts, emit)
+        state.update((json.dumps(docs, separators=(",", ":")),))
         if out["kind"]:
             yield pd.DataFrame(out)
 
@@ -239,6 +263,7 @@ def run_document_stream(
     state_root: str,
     max_files_per_trigger: int | None = 1,
     available_now: bool = True,
+    state_buckets: int = DEFAULT_STATE_BUCKETS,
 ):
     """Run (or resume) the per-document stream; keeps balances and a statement-line log.
 
@@ -246,13 +271,15 @@ def run_document_stream(
     rows arrive in. Under ``state_root``: the streaming checkpoint (which
     holds the per-document state), ``balances`` snapshots per micro-batch,
     the ``updates`` each micro-batch made to them, and the ``line_events``
-    log.
+    log. ``state_buckets`` fixes how documents are grouped in the state
+    store; it must stay the same for the life of a checkpoint.
     """
     control = control_account_ids(load_ledger(spark, dims_path))
     store = SnapshotStore(spark, f"{state_root}/tables")
     events = (
         _envelope(spark, sources, max_files_per_trigger)
-        .groupBy("move_id")
+        .withColumn("bucket", F.pmod(F.xxhash64("move_id"), F.lit(state_buckets)))
+        .groupBy("bucket")
         .applyInPandasWithState(
             document_state_function(control), EVENTS, STATE, "append", GroupStateTimeout.NoTimeout
         )
