@@ -12,7 +12,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallybook.jobs.sql_parts import attributed_drafts, counted, d, dec, split
 from tallybook.plans.balances import by_balance_order, by_name_order, closing_balances, ranked

@@ -17,36 +17,6 @@ from tallybook.sources.ledger import Ledger
 from tallybook.sources.schemas import MONEY
 from tallybook.spec import ReportSpec
 
-POSTING_COLUMNS = [
-    "row_kind",
-    "source_id",
-    "partner_id",
-    "company_id",
-    "account_id",
-    "code",
-    "account_name",
-    "date",
-    "debit",
-    "credit",
-    "balance",
-    "amount_currency",
-    "currency_id",
-    "state",
-    "branch_id",
-    "partner_branch_id",
-    "analytic_account_id",
-    "payment_id",
-    "payment_type",
-    "name",
-    "ref",
-    "doc_name",
-    "doc_type",
-    "delivery_date",
-    "notice_no",
-    "move_id",
-]
-
-
 def line_postings(ledger: Ledger, spec: ReportSpec) -> DataFrame:
     lines = counted_lines(ledger, spec)
     return lines.select(
