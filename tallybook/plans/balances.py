@@ -90,6 +90,8 @@ def closing_balances(ledger: Ledger, spec: ReportSpec) -> DataFrame:
 
 def opening_balances(ledger: Ledger, spec: ReportSpec, labels: LabelSet = ENGLISH) -> DataFrame:
     """Brought-forward row per layout key: the net of everything before ``date_start``."""
+    if spec.date_start is None:
+        raise ValueError("opening balances need date_start")
     rows = postings(ledger, spec).where(F.col("date") < F.lit(spec.date_start))
     net = _net_balances(rows, spec)
     out = with_partner_names(ledger, with_layout_columns(net, spec))
@@ -110,6 +112,7 @@ def movement_summary(ledger: Ledger, spec: ReportSpec) -> DataFrame:
     within each part (NULL counting 0) and split by sign. Keys need a row up
     to ``date_end``; an absent part gives 0.
     """
+    spec.require_period()
     rows = postings(ledger, spec).where(F.col("date") <= F.lit(spec.date_end))
     keys = layout_keys(spec)
     opening = F.col("date") < F.lit(spec.date_start)

@@ -88,9 +88,8 @@ def statement_rows(
     shuffle, whatever a partner's share of the ledger). Each period row is a
     group of its own and passes through unchanged.
     """
-    rows = postings(ledger, spec)
-    if spec.date_end is not None:
-        rows = rows.where(F.col("date") <= F.lit(spec.date_end))
+    spec.require_period()
+    rows = postings(ledger, spec).where(F.col("date") <= F.lit(spec.date_end))
     is_open = F.col("date") < F.lit(spec.date_start)
     keys = ["partner_id", "company_id"]
     if spec.layout == "account":

@@ -55,6 +55,12 @@ class ReportSpec:
     def but(self, **changes) -> ReportSpec:
         return replace(self, **changes)
 
+    def require_period(self) -> ReportSpec:
+        """Shapes with an opening part need a start date (and an end date)."""
+        if self.date_start is None or self.date_end is None:
+            raise ValueError("this report needs date_start and date_end")
+        return self.validate()
+
     def validate(self) -> ReportSpec:
         if self.layout not in ("partner", "account"):
             raise ValueError(f"unknown layout {self.layout!r}")

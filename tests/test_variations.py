@@ -127,3 +127,11 @@ def test_empty_ledger_gives_empty_reports(spark):
     spec = BASE.but(date_start=START, date_end=END)
     assert closing_balances(led, spec).count() == 0
     assert statement(led, spec).count() == 0
+
+
+def test_period_reports_need_both_dates(spark):
+    led = golden_ledger(spark)
+    with pytest.raises(ValueError, match="date_start"):
+        statement_rows(led, BASE.but(date_start=None))
+    with pytest.raises(ValueError, match="empty"):
+        closing_balances(led, BASE.but(codes=()))
