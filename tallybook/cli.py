@@ -1,8 +1,11 @@
 """Run a named job and write its result.
 
-    spark-submit tallybook/cli.py closing_balances_partner s3://bucket/ledger s3://bucket/out \\
+    python -m tallybook.cli closing_balances_partner s3://bucket/ledger s3://bucket/out \\
         --param date_end=2024-06-30 --param branches=1,2
 
+On a cluster, ship the package with ``--py-files tallybook.zip`` and submit
+this file with ``spark-submit``.
+
 Parameters are ``name=value``: dates as ``YYYY-MM-DD``, integers as digits,
 lists as comma-separated values. The result is written as Parquet (or CSV
 with ``--format csv``), replacing earlier output.
