@@ -111,10 +111,11 @@ def bulk_statement_export(spark, path, out=None, date_start=DATE_START, date_end
     rows = statement(led, ReportSpec(date_start=date_start, date_end=date_end))
     rows.write.mode("overwrite").partitionBy("company_id", "partner_id").parquet(target)
 
-    written = spark.read.option("basePath", target).parquet(target)
+    # Summarise from the statement rows (their lineage starts at the
+    # checkpointed scan input) rather than listing one folder per partner.
     is_open = F.col("row_kind") == "opening"
     zero = F.lit(0).cast(TOTAL)
-    return written.groupBy(
+    return rows.groupBy(
         F.col("partner_id").cast("long").alias("partner_id"), F.col("company_id").cast("long").alias("company_id")
     ).agg(
         F.count(F.when(~is_open, F.lit(1))).alias("line_count"),
