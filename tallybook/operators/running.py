@@ -127,12 +127,20 @@ def running_totals(
         .checkpoint(eager=True)
     )
 
-    # Offsets of slices that continue a key from earlier partitions.
-    parts = ranged.groupBy(_PID, *key_cols).agg(*[F.sum(c).alias(c) for c in inputs])
+    # Offsets of slices that continue a key from earlier partitions. Only the
+    # first and last key of each slice can do so: find them (one row per
+    # slice), keep just their rows, and total those per slice and key.
     key_struct = F.struct(*[F.col(k) for k in key_cols])
-    edges = parts.groupBy(_PID).agg(F.min(key_struct).alias("_lo"), F.max(key_struct).alias("_hi"))
-    boundary = parts.join(F.broadcast(edges), _PID).where(
-        (key_struct == F.col("_lo")) | (key_struct == F.col("_hi"))
+    edges = ranged.groupBy(_PID).agg(F.min(key_struct).alias("_lo"), F.max(key_struct).alias("_hi"))
+    ends = edges.select(
+        F.col(_PID).alias("_end_pid"), F.explode(F.array("_lo", "_hi")).alias("_end_key")
+    ).distinct()
+    boundary = (
+        ranged.join(
+            F.broadcast(ends), (F.col(_PID) == F.col("_end_pid")) & (key_struct == F.col("_end_key"))
+        )
+        .groupBy(_PID, *key_cols)
+        .agg(*[F.sum(c).alias(c) for c in inputs])
     )
     before = Window.partitionBy(*key_cols).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = boundary.select(
