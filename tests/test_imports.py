@@ -1,6 +1,7 @@
 """Every library module imports on its own, without the entry-point glue."""
 
 import importlib
+import os
 import pkgutil
 import subprocess
 import sys
@@ -15,7 +16,8 @@ def test_modules_import_without_entry_glue():
         f"for n in {names!r}: importlib.import_module(n)\n"
         "assert '_checks' not in sys.modules and '__spark_entry__' not in sys.modules\n"
     )
-    subprocess.run([sys.executable, "-c", code], check=True)
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    subprocess.run([sys.executable, "-c", code], check=True, cwd=root)
     assert len(names) > 20
     for n in names:
         importlib.import_module(n)
