@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tallybook.llm.components import components
 from tallybook.llm.frames import saved, table
+from tallybook.llm.groups import groups
 from tallybook.llm.words import mixed, shingle_sets, texts
 
 SIMILARITY = 75
@@ -138,7 +139,7 @@ def across_components(stars: DataFrame, links: DataFrame, signed: DataFrame, doc
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, ["cluster", "low", "high"]):
+        for group in groups(batches, ["cluster", "low", "high"]):
             ids, own = group["doc_id"].to_numpy(), group["block"].to_numpy()
             part = {x: x for x in group["component"].to_pylist()}
             parts = group["component"].to_pylist()
@@ -181,20 +182,6 @@ def _root(part: dict[int, int], x: int) -> int:
     return x
 
 
-def _groups(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[pa.Table]:
-    """The runs of rows with equal ``by`` columns in a sorted partition, also where they cross batches."""
-    rest = None
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        rows = rows if rest is None else pa.concat_tables([rest, rows]).combine_chunks()
-        values = np.stack([rows[c].to_numpy() for c in by])
-        cuts = [0, *(np.flatnonzero((values[:, 1:] != values[:, :-1]).any(0)) + 1).tolist()]
-        yield from (rows.slice(a, b - a) for a, b in zip(cuts, cuts[1:]))
-        rest = rows.slice(cuts[-1])
-    if rest is not None and len(rest):
-        yield rest
-
-
 def near_copies(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)``: groups of near copies and the document kept of each.
 
@@ -221,9 +208,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
     links = saved(similar(saved(close_signatures(stars, signed), "star_pairs"), docs), "star_links")
     links = links.union(across_components(stars, links, signed, docs))
 
-    groups = sets.join(components(links), F.col("first_id") == F.col("id"), "left")
-    groups = groups.select("set_a", "set_b", F.coalesce("component", "first_id").alias("component_id"))
-    found = every.join(groups, ["set_a", "set_b"], "left")
+    found = sets.join(components(links), F.col("first_id") == F.col("id"), "left")
+    found = found.select("set_a", "set_b", F.coalesce("component", "first_id").alias("component_id"))
+    found = every.join(found, ["set_a", "set_b"], "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     found = found.withColumn("component_id", F.when(F.col("doc_id").isNotNull(), component))
     return found.select("doc_id", "n_shingles", "component_id", F.coalesce(F.expr("doc_id = component_id"), F.lit(True)).alias("kept"))

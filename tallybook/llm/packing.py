@@ -139,7 +139,7 @@ def pack(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
     """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = pa.Table.from_batches(batches, arrow_schema).combine_chunks()
+        items = pa.Table.from_batches([b for b in batches if len(b)] or [empty]).combine_chunks()
         if not len(items):
             return
         sizes = items["size"].to_numpy()
@@ -153,8 +153,7 @@ def pack(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
         for first in range(0, len(bins), 10_000):
             yield pa.record_batch([pa.array(filled[first : first + 10_000]), merged.slice(first, 10_000)], ["size", "members"])
 
-    member = pa.struct([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
-    arrow_schema = pa.schema([("size", pa.int64()), ("members", pa.list_(member))])
+    empty = pa.record_batch([pa.array([], pa.int64())], ["size"])
     items = saved(pieces.select(F.col("length").alias("size"), F.array(F.struct("doc_id", "piece", "start", "length", "ids_crc32")).alias("members")), "pieces")
     done, left = [], items.count()
     while True:

@@ -1,7 +1,7 @@
 """Vectorised hashing of the words and word shingles of whole texts.
 
 A word is a run of bytes other than ASCII white space, with A-Z lower-cased.
-All functions work on one Arrow batch at a time, in slices of a few megabytes.
+All functions work on one Arrow batch at a time, in slices of about a megabyte.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 SHINGLE_WORDS = 5
 
 _U = np.uint64
