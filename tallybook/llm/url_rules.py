@@ -16,7 +16,7 @@ from tallybook.llm.frames import saved, table
 CURATED = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block"))
 MIN_SUPPORT = 0.002
 MIN_PAGES = 20
-MIN_CONFIDENCE = 0.5
+MIN_CONFIDENCE = 0.8
 BAD = "label=bad"
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
