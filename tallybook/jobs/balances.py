@@ -13,9 +13,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallybook.jobs.ingest import ledger_ingest
 from tallybook.jobs.sql_parts import attributed_drafts, counted, d, dec, split
 from tallybook.plans.balances import by_balance_order, by_name_order, closing_balances, ranked
-from tallybook.sources.ledger import load_ledger
+from tallybook.session import work_path
+from tallybook.sources.ledger import load_ingested_ledger, load_ledger
 from tallybook.spec import ReportSpec
 
 DATE_START = date(2024, 1, 1)
@@ -88,6 +90,14 @@ def summary_sorted_by_balance(spark, path, date_end=DATE_END):
     return ranked(df, by_balance_order())
 
 
+def closing_balances_from_ingest(spark, path, date_end=DATE_END, ingested: str | None = None):
+    """Closing balances from the clean tables of the ingest job, which runs first unless ``ingested`` names its output."""
+    if ingested is None:
+        ingested = work_path(spark, "ingest_for_balances", unique=True)
+        ledger_ingest(spark, path, out=ingested)
+    return closing_balances(load_ingested_ledger(spark, ingested), ReportSpec(date_end=date_end))
+
+
 def closing_balances_by_branch(spark, path, date_end=DATE_END, branches=(1, 2, 3)):
     """Documents of the chosen branches (empty: any branch)."""
     return _closing(spark, path, ReportSpec(date_end=date_end, branches=tuple(branches)))

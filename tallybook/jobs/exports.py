@@ -90,9 +90,10 @@ def summary_report_export(spark, path, out=None, date_end=DATE_END):
     )
     report.write.mode("overwrite").partitionBy("code").parquet(f"{target}/rows")
 
-    written = spark.read.parquet(f"{target}/rows").withColumn("code", F.col("code").cast("string"))
+    # Folder names like code=01100 read as numbers unless the schema is given.
+    written = spark.read.schema(report.schema).parquet(f"{target}/rows")
     totals = section_totals(written, "code", ["debit", "credit", "balance"])
-    sections = totals.join(F.broadcast(account_headings(led)), "code", "left").select(
+    sections = totals.join(account_headings(led), "code", "left").select(
         "code", "heading", "debit", "credit", "balance", "row_count"
     )
     sections.write.mode("overwrite").parquet(f"{target}/sections")

@@ -12,15 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.session import work_path
 from tallybook.sources.ledger import Ledger
 from tallybook.spec import ReportSpec
 
-# How many offending notes an error message names.
+# How many offending notes an error message names; all of them are written to a table.
 ERROR_SAMPLE = 20
 
 
 class CreditNoteMismatch(ValueError):
-    """Raised when hidden credit notes do not fully reverse their invoices."""
+    """Raised when hidden credit notes do not fully reverse their invoices.
+
+    ``path`` is a table of all of them.
+    """
+
+    def __init__(self, message: str, path: str | None = None):
+        super().__init__(message)
+        self.path = path
 
 
 def flagged_notes(ledger: Ledger) -> DataFrame:
@@ -81,17 +89,23 @@ def hidden_notes(ledger: Ledger, spec: ReportSpec) -> DataFrame:
 
 
 def require_full_reversal(ledger: Ledger, notes: DataFrame) -> None:
-    """Fail, naming the offenders, if any of ``notes`` mismatches its invoice.
+    """Fail if any of ``notes`` mismatches its invoice.
 
-    Only a bounded sample of offenders reaches the driver.
+    Every offender is written to a table in the shared work folder. The error
+    gives their number, that table's path and the first few names.
     """
-    bad = credit_note_mismatches(ledger, notes)
-    sample = bad.select("note_id", "note_name").orderBy("note_id").limit(ERROR_SAMPLE).collect()
-    if sample:
+    spark = notes.sparkSession
+    path = work_path(spark, "credit_note_mismatches", unique=True)
+    credit_note_mismatches(ledger, notes).write.parquet(path)
+    bad = spark.read.parquet(path)
+    count = bad.count()
+    if count:
+        sample = bad.select("note_id", "note_name").orderBy("note_id").limit(ERROR_SAMPLE).collect()
         names = ", ".join(f"{r.note_name or ''}#{r.note_id}" for r in sample)
         raise CreditNoteMismatch(
-            f"credit notes do not fully reverse their invoices: {names}"
-            + (" ..." if len(sample) == ERROR_SAMPLE else "")
+            f"{count} credit notes do not fully reverse their invoices; all are listed in {path}: {names}"
+            + (" ..." if count > len(sample) else ""),
+            path,
         )
 
 

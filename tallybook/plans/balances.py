@@ -110,7 +110,8 @@ def movement_summary(ledger: Ledger, spec: ReportSpec) -> DataFrame:
 
     Debit and credit are gross sums of the rows; the foreign balance is netted
     within each part (NULL counting 0) and split by sign. Keys need a row up
-    to ``date_end``; an absent part gives 0.
+    to ``date_end``; an absent part gives 0. With ``hide_zero``, keys that
+    owe and are owed nothing at ``date_end`` are left out.
     """
     spec.require_period()
     rows = postings(ledger, spec).where(F.col("date") <= F.lit(spec.date_end))
@@ -127,6 +128,8 @@ def movement_summary(ledger: Ledger, spec: ReportSpec) -> DataFrame:
         ]
 
     agg = rows.groupBy(*keys).agg(*part(opening, "op_"), *part(~opening, "move_"))
+    if spec.hide_zero:
+        agg = agg.where(F.col("op_balance") + F.col("move_balance") != 0)
     cols = []
     for prefix in ("op_", "move_"):
         cols += [
@@ -163,9 +166,10 @@ def by_name_order() -> list:
     ]
 
 
-def by_balance_order() -> list:
+def by_balance_order(balance=None) -> list:
+    """Largest amount owed first; ``balance`` is the amount to rank by, the balance itself by default."""
     return [
-        F.col("balance").desc(),
+        (F.col("balance") if balance is None else balance).desc(),
         F.col("partner_name").asc_nulls_last(),
         F.col("partner_id").asc(),
         F.col("company_id").asc(),
