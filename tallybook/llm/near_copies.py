@@ -29,6 +29,8 @@ SYMBOLS = 64
 CHUNK = 4
 MAX_DISTANCE = 31
 BLOCK = 500
+MOST_BLOCKS = 1 << 40
+BAND = 1.0001 * 100 / SIMILARITY
 
 _RANDOM = np.random.default_rng(11)
 _MASKS = _RANDOM.integers(0, 2**32, SYMBOLS, dtype=np.uint32)
@@ -133,9 +135,11 @@ def across_components(stars: DataFrame, links: DataFrame, signed: DataFrame, doc
 
     Documents that index keys connect, through any others, form a cluster; a
     cluster of one component is done. The others are dealt into blocks of about
-    ``BLOCK`` documents, and every two blocks meet on their own: close
-    signatures of different components are compared on whole shingle sets, and
-    only links that join two components leave the task.
+    ``BLOCK`` documents with set sizes of one band. A band is as wide as the
+    sizes of two similar sets can differ, so a block meets only blocks of its
+    own and the next bands. Each two blocks meet on their own: close signatures
+    of different components are compared on whole shingle sets, and only links
+    that join two components leave the task.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,18 +147,20 @@ def across_components(stars: DataFrame, links: DataFrame, signed: DataFrame, doc
             ids, own = group["doc_id"].to_numpy(), group["block"].to_numpy()
             part = {x: x for x in group["component"].to_pylist()}
             parts = group["component"].to_pylist()
-            signs = _rows(group["signature"])
+            signs, sizes = _rows(group["signature"]), group["n_shingles"].to_numpy()
             left, right = (np.flatnonzero(own == group[x][0].as_py()) for x in ("low", "high"))
+            written = group["text"].combine_chunks()
             sets: dict[int, np.ndarray] = {}
             found = []
             for i in left.tolist():
-                near = right[(signs[right] != signs[i]).sum(1) <= MAX_DISTANCE]
-                for j in near.tolist():
+                low, high = np.minimum(sizes[right], sizes[i]), np.maximum(sizes[right], sizes[i])
+                near = right[100 * low >= SIMILARITY * high]
+                for j in near[(signs[near] != signs[i]).sum(1) <= MAX_DISTANCE].tolist():
                     x, y = _root(part, parts[i]), _root(part, parts[j])
                     if x == y:
                         continue
                     for k in {i, j} - sets.keys():
-                        sets[k] = next(_sets(group["text"].combine_chunks().slice(k, 1)))
+                        sets[k] = next(_sets(written.slice(k, 1)))
                     if _agree(sets[i], sets[j]):
                         part[x] = y
                         found.append((ids[i], ids[j]))
@@ -164,14 +170,20 @@ def across_components(stars: DataFrame, links: DataFrame, signed: DataFrame, doc
     member = components(links).select(F.col("id").alias("doc_id"), "component")
     parts = cluster.join(member, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     still_open = parts.groupBy("cluster").agg(
-        F.min("component").alias("first"), F.max("component").alias("last"), F.ceil(F.count("*") / BLOCK).alias("blocks")
+        F.min("component").alias("first"), F.max("component").alias("last"), F.count("*").alias("documents")
     )
     rows = parts.join(still_open.where("first < last"), "cluster").drop("first", "last")
-    rows = rows.join(signed.select("doc_id", "signature"), "doc_id")
-    rows = saved(rows.join(docs.select("doc_id", "text"), "doc_id"), "open_clusters")
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("blocks", "other")
+    rows = saved(rows.join(signed.select("doc_id", "n_shingles", "signature"), "doc_id"), "open_clusters")
+    band = F.floor(F.log("n_shingles") / F.log(F.lit(BAND)))
+    rows = rows.withColumn("band", F.when(F.col("documents") > BLOCK, band).otherwise(0)).drop("documents")
+    blocks = rows.groupBy("cluster", "band").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    number = F.pmod(F.xxhash64("doc_id"), "blocks")
+    rows = rows.join(blocks, ["cluster", "band"]).withColumn("block", F.col("band") * MOST_BLOCKS + number).drop("blocks")
+    rows = rows.withColumn("band", F.explode(F.array(*(F.col("band") + step for step in (-1, 0, 1)))))
+    rows = rows.join(blocks, ["cluster", "band"]).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    rows = rows.withColumn("other", F.col("band") * MOST_BLOCKS + F.col("other")).drop("band", "blocks")
+    rows = rows.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+    rows = rows.join(docs.select("doc_id", "text"), "doc_id")
     dealt = rows.repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high")
     return dealt.mapInArrow(compare, "a long, b long")
 
