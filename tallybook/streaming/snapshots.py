@@ -30,6 +30,10 @@ class SnapshotStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
+    def make_folder(self, path: str) -> None:
+        p, fs = self._fs_path(path)
+        fs.mkdirs(p)
+
     def versions(self, name: str) -> list[int]:
         p, fs = self._fs_path(f"{self.root}/{name}")
         if not fs.exists(p):

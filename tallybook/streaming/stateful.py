@@ -6,16 +6,18 @@ amounts or cancel a document. Balances per partner and company cannot be
 kept by a plain streaming aggregation, because a new version must retract
 what the old one contributed.
 
-So the state is kept per document (``move_id``) in Spark's state store: the
-latest header version and the latest version of each of its lines, grouped
-into a fixed number of buckets so that one call updates many documents. When
-rows of a document arrive, its contribution to each (partner, company) is
-recomputed from the old and the new state, and only the difference is
-emitted, together with upsert/delete events for its statement lines. The
-sink adds the differences to a balance table (one row per partner and
-company) and appends the events to a log. Work per micro-batch is
-proportional to the documents that changed, and a document holds a handful
-of lines, so no key is hot.
+So two queries keep state in Spark's state store. The first keeps, for every
+line, its latest version's ``write_date`` and document. It passes on only newer
+versions, and tells the old document when a line has moved to another one. The
+second reads what the first wrote and keeps the latest header and lines of every document (``move_id``). When
+rows of a document arrive, its contribution to each (partner, company, account)
+is recomputed from the old and the new state, and only the difference is
+emitted, together with upsert/delete events for its statement lines. The sink
+adds the differences to a balance table and appends the events to a log. State
+is read and written only near lines and documents that changed, and a document
+holds a handful of lines, so no key is hot. Which accounts count as receivable
+or payable is decided when balances are read, so a changed chart of accounts
+needs no restart.
 
 Exactly-once: the state store and the sink are both versioned by micro-batch
 id; a replayed batch recomputes the same differences from the same state
@@ -35,7 +37,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tallybook.functions.amounts import credit_part, debit_part
-from tallybook.sources.ledger import Ledger, conform, load_ledger
+from tallybook.sources.ledger import conform, load_ledger
 from tallybook.sources.schemas import MONEY, OPTIONAL_COLUMNS, SCHEMAS, TOTAL
 from tallybook.streaming.snapshots import SnapshotStore
 
@@ -63,9 +65,11 @@ EVENTS = T.StructType(
         T.StructField("kind", T.StringType()),
         T.StructField("partner_id", T.LongType()),
         T.StructField("company_id", T.LongType()),
+        T.StructField("account_id", T.LongType()),
         T.StructField("delta", TOTAL),
         T.StructField("source_id", T.LongType()),
         T.StructField("op", T.StringType()),
+        T.StructField("written", T.LongType()),
         T.StructField("doc_date", T.DateType()),
         T.StructField("automatic_seq", T.StringType()),
         T.StructField("debit", MONEY),
@@ -75,11 +79,13 @@ EVENTS = T.StructType(
     ]
 )
 
-STATE = T.StructType([T.StructField("documents", T.StringType())])
+STATE = T.StructType([T.StructField("versions", T.StringType())])
 
-# Documents are grouped into this many state buckets; size it so that a bucket
-# holds some tens to a few hundred documents.
-DEFAULT_STATE_BUCKETS = 1024
+# One state entry holds the lines or documents whose ids agree but for these
+# lowest bits: few enough to rewrite cheaply, and one Python call serves them
+# together. The number of entries grows with the ids, their size doesn't.
+LINE_BITS = 8
+DOCUMENT_BITS = 6
 
 
 def _id(v):
@@ -87,19 +93,17 @@ def _id(v):
     return None if v is None or (isinstance(v, float) and pd.isna(v)) else int(v)
 
 
-def _contributions(header, lines, control_accounts) -> dict:
-    """(partner, company) -> [sum of balance, number of counted lines] of one document."""
+def _contributions(header, lines) -> dict:
+    """(partner, company, account) -> sum of balance of one document."""
     out: dict = {}
     if header is None or header["state"] == "cancel" or header["branch_id"] is None:
         return out
     for ln in lines.values():
         bal = Decimal(ln["balance"])
-        if ln["partner_id"] is None or bal == 0 or ln["account_id"] not in control_accounts:
+        if ln["partner_id"] is None or bal == 0:
             continue
-        key = (ln["partner_id"], ln["company_id"])
-        acc = out.setdefault(key, [Decimal(0), 0])
-        acc[0] += bal
-        acc[1] += 1
+        key = (ln["partner_id"], ln["company_id"], ln["account_id"])
+        out[key] = out.get(key, Decimal(0)) + bal
     return out
 
 
@@ -128,6 +132,8 @@ def _apply_rows(header, lines, cols, stamps, idx):
                     "branch_id": _id(cols["branch_id"][i]),
                     "name": None if name is None or name != name else name,
                 }
+        elif cols["kind"][i] == "gone":
+            lines.pop(str(_id(cols["line_id"][i])), None)
         else:
             lid = str(_id(cols["line_id"][i]))
             if lid not in lines or w >= lines[lid]["w"]:
@@ -144,19 +150,20 @@ def _apply_rows(header, lines, cols, stamps, idx):
     return header, lines
 
 
-def _events(old_header, old_lines, header, lines, control_accounts, emit) -> None:
+def _events(old_header, old_lines, header, lines, emit) -> None:
     """Balance differences and line upserts/deletes between two states of a document."""
-    before = _contributions(old_header, old_lines, control_accounts)
-    after = _contributions(header, lines, control_accounts)
+    before = _contributions(old_header, old_lines)
+    after = _contributions(header, lines)
     for k in set(before) | set(after):
-        delta = after.get(k, [Decimal(0), 0])[0] - before.get(k, [Decimal(0), 0])[0]
-        emit(kind="balance", partner_id=k[0], company_id=k[1], delta=delta)
+        delta = after.get(k, Decimal(0)) - before.get(k, Decimal(0))
+        emit(kind="balance", partner_id=k[0], company_id=k[1], account_id=k[2], delta=delta)
     for lid, ln in lines.items():
         if _visible(header, ln):
             emit(
                 kind="line",
                 source_id=int(lid),
                 op="upsert",
+                written=ln["w"],
                 partner_id=ln["partner_id"],
                 company_id=ln["company_id"],
                 doc_date=dt.date.fromisoformat(ln["date"]),
@@ -166,126 +173,130 @@ def _events(old_header, old_lines, header, lines, control_accounts, emit) -> Non
                 balance=Decimal(ln["balance"]),
                 document_state=header["state"],
             )
-        elif lid in old_lines and _visible(old_header, old_lines[lid]):
-            emit(kind="line", source_id=int(lid), op="delete")
-
-
-def document_state_function(control_accounts: frozenset):
-    """The state update of one bucket of documents.
-
-    The state of a bucket maps each of its documents to the latest header
-    and line versions seen. Only the documents with new rows are recomputed
-    and only their differences are emitted; one call handles every changed
-    document of the bucket, so the per-call cost is shared.
-    """
-
-    def update(key, batches, state):
-        docs = json.loads(state.get[0]) if state.exists else {}
-        frames = list(batches)
-        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        cols = pdf.to_dict("list")
-        stamps = pdf["write_date"].to_numpy(dtype="datetime64[us]").astype("int64").tolist()
-        rows_of: dict = {}
-        for i, mid in enumerate(cols["move_id"]):
-            rows_of.setdefault(str(int(mid)), []).append(i)
-
-        out = {c: [] for c in _EVENT_COLUMNS}
-
-        def emit(**values):
-            for c in _EVENT_COLUMNS:
-                out[c].append(values.get(c))
-
-        for mid, idx in rows_of.items():
-            old_header, old_lines = docs.get(mid, (None, {}))
-            header = dict(old_header) if old_header else None
-            lines = {k: dict(v) for k, v in old_lines.items()}
-            header, lines = _apply_rows(header, lines, cols, stamps, idx)
-            docs[mid] = (header, lines)
-            _events(old_header, old_lines, header, lines, control_accounts, emit)
-        state.update((json.dumps(docs, separators=(",", ":")),))
-        if out["kind"]:
-            yield pd.DataFrame(out)
-
-    return update
-
-
-def _envelope(spark: SparkSession, sources: dict[str, str], max_files: int | None) -> DataFrame:
-    parts = []
-    for table in ("moves", "move_lines"):
-        reader = spark.readStream.schema(SCHEMAS[table])
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        raw = conform(reader.parquet(sources[table]), SCHEMAS[table], OPTIONAL_COLUMNS.get(table, frozenset()))
-        if table == "moves":
-            cols = {
-                "move_id": F.col("id"),
-                "kind": F.lit("move"),
-                "state": F.col("state"),
-                "branch_id": F.col("branch_id"),
-                "doc_name": F.col("name"),
-            }
-        else:
-            cols = {
-                "move_id": F.col("move_id"),
-                "kind": F.lit("line"),
-                "line_id": F.col("id"),
-                "partner_id": F.col("partner_id"),
-                "company_id": F.col("company_id"),
-                "account_id": F.col("account_id"),
-                "date": F.col("date"),
-                "debit": F.col("debit"),
-                "credit": F.col("credit"),
-                "balance": F.col("balance"),
-            }
-        cols["write_date"] = F.col("write_date")
-        parts.append(
-            raw.select(*[cols.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in ENVELOPE.fields])
-        )
-    return parts[0].unionByName(parts[1])
-
-
-def control_account_ids(ledger: Ledger) -> frozenset:
-    """Ids of accounts whose code is a receivable or payable code (a bounded dimension)."""
-    if not ledger.is_small("accounts"):
-        raise ValueError("the chart of accounts is too large to hand to the stream")
-    acc = ledger.table("accounts")
-    codes = acc.where(F.col("internal_type").isin("receivable", "payable")).select("code").distinct()
-    return frozenset(r["id"] for r in acc.join(codes, "code", "left_semi").select("id").collect())
-
-
-BALANCE_KEYS = ["partner_id", "company_id"]
+    for lid, ln in old_lines.items():
+        if _visible(old_header, ln) and not (lid in lines and _visible(header, lines[lid])):
+            emit(kind="line", source_id=int(lid), op="delete", written=lines.get(lid, ln)["w"])
+
+
+def _stamps(rows: pd.DataFrame) -> list[int]:
+    return rows["write_date"].to_numpy(dtype="datetime64[us]").astype("int64").tolist()
+
+
+_CHANGE_COLUMNS = [f.name for f in ENVELOPE.fields]
+
+
+def newest_versions(key, batches, state):
+    """Pass on the newest versions of lines, and ``gone`` rows for documents that they left."""
+    rows = pd.concat(batches, ignore_index=True)[_CHANGE_COLUMNS]
+    known = json.loads(state.get[0]) if state.exists else {}
+    stamps, documents = _stamps(rows), rows["move_id"].tolist()
+    newest: dict = {}
+    for i, line in enumerate(rows["line_id"]):
+        last = stamps[newest[line]] if line in newest else known.get(line, (None,))[0]
+        if last is None or stamps[i] > last:
+            newest[line] = i
+    if not newest:
+        return
+    left = {i: known[line][1] for line, i in newest.items() if line in known and known[line][1] != documents[i]}
+    known |= {line: (stamps[i], documents[i]) for line, i in newest.items()}
+    state.update((json.dumps(known, separators=(",", ":")),))
+    yield rows.loc[list(newest.values())]
+    if left:
+        yield rows.loc[list(left)].assign(kind="gone", move_id=list(left.values()))
+
+
+def document_changes(key, batches, state):
+    """Fold new rows into their documents; emit balance differences and line events."""
+    known = json.loads(state.get[0]) if state.exists else {}
+    rows = pd.concat(batches, ignore_index=True)
+    stamps, cols = _stamps(rows), rows.to_dict("list")
+    rows_of: dict = {}
+    for i in sorted(range(len(stamps)), key=stamps.__getitem__):
+        rows_of.setdefault(str(cols["move_id"][i]), []).append(i)
+    out = {c: [] for c in _EVENT_COLUMNS}
+
+    def emit(**values):
+        for c in _EVENT_COLUMNS:
+            out[c].append(values.get(c))
+
+    for document, own in rows_of.items():
+        old_header, old_lines = known.get(document, (None, {}))
+        known[document] = header, lines = _apply_rows(old_header, dict(old_lines), cols, stamps, own)
+        _events(old_header, old_lines, header, lines, emit)
+    state.update((json.dumps(known, separators=(",", ":")),))
+    if out["kind"]:
+        yield pd.DataFrame(out)
+
+
+def _changes(spark: SparkSession, table: str, folder: str, max_files: int | None) -> DataFrame:
+    """Arriving rows of ``moves`` or ``move_lines`` as a stream of ``ENVELOPE`` rows."""
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    raw = conform(reader.parquet(folder), SCHEMAS[table], OPTIONAL_COLUMNS.get(table, frozenset()))
+    if table == "moves":
+        cols = {"move_id": F.col("id"), "kind": F.lit("move"), "doc_name": F.col("name")}
+        same = ("state", "branch_id", "write_date")
+    else:
+        cols = {"kind": F.lit("line"), "line_id": F.col("id")}
+        same = ("move_id", "partner_id", "company_id", "account_id", "date", "debit", "credit", "balance", "write_date")
+    cols |= {name: F.col(name) for name in same}
+    rows = raw.select(*[cols.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in ENVELOPE.fields])
+    return rows.where("move_id IS NOT NULL")
+
+
+BALANCE_KEYS = ["partner_id", "company_id", "account_id"]
 
 
 def run_document_stream(
     spark: SparkSession,
     sources: dict[str, str],
-    dims_path: str,
     state_root: str,
     max_files_per_trigger: int | None = 1,
     available_now: bool = True,
-    state_buckets: int = DEFAULT_STATE_BUCKETS,
 ):
     """Run (or resume) the per-document stream; keeps balances and a statement-line log.
 
     ``sources`` maps ``moves`` and ``move_lines`` to the folders their change
-    rows arrive in. Under ``state_root``: the streaming checkpoint (which
-    holds the per-document state), ``balances`` snapshots per micro-batch,
-    the ``updates`` each micro-batch made to them, and the ``line_events``
-    log. ``state_buckets`` fixes how documents are grouped in the state
-    store; it must stay the same for the life of a checkpoint.
+    rows arrive in. Under ``state_root``: the streaming checkpoints (which hold
+    the state of lines and documents), the ``line_changes`` that the first query
+    hands to the second, ``balances`` snapshots per micro-batch, the ``updates``
+    each micro-batch made to them, and the ``line_events`` log.
     """
-    control = control_account_ids(load_ledger(spark, dims_path))
     store = SnapshotStore(spark, f"{state_root}/tables")
-    events = (
-        _envelope(spark, sources, max_files_per_trigger)
-        .withColumn("bucket", F.pmod(F.xxhash64("move_id"), F.lit(state_buckets)))
-        .groupBy("bucket")
-        .applyInPandasWithState(
-            document_state_function(control), EVENTS, STATE, "append", GroupStateTimeout.NoTimeout
-        )
+    line_changes = f"{state_root}/line_changes"
+    store.make_folder(line_changes)
+    trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
+    lines = _changes(spark, "move_lines", sources["move_lines"], max_files_per_trigger).where("line_id IS NOT NULL")
+    lines = lines.withColumn("entry", F.shiftright(F.col("line_id").cast("long"), LINE_BITS)).groupBy("entry")
+    newest = lines.applyInPandasWithState(newest_versions, ENVELOPE, STATE, "append", GroupStateTimeout.NoTimeout)
+    lines_query = (
+        newest.writeStream.format("parquet")
+        .option("checkpointLocation", f"{state_root}/line_checkpoint")
+        .trigger(**trigger)
+        .start(line_changes)
     )
+    if available_now:
+        lines_query.awaitTermination()
+
+    reader = spark.readStream.schema(ENVELOPE)
+    if max_files_per_trigger:
+        # One micro-batch of the first query writes up to a file per shuffle partition.
+        files = max_files_per_trigger * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        reader = reader.option("maxFilesPerTrigger", files)
+    headers = _changes(spark, "moves", sources["moves"], max_files_per_trigger)
+    changes = headers.unionByName(reader.parquet(line_changes))
+    changes = changes.withColumn("entry", F.shiftright("move_id", DOCUMENT_BITS)).groupBy("entry")
+    events = changes.applyInPandasWithState(document_changes, EVENTS, STATE, "append", GroupStateTimeout.NoTimeout)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            keep(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
         deltas = (
             batch.where(F.col("kind") == "balance")
             .groupBy(*BALANCE_KEYS)
@@ -299,43 +310,48 @@ def run_document_stream(
                 *BALANCE_KEYS,
                 (F.coalesce("balance", F.lit(0)) + F.coalesce("delta", F.lit(0))).cast(TOTAL).alias("balance"),
             )
-        store.write(
-            "balances",
-            merged.select(*BALANCE_KEYS, debit_part("balance").alias("debit"), credit_part("balance").alias("credit"), "balance"),
-            batch_id,
-        )
+        store.write("balances", merged, batch_id)
         deltas.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
             f"{state_root}/updates/batch={batch_id:012d}"
         )
-        lines = batch.where(F.col("kind") == "line").drop("kind", "delta")
-        seq = F.monotonically_increasing_id()
-        lines.withColumn("batch_id", F.lit(batch_id)).withColumn("seq", seq).write.mode("overwrite").parquet(
+        lines = batch.where(F.col("kind") == "line").drop("kind", "delta", "account_id")
+        lines.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
             f"{state_root}/line_events/batch={batch_id:012d}"
         )
 
     writer = events.writeStream.foreachBatch(sink).option("checkpointLocation", f"{state_root}/checkpoint")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
+    query = writer.trigger(**trigger).start()
     if available_now:
         query.awaitTermination()
     return query
 
 
-def balances_table(spark: SparkSession, state_root: str) -> DataFrame:
-    """Latest balances per partner and company kept by :func:`run_document_stream`."""
-    df = SnapshotStore(spark, f"{state_root}/tables").read("balances")
-    if df is None:
+def balances_table(spark: SparkSession, state_root: str, dims_path: str) -> DataFrame:
+    """Latest receivable and payable balances per partner and company kept by :func:`run_document_stream`.
+
+    An account counts when its code is that of some receivable or payable
+    account in the ``accounts`` under ``dims_path``.
+    """
+    kept = SnapshotStore(spark, f"{state_root}/tables").read("balances")
+    if kept is None:
         raise ValueError(f"no balances under {state_root}")
-    return df.select(*BALANCE_KEYS, "debit", "credit", "balance")
+    accounts = load_ledger(spark, dims_path).table("accounts")
+    codes = accounts.where(F.col("internal_type").isin("receivable", "payable")).select("code")
+    control = accounts.join(codes, "code", "left_semi").select(F.col("id").alias("account_id"))
+    total = F.sum("balance").cast(TOTAL).alias("balance")
+    sums = kept.join(control, "account_id", "left_semi").groupBy("partner_id", "company_id").agg(total)
+    return sums.select(
+        "partner_id", "company_id", debit_part("balance").alias("debit"), credit_part("balance").alias("credit"), "balance"
+    )
 
 
 def statement_lines_table(spark: SparkSession, state_root: str) -> DataFrame:
-    """Current statement lines: the latest event per line, where it is an upsert.
+    """Current statement lines: the latest event of each line's newest version, where it is an upsert.
 
     Compacting the log is a read-time dedup (one shuffle of the log by line id).
     """
     log = spark.read.parquet(f"{state_root}/line_events")
-    w = Window.partitionBy("source_id").orderBy(F.col("batch_id").desc(), F.col("seq").desc())
+    w = Window.partitionBy("source_id").orderBy(F.col("written").desc(), F.col("batch_id").desc())
     latest = log.withColumn("_r", F.row_number().over(w)).where((F.col("_r") == 1) & (F.col("op") == "upsert"))
     return latest.select(
         "source_id", "partner_id", "company_id", "doc_date", "automatic_seq", "debit", "credit", "balance",

@@ -92,26 +92,63 @@ def test_document_state_stream(spark, tmp_path):
     state = f"{root}/state"
 
     def balances():
-        return {(r.partner_id, r.company_id): r.balance for r in balances_table(spark, state).collect()}
+        return {(r.partner_id, r.company_id): r.balance for r in balances_table(spark, state, dims).collect()}
 
     def lines():
         return sorted((r.source_id, r.balance) for r in statement_lines_table(spark, state).collect())
 
     _drop(spark, "moves", [_move(1, "posted", t1)], src["moves"])
     _drop(spark, "move_lines", [_line(11, 1, t1), _line(21, 2, t1, D("40.00"))], src["move_lines"])
-    run_document_stream(spark, src, dims, state)
+    run_document_stream(spark, src, state)
     assert balances() == {(7, 1): D("100.00")}
     assert lines() == [(11, D("100.00"))]
 
     # Restart: the header of document 2 arrives, a newer version of line 11, and a replay.
     _drop(spark, "moves", [_move(2, "posted", t2), _move(1, "posted", t1)], src["moves"])
     _drop(spark, "move_lines", [_line(11, 1, t2, D("90.00")), _line(11, 1, t1)], src["move_lines"])
-    run_document_stream(spark, src, dims, state)
+    run_document_stream(spark, src, state)
     assert balances() == {(7, 1): D("130.00")}
     assert lines() == [(11, D("90.00")), (21, D("40.00"))]
 
     # Cancelling both documents retracts their lines; the key stays with 0.
     _drop(spark, "moves", [_move(1, "cancel", t3), _move(2, "cancel", t3)], src["moves"])
-    run_document_stream(spark, src, dims, state)
+    run_document_stream(spark, src, state)
     assert balances() == {(7, 1): D("0.00")}
     assert lines() == []
+
+
+def test_moved_line_and_new_account(spark, tmp_path):
+    from tallybook.streaming.stateful import balances_table, run_document_stream, statement_lines_table
+
+    root = str(tmp_path)
+    dims, later = f"{root}/dims", f"{root}/later"
+    _dims(spark, dims)
+    t1, t2, t3 = (dt.datetime(2024, 3, 10, h) for h in (1, 2, 3))
+    src = {"moves": f"{root}/in/moves", "move_lines": f"{root}/in/move_lines"}
+    state = f"{root}/state"
+
+    def found(accounts=dims):
+        balances = [r.balance for r in balances_table(spark, state, accounts).collect()]
+        return balances, sorted((r.source_id, r.automatic_seq) for r in statement_lines_table(spark, state).collect())
+
+    other = dict(_line(12, 1, t1, D("5.00")), account_id=102)
+    _drop(spark, "moves", [_move(1, "posted", t1), _move(2, "posted", t1)], src["moves"])
+    _drop(spark, "move_lines", [_line(11, 1, t1), other], src["move_lines"])
+    run_document_stream(spark, src, state)
+    assert found() == ([D("100.00")], [(11, "INV/1"), (12, "INV/1")])
+
+    # The line moves to document 2; it counts once.
+    _drop(spark, "move_lines", [_line(11, 2, t2)], src["move_lines"])
+    run_document_stream(spark, src, state)
+    assert found() == ([D("100.00")], [(11, "INV/2"), (12, "INV/1")])
+
+    # A change of the old document and a replay of the old version don't bring it back.
+    _drop(spark, "moves", [_move(1, "posted", t3)], src["moves"])
+    _drop(spark, "move_lines", [_line(11, 1, t1)], src["move_lines"])
+    run_document_stream(spark, src, state)
+    assert found() == ([D("100.00")], [(11, "INV/2"), (12, "INV/1")])
+
+    # An account that becomes receivable later counts with its earlier lines.
+    accounts = [dict(id=i, code=f"{i}", name="Receivables", internal_type="receivable", company_id=1) for i in (101, 102)]
+    spark.createDataFrame(_rows("accounts", accounts), SCHEMAS["accounts"]).write.parquet(f"{later}/accounts.parquet")
+    assert found(later)[0] == [D("105.00")]
