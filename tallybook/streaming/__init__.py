@@ -3,8 +3,8 @@
 Change rows (new versions, copies, replays, late back-dated documents) arrive
 as files in folders and are read with Structured Streaming.
 
-* :func:`run_document_stream` keeps partner balances and statement lines. Its
-  state is per document in Spark's state store; each micro-batch emits only
+* :func:`run_document_stream` keeps partner balances and statement lines. It
+  keeps lines and documents in Spark's state store; each micro-batch emits only
   the balance differences and line events of the documents that changed.
 * :func:`run_ledger_stream` keeps whole current tables (latest ``write_date``
   wins) and outputs recomputed from them, as versioned snapshots; it serves
