@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.amounts import credit_part, debit_part, total
 from tallybook.jobs.sql_parts import counted, d, dec, split
+from tallybook.operators.scope import role_codes
+from tallybook.plans.balances import movement_summary
 from tallybook.plans.postings import line_postings
-from tallybook.plans.sections import account_headings, section_totals
-from tallybook.plans.statements import statement
+from tallybook.plans.sections import account_headings, opening_separated_totals, section_totals
+from tallybook.plans.statements import date_order, opening_first, statement
 from tallybook.session import work_path
 from tallybook.sources.ledger import load_ledger
 from tallybook.sources.schemas import TOTAL
-from tallybook.spec import ReportSpec
+from tallybook.spec import ROLES, ReportSpec
 
 DATE_START = date(2024, 1, 1)
 DATE_END = date(2024, 12, 31)
@@ -100,6 +102,57 @@ def summary_report_export(spark, path, out=None, date_end=DATE_END):
     return spark.read.parquet(f"{target}/sections")
 
 
+def movement_report_export(spark, path, out=None, date_start=DATE_START, date_end=DATE_END):
+    """Movement summaries written per company and per account code, without settled partners, and their totals.
+
+    The lines are added up once, per partner, company and account; both
+    layouts follow from that table.
+    """
+    target = _target(spark, out, "movement_report")
+    spec = ReportSpec(date_start=date_start, date_end=date_end, layout="account")
+    measures = [part + m for part in ("op_", "move_") for m in ("debit", "credit", "balance")]
+    keys = ["partner_id", "partner_name", "company_id"]
+    every = movement_summary(load_ledger(spark, path), spec).select(*keys, "code", "account_name", *measures)
+    every.write.mode("overwrite").parquet(f"{target}/movements")
+    every = spark.read.schema(every.schema).parquet(f"{target}/movements")
+
+    layouts = {
+        "partner": every.groupBy(*keys).agg(*[total(m).alias(m) for m in measures]).withColumn("section", F.col("company_id").cast("string")),
+        "account": every.withColumn("section", F.col("code")),
+    }
+    totals = []
+    for layout, rows in layouts.items():
+        rows = rows.where("op_balance + move_balance <> 0").orderBy("section", "partner_name", "partner_id", "company_id")
+        rows.write.mode("overwrite").partitionBy("section").parquet(f"{target}/{layout}")
+        written = spark.read.schema(rows.schema).parquet(f"{target}/{layout}")
+        totals.append(section_totals(written, "section", measures).select(F.lit(layout).alias("layout"), "*"))
+    totals[0].unionByName(totals[1]).write.mode("overwrite").parquet(f"{target}/sections")
+    return spark.read.parquet(f"{target}/sections")
+
+
+def statement_account_report_export(spark, path, out=None, date_start=DATE_START, date_end=DATE_END):
+    """Account-layout statements written per account code, brought-forward rows first, with headings and totals.
+
+    Every receivable or payable code has a section total, also without rows.
+    """
+    target = _target(spark, out, "statement_account_report")
+    led = load_ledger(spark, path)
+    spec = ReportSpec(date_start=date_start, date_end=date_end, layout="account", hide_zero=True)
+    rows = statement(led, spec)
+    rows = rows.orderBy("code", opening_first(), "partner_name", "partner_id", "company_id", *date_order()[1:])
+    rows.write.mode("overwrite").partitionBy("code").parquet(f"{target}/rows")
+
+    written = spark.read.schema(rows.schema).parquet(f"{target}/rows")
+    totals = opening_separated_totals(written, "code")
+    counts = written.groupBy("code").agg(F.count("*").alias("row_count"))
+    codes = role_codes(led, ROLES).join(account_headings(led), "code", "left")
+    sections = codes.join(totals, "code", "left").join(counts, "code", "left").fillna(0)
+    sections.select(
+        "code", "heading", "op_debit", "op_credit", "debit", "credit", "balance", "row_count"
+    ).write.mode("overwrite").parquet(f"{target}/sections")
+    return spark.read.parquet(f"{target}/sections")
+
+
 def bulk_statement_export(spark, path, out=None, date_start=DATE_START, date_end=DATE_END):
     """One statement per company and partner, each in its own folder; returns one row per statement.
 
@@ -128,6 +181,12 @@ def bulk_statement_export(spark, path, out=None, date_start=DATE_START, date_end
 # ---------------------------------------------------------------------------
 # The same results stated in SQL.
 
+_MOVEMENTS = ", ".join(
+    f"coalesce(sum({column}) FILTER ({'old' if part == 'o' else 'NOT old'}), 0) AS {part}{column[0]}"
+    for part in "om"
+    for column in ("debit", "credit", "balance")
+)
+
 STATEMENT_REPORT_EXPORT_SQL = (
     counted()
     + f""",
@@ -160,6 +219,36 @@ SELECT s.code, '[ ' || s.code || ' ] ' || n.name || ' ( ' || cl.names || ' )' AS
 FROM s LEFT JOIN n USING (code) LEFT JOIN cl USING (code) GROUP BY s.code, n.name, cl.names"""
 )
 
+MOVEMENT_REPORT_EXPORT_SQL = (
+    counted()
+    + f""",
+c AS (SELECT *, date < {d(DATE_START)} AS old FROM counted WHERE date <= {d(DATE_END)}),
+r AS (SELECT 'partner' AS layout, CAST(company_id AS VARCHAR) AS section, {_MOVEMENTS} FROM c GROUP BY partner_id, company_id
+      UNION ALL
+      SELECT 'account', code, {_MOVEMENTS} FROM c GROUP BY partner_id, company_id, code, account_name)
+SELECT layout, section, {dec('sum(od)', 'op_debit')}, {dec('sum(oc)', 'op_credit')}, {dec('sum(ob)', 'op_balance')},
+       {dec('sum(md)', 'move_debit')}, {dec('sum(mc)', 'move_credit')}, {dec('sum(mb)', 'move_balance')}, count(*) AS row_count
+FROM r WHERE ob + mb <> 0 GROUP BY layout, section"""
+)
+
+STATEMENT_ACCOUNT_REPORT_EXPORT_SQL = (
+    counted()
+    + f""",
+o AS (SELECT code, sum(balance) AS b FROM counted WHERE date < {d(DATE_START)}
+      GROUP BY partner_id, company_id, code, account_name HAVING sum(balance) <> 0),
+r AS (SELECT code, greatest(b, 0) AS od, greatest(-b, 0) AS oc, 0 AS pd, 0 AS pc, b FROM o
+      UNION ALL SELECT code, 0, 0, debit, credit, balance FROM counted WHERE date BETWEEN {d(DATE_START)} AND {d(DATE_END)}),
+n AS (SELECT code, arg_min(name, id) AS name FROM accounts GROUP BY code),
+cl AS (SELECT code, string_agg(DISTINCT co.name, ' , ' ORDER BY co.name) AS names FROM accounts a
+       JOIN companies co ON co.id = a.company_id GROUP BY code)
+SELECT k.code, '[ ' || k.code || ' ] ' || n.name || ' ( ' || cl.names || ' )' AS heading,
+       {dec('coalesce(sum(od), 0)', 'op_debit')}, {dec('coalesce(sum(oc), 0)', 'op_credit')},
+       {dec('coalesce(sum(pd), 0)', 'debit')}, {dec('coalesce(sum(pc), 0)', 'credit')},
+       {dec('coalesce(sum(b), 0)', 'balance')}, count(r.code) AS row_count
+FROM ctrl_codes k LEFT JOIN r USING (code) LEFT JOIN n USING (code) LEFT JOIN cl USING (code)
+GROUP BY k.code, n.name, cl.names"""
+)
+
 BULK_STATEMENT_EXPORT_SQL = (
     counted()
     + f"""

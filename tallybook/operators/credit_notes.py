@@ -112,11 +112,16 @@ def require_full_reversal(ledger: Ledger, notes: DataFrame) -> None:
 def hidden_pair_ids(ledger: Ledger, spec: ReportSpec) -> DataFrame:
     """Ids of hidden notes and of the invoices they reverse (``_hidden_id``).
 
-    Validates the notes first: hiding a note that does not fully reverse its
-    invoice would misstate balances.
+    Hiding a note that does not fully reverse its invoice would misstate
+    balances. Such notes make the report fail, or stay in it when the request
+    says ``keep_mismatched``.
     """
     notes = hidden_notes(ledger, spec)
-    require_full_reversal(ledger, notes)
+    if spec.keep_mismatched:
+        bad = credit_note_mismatches(ledger, notes).select("note_id")
+        notes = notes.where(F.col("amount_total").isNotNull()).join(bad, F.col("id") == F.col("note_id"), "left_anti")
+    else:
+        require_full_reversal(ledger, notes)
     return (
         notes.select(F.explode(F.array("id", "reversed_entry_id")).alias("_hidden_id"))
         .where(F.col("_hidden_id").isNotNull())

@@ -227,9 +227,14 @@ def statement(
     order: str = "date",
     with_position: bool = False,
 ) -> DataFrame:
-    """Statement rows with ``running_balance`` (and ``position``) per layout key."""
+    """Statement rows with ``running_balance`` (and ``position``) per layout key.
+
+    With ``hide_zero``, brought-forward rows of nothing are left out.
+    """
     extended = order == "extended"
     rows = statement_rows(ledger, spec, labels, extended=extended)
+    if spec.hide_zero:
+        rows = rows.where((F.col("row_kind") != "opening") | (F.col("balance") != 0))
     totals = {"running_balance": "balance"}
     if with_position:
         totals["position"] = None

@@ -97,6 +97,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("notice_no", _S),
         ("write_date", _TS),
     ),
+    "reconciliations": _schema(("id", _L), ("debit_line_id", _L), ("credit_line_id", _L), ("amount", MONEY)),
 }
 
 # Columns an extract may lack; they read as all NULL.

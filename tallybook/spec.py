@@ -50,6 +50,8 @@ class ReportSpec:
     default_company: int = 1
     # Hide flagged customer credit notes together with the invoices they reverse.
     hide_reversed: bool = False
+    # Leave notes that don't fully reverse their invoice in the report, instead of failing.
+    keep_mismatched: bool = False
     hide_zero: bool = False
 
     def but(self, **changes) -> ReportSpec:
