@@ -20,6 +20,7 @@ LEDGER_TABLES = [
     "moves",
     "move_lines",
     "payments",
+    "reconciliations",
 ]
 
 
