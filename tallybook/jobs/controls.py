@@ -181,13 +181,13 @@ r AS (SELECT r.* FROM reconciliations r JOIN b p ON p.source_id = r.debit_line_i
 o AS (SELECT b.partner_id, b.company_id, b.balance, {d(DATE_END)} - b.date AS age, {_OPEN} AS open FROM b
       LEFT JOIN (SELECT debit_line_id AS id, sum(amount) AS amount FROM r GROUP BY 1) x ON x.id = b.source_id
       LEFT JOIN (SELECT credit_line_id AS id, sum(amount) AS amount FROM r GROUP BY 1) y ON y.id = b.source_id)
-SELECT o.partner_id, any_value(p.name) AS partner_name, company_id, {dec('sum(balance)', 'balance')},
+SELECT o.partner_id, any_value(p.name) AS partner_name, o.company_id, {dec('sum(balance)', 'balance')},
        {dec('coalesce(sum(open) FILTER (age <= 30), 0)', 'days_0_30')},
        {dec('coalesce(sum(open) FILTER (age BETWEEN 31 AND 60), 0)', 'days_31_60')},
        {dec('coalesce(sum(open) FILTER (age BETWEEN 61 AND 90), 0)', 'days_61_90')},
        {dec('coalesce(sum(open) FILTER (age BETWEEN 91 AND 120), 0)', 'days_91_120')},
        {dec('coalesce(sum(open) FILTER (age > 120), 0)', 'days_over_120')}
-FROM o LEFT JOIN partners p ON p.id = o.partner_id GROUP BY o.partner_id, company_id"""
+FROM o LEFT JOIN partners p ON p.id = o.partner_id GROUP BY o.partner_id, o.company_id"""
 )
 
 PAYMENT_LEDGER_AUDIT_SQL = f"""WITH {CURRENT},
