@@ -1,13 +1,15 @@
-"""Near-duplicate vectors, by sorted passes over random projections.
+"""Near-duplicate vectors, by comparing all vectors that share a bucket.
 
-A pass orders all vectors by a string of random hyperplane bits, so vectors at
-a small angle tend to stand close, and compares each with its next neighbours.
-Every pass draws its own hyperplanes; a pair that one pass separates is close
-in another. Links found in any pass count.
+Up to ``WHOLE`` vectors share a single bucket, so every pair is compared. Larger
+tables are dealt into buckets by random hyperplanes, several times over: the
+number of passes follows from the number of hyperplanes, so that a pair at the
+wanted cosine misses all common buckets with a chance of ``MISSED`` at most,
+however many vectors there are and however densely they lie.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,9 +22,10 @@ from tallybook.llm.frames import saved, table
 from tallybook.llm.groups import groups
 
 COSINE = 0.9
-PASSES = 20
-WINDOW = 24
-BLOCK = 1000
+WHOLE = 100_000
+BUCKET = 4000
+MISSED = 1e-6
+BLOCK = 4000
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -52,8 +55,47 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").mapInArrow(scale, "vec_id long, unit binary")
 
 
-def links_in_passes(units: DataFrame, passes: int = PASSES, window: int = WINDOW) -> DataFrame:
-    """``(a, b)``: pairs of distinct vectors with the wanted cosine that stood near each other in some pass."""
+def planes_and_passes(n_vectors: int) -> tuple[int, int]:
+    """How many hyperplanes cut a table into buckets, and how often."""
+    if n_vectors <= WHOLE:
+        return 0, 1
+    planes = max(1, math.ceil(math.log2(n_vectors / BUCKET)))
+    together = (1 - math.acos(COSINE) / math.pi) ** planes
+    return planes, math.ceil(math.log(MISSED) / math.log1p(-together))
+
+
+def in_block_pairs(rows: DataFrame, by: str) -> DataFrame:
+    """``rows`` sorted into groups of equal ``by``, ``low`` and ``high``, with the ``block`` of each row.
+
+    Rows of equal ``by`` are dealt into blocks that meet two at a time, so no
+    task needs more than two blocks at once and every pair meets.
+    """
+    sizes = rows.groupBy(by).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    rows = rows.join(sizes, by).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = rows.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("blocks", "other")
+    return rows.repartition(by, "low", "high").sortWithinPartitions(by, "low", "high")
+
+
+def _connections(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Few pairs of ids that connect all that the true cells of ``linked`` connect; ``left`` and ``right`` name its rows and columns."""
+    new_rows, new_columns = linked.any(1), linked.any(0)
+    a, b = [left[:0]], [left[:0]]
+    for first in np.flatnonzero(new_rows):
+        rows = np.array([first]) if new_rows[first] else np.array([], int)
+        while len(rows):
+            new_rows[rows] = False
+            columns = np.flatnonzero(linked[rows].any(0) & new_columns)
+            new_columns[columns] = False
+            rows = np.flatnonzero(linked[:, columns].any(1) & new_rows)
+            b += [right[columns], left[rows]]
+            a.append(np.full(len(columns) + len(rows), left[first]))
+    return np.concatenate(a), np.concatenate(b)
+
+
+def connections(units: DataFrame) -> DataFrame:
+    """``(a, b)``: pairs that connect all vectors of the wanted cosine, directly or through others."""
+    planes, passes = planes_and_passes(units.count())
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,37 +103,32 @@ def links_in_passes(units: DataFrame, passes: int = PASSES, window: int = WINDOW
             for size in np.unique(sizes):
                 some = batch.filter(pa.array(sizes == size))
                 x = _matrix(some["unit"])
+                places = np.empty((len(x), passes), np.int64)
                 for k in range(passes):
-                    planes = np.random.default_rng([k, size]).normal(size=(x.shape[1], 64))
-                    order = np.packbits(x @ planes > 0, axis=1)
-                    keys = pa.array([bytes([k]) + int(size).to_bytes(4, "big") + o.tobytes() for o in order], pa.binary())
-                    yield pa.record_batch([keys, some["vec_id"], some["unit"]], ["place", "vec_id", "unit"])
+                    sides = x @ np.random.default_rng([k, size]).normal(size=(x.shape[1], planes)) > 0
+                    places[:, k] = (int(size) // 8 << 44) + (k << 32) + sides @ (1 << np.arange(planes))
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * passes, pa.int32()), pa.array(places.ravel()))
+                yield pa.record_batch([some["vec_id"], some["unit"], lists], ["vec_id", "unit", "places"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = None
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            rows = rows if before is None else pa.concat_tables([before, rows])
-            heads = np.array([p[:5] for p in rows["place"].to_pylist()], "S5")
-            for head in np.unique(heads):
-                own = np.flatnonzero(heads == head)
-                ids, x = rows["vec_id"].to_numpy()[own], _matrix(rows["unit"].take(pa.array(own)))
-                for step in range(1, min(window, len(own) - 1) + 1):
-                    near = np.flatnonzero((x[:-step] * x[step:]).sum(1) >= COSINE)
-                    yield pa.record_batch([pa.array(ids[near]), pa.array(ids[near + step])], ["a", "b"])
-            before = rows.slice(max(0, len(rows) - window))
-
-    placed = units.mapInArrow(place, "place binary, vec_id long, unit binary")
-    ordered = placed.repartitionByRange("place").sortWithinPartitions("place", "vec_id")
-    return ordered.mapInArrow(compare, "a long, b long").distinct()
+        for group in groups(batches, ["place", "low", "high"]):
+            ids, own = group["vec_id"].to_numpy(), group["block"].to_numpy()
+            x = _matrix(group["unit"])
+            left, right = (np.flatnonzero(own == group[c][0].as_py()) for c in ("low", "high"))
+            linked = x[left] @ x[right].T >= COSINE
+            if group["low"][0] == group["high"][0]:
+                np.fill_diagonal(linked, False)
+            a, b = _connections(linked, ids[left], ids[right])
+            yield pa.record_batch([pa.array(a), pa.array(b)], ["a", "b"])
+
+    placed = saved(units.select("vec_id", "unit").mapInArrow(place, "vec_id long, unit binary, places array<long>"), "placed_vectors")
+    return in_block_pairs(placed.select("vec_id", "unit", F.explode("places").alias("place")), "place").mapInArrow(compare, "a long, b long")
 
 
 def link_counts(members: DataFrame) -> DataFrame:
     """``(vec_id, n_links)`` for ``members(vec_id, n_copies, component, unit)``, counting all links inside a component.
 
-    Components are dealt into blocks that meet two at a time, so no task holds
-    more than two blocks and no pair leaves its task; the work of a component
-    grows with the square of its distinct vectors.
+    The work of a component grows with the square of its distinct vectors.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,12 +143,8 @@ def link_counts(members: DataFrame) -> DataFrame:
             for vec_id, links in found:
                 yield pa.record_batch([pa.array(vec_id), pa.array(links.astype(np.int64))], ["vec_id", "n_links"])
 
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    rows = members.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("blocks", "other")
-    dealt = rows.repartition("component", "low", "high").sortWithinPartitions("component", "low", "high")
-    return dealt.mapInArrow(count, "vec_id long, n_links long").groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
+    counted = in_block_pairs(members, "component").mapInArrow(count, "vec_id long, n_links long")
+    return counted.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
 
 
 def near_vectors(vectors: DataFrame) -> DataFrame:
@@ -125,8 +158,7 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     units = saved(unit_vectors(vectors), "unit_vectors")
     same = units.groupBy("unit").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("n_copies"))
     distinct = saved(same.select(F.col("first_id").alias("vec_id"), "n_copies", "unit"), "distinct_vectors")
-    links = links_in_passes(distinct)
-    groups_ = saved(components(links).withColumnsRenamed({"id": "vec_id"}), "vector_groups")
+    groups_ = saved(components(connections(distinct)).withColumnsRenamed({"id": "vec_id"}), "vector_groups")
     counts = link_counts(distinct.join(groups_, "vec_id"))
     found = distinct.join(groups_, "vec_id", "left").join(counts, "vec_id", "left")
     found = found.select("unit", F.coalesce("component", "vec_id").alias("component_id"), (F.coalesce("n_links", "n_copies") - 1).alias("n_links"))

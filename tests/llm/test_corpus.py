@@ -181,6 +181,31 @@ def test_vectors_match_all_pairs(spark):
     assert near_vectors.near_vectors(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("whole", [100_000, 1000])
+def test_links_in_a_dense_cloud_are_found(spark, monkeypatch, whole):
+    monkeypatch.setattr(near_vectors, "WHOLE", whole)
+    monkeypatch.setattr(near_vectors, "BLOCK", 1500)
+    rng = np.random.default_rng(3)
+    # All vectors lie around one direction at a cosine of about 0.7; each of the first 300 has a partner near 0.92.
+    x = 1.5 + rng.normal(size=(4000, 64))
+    x = np.concatenate([x, x[:300] + 0.73 * rng.normal(size=(300, 64))])
+    units = x / np.linalg.norm(x, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.9
+    np.fill_diagonal(linked, False)
+    assert linked.sum() > 300
+    frame = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    found = {r.vec_id: r for r in near_vectors.near_vectors(frame).collect()}
+    assert [found[i].n_links for i in range(len(x))] == linked.sum(1).tolist()
+    assert all(found[i].component_id == found[j].component_id for i, j in zip(*np.nonzero(linked)))
+
+
+def test_passes_grow_with_the_table():
+    together = 1 - np.arccos(0.9) / np.pi
+    for n in (10**5 + 1, 10**6, 10**9):
+        planes, passes = near_vectors.planes_and_passes(n)
+        assert planes and (1 - together**planes) ** passes <= 1e-6
+
+
 def test_urls(spark):
     urls = ["http://A.example.org/es/1", "https://x.org/a", "https://x.com/de/", "ftp://x.com/fr?u=://y", "no scheme", None, "http://bad.net/spam/3"]
     spam = [f"http://bad.net/spam/{i}" for i in range(40)] + [f"http://good.net/news/{i}" for i in range(40)]
