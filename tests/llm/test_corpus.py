@@ -227,6 +227,19 @@ def test_replies_find_their_parents(spark):
     assert found[4].text == "Thanks"
 
 
+def test_equal_texts_stay_in_their_own_threads(spark):
+    # Made-up messages: two conversations open alike, and 6 to 8 repeat the words of 2 to 4 elsewhere.
+    rows = [
+        (1, "Hi"), (2, "> Hi\nYes"), (3, "Bye"), (4, "> Bye\nYes"), (5, ">> Hi\n> Yes\n\nFine"),
+        (6, "Hi"), (7, "> Hi\nNo"), (8, ">> Bye\n> Yes\n\nFine"), (9, "> Yes\nTrimmed"), (10, ">> Hi\n> No\n"), (11, ">> No\nStill here"),
+    ]
+    for one_slice in ("true", "false"):
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", one_slice)
+        found = replies.conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+        assert {r.message_id: r.parent_id for r in found} == {1: None, 2: 1, 3: None, 4: 3, 5: 2, 6: None, 7: 6, 8: 4, 9: 4, 10: 7, 11: 10}
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_classifier_on_held_out_texts(spark, docs, empty):
     good = [(i, prose(i, 120), 1) for i in range(200)]
     bad = [(i, prose(i, 120).replace(" ", "%%% "), 0) for i in range(200, 400)]
