@@ -14,10 +14,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallybook.llm.frames import saved, table
+from tallybook.llm.frames import discard, saved, table
 from tallybook.llm.groups import groups
 from tallybook.llm.words import mixed, texts
 
@@ -87,24 +87,27 @@ def blocks(docs: DataFrame) -> DataFrame:
 def edge_repeats(edges: DataFrame, docs: DataFrame) -> DataFrame:
     """``(doc_id, low, high)``: the runs of repeated strings in ``edges(doc_id, low, high, cover, others)``.
 
-    Blocks of one cover text meet in one task; a cover text with more than
-    ``BLOCKS_PER_TASK`` blocks is dealt over several tasks by the strings' hashes.
+    Blocks of one cover text meet in one task. Where a cover text has more than
+    ``BLOCKS_PER_TASK`` blocks, each of their strings is a row of its own
+    instead, so the rows are spread by string and no task needs the whole group.
     """
 
     def quote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["cover", "part", "parts", "doc_id", "low", "bytes"]
         for batch in batches:
             for doc_id, text, own in zip(batch["doc_id"].to_pylist(), batch["text"], batch["edges"].to_pylist()):
                 data = text.as_py().encode()
-                rows = [
-                    (e["cover"], part, e["parts"], doc_id, e["low"], data[e["low"] : e["high"] + LENGTH])
-                    for e in own
-                    for part in range(e["parts"])
-                ]
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+                rows = [(e["cover"], doc_id, e["low"], data[e["low"] : e["high"] + LENGTH], None) for e in own if not e["common"]]
+                if rows:
+                    yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+                for e in own:
+                    if e["common"]:
+                        at = np.arange(e["high"] - e["low"] + 1)
+                        hashes = Substrings(np.frombuffer(data[e["low"] : e["high"] + LENGTH], np.uint8)).hashes(at, at + LENGTH)
+                        columns = [np.full(len(at), e["cover"]), np.full(len(at), doc_id), (e["low"] + at).astype(np.int32)]
+                        yield pa.record_batch([*map(pa.array, columns), pa.nulls(len(at), pa.binary()), pa.array(hashes.view(np.int64))], names)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in groups(batches, ["cover", "part"]):
+        for group in groups(batches, ["cover"]):
             contents = group["bytes"].to_pylist()
             lengths = np.array([len(c) for c in contents])
             strings = Substrings(np.frombuffer(b"".join(contents), np.uint8))
@@ -113,10 +116,6 @@ def edge_repeats(edges: DataFrame, docs: DataFrame) -> DataFrame:
             step = np.arange(len(block)) - begin[block]
             start = (np.cumsum(lengths) - lengths)[block] + step
             hashes = strings.hashes(start, start + LENGTH)
-            parts = group["parts"][0].as_py()
-            if parts > 1:
-                mine = hashes % _U(parts) == _U(group["part"][0].as_py())
-                block, step, hashes = block[mine], step[mine], hashes[mine]
             order = np.argsort(hashes, kind="stable")
             same = hashes[order[1:]] == hashes[order[:-1]]
             again = np.zeros(len(hashes), bool)
@@ -128,11 +127,24 @@ def edge_repeats(edges: DataFrame, docs: DataFrame) -> DataFrame:
                 low = group["low"].to_numpy()[block]
                 yield pa.record_batch([group["doc_id"].combine_chunks().take(pa.array(block[first])), *(pa.array((low[i] + step[i]).astype(np.int32)) for i in (first, last))], ["doc_id", "low", "high"])
 
-    types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.binary()]
-    wanted = edges.withColumn("parts", F.ceil(F.col("others") / BLOCKS_PER_TASK).cast("int"))
-    wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("cover", "parts", "low", "high")).alias("edges"))
-    quoted = docs.join(wanted, "doc_id").select("doc_id", "text", "edges").mapInArrow(quote, "cover long, part int, parts int, doc_id long, low int, bytes binary")
-    return quoted.repartition("cover", "part").sortWithinPartitions("cover", "part").mapInArrow(compare, "doc_id long, low int, high int")
+    names = ["cover", "doc_id", "low", "bytes", "string"]
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int64()]
+    wanted = edges.withColumn("common", F.col("others") > BLOCKS_PER_TASK)
+    wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("cover", "common", "low", "high")).alias("edges"))
+    quoted = docs.join(wanted, "doc_id").select("doc_id", "text", "edges").mapInArrow(quote, "cover long, doc_id long, low int, bytes binary, string long")
+    quoted = saved(quoted, "edge_blocks")
+    blocks_ = quoted.where("string IS NULL").drop("string")
+    found = blocks_.repartition("cover").sortWithinPartitions("cover").mapInArrow(compare, "doc_id long, low int, high int")
+    return found.union(_repeated_strings(quoted.where("string IS NOT NULL").drop("bytes")))
+
+
+def _repeated_strings(strings: DataFrame) -> DataFrame:
+    """``(doc_id, low, high)``: the runs of ``strings(cover, doc_id, low, string)`` that occur more than once."""
+    again = strings.groupBy("cover", "string").agg(F.count("*").alias("n")).where("n > 1")
+    starts = strings.join(again, ["cover", "string"], "left_semi")
+    run = F.col("low") - F.row_number().over(Window.partitionBy("doc_id").orderBy("low"))
+    runs = starts.select("doc_id", "low", run.alias("run")).groupBy("doc_id", "run").agg(F.min("low").alias("first"), F.max("low").alias("last"))
+    return runs.select("doc_id", F.col("first").alias("low"), F.col("last").alias("high"))
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
@@ -140,6 +152,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     every = saved(blocks(docs), "passage_blocks")
     covers = every.groupBy("cover").agg(F.count("*").alias("n"), (F.min("content") < F.max("content")).alias("varied"))
     again = saved(every.join(covers.where("n > 1").drop("n"), "cover"), "repeated_covers")
+    discard(every)
     varied = again.where("varied").groupBy("cover", "content").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "low", "high")).alias("first"))
     varied = saved(varied, "block_contents")
     whole = again.where("NOT varied").select("doc_id", "low", "high").union(

@@ -27,6 +27,7 @@ from tallybook.llm import (
     url_rules,
 )
 from tallybook.llm.components import components
+from tallybook.llm.groups import groups
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_lines string"
 SPACE = re.compile("[^\x20\x09-\x0d]+")
@@ -118,6 +119,28 @@ def test_repeated_bytes_match_a_scan(docs, texts, empty):
     assert repeated_passages.without_repeated_passages(empty).count() == 0
 
 
+def test_a_common_passage_is_spread_over_tasks(spark, monkeypatch):
+    most = 10
+
+    def small_groups(batches, by):
+        for group in groups(batches, by):
+            assert len(group) <= most
+            yield group
+
+    monkeypatch.setattr(repeated_passages, "BLOCKS_PER_TASK", most)
+    monkeypatch.setattr(repeated_passages, "groups", small_groups)
+    shared = prose(7, 150).encode()[:500].decode("utf-8", "ignore")
+    texts = [f"{prose(100 + i, 100)}#{shared}#{prose(200 + i, 100)}" for i in range(60)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    data = [t.encode() for t in texts]
+    seen = collections.Counter(b[k : k + 400] for b in data for k in range(len(b) - 399))
+    for r in repeated_passages.without_repeated_passages(frame).collect():
+        b = data[r.doc_id]
+        gone = {j for k in range(len(b) - 399) if seen[b[k : k + 400]] > 1 for j in range(k, k + 400)}
+        assert len(gone) >= 499
+        assert bytes(r.kept) == bytes(x for j, x in enumerate(b) if j not in gone)
+
+
 def test_packed_sequences_hold_every_token(docs, texts, empty):
     from tokenizers import Tokenizer
 
