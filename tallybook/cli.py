@@ -59,7 +59,7 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     args = ap.parse_args(argv)
 
-    from tallybook.session import build_session
+    from tallybook.session import build_session, discard_saved
 
     spark = build_session(app=f"tallybook-{args.job}")
     df = jobs()[args.job](spark, args.path, **parse_params(args.param))
@@ -68,6 +68,7 @@ def main(argv: list[str] | None = None) -> None:
         writer.option("header", True).csv(args.out)
     else:
         writer.parquet(args.out)
+    discard_saved(spark)
 
 
 if __name__ == "__main__":

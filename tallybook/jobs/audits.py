@@ -39,10 +39,12 @@ def hidden_notes_straddling_period(spark, path, date_start=DATE_START, date_end=
     """Hidden notes whose invoice predates the period, with the invoice's effect on the opening balance."""
     led = load_ledger(spark, path)
     spec = ReportSpec(date_start=date_start, date_end=date_end)
-    notes = hidden_notes(led, spec).select(F.col("id").alias("note_id"), "reversed_entry_id")
-    inv = led.current("moves").select(
-        F.col("id").alias("invoice_id"), F.col("date").alias("invoice_date"), "partner_id"
-    ).where(F.col("invoice_date") < F.lit(date_start))
+    notes = hidden_notes(led, spec).where(F.col("invoice.date") < F.lit(date_start)).select(
+        F.col("id").alias("note_id"),
+        F.col("reversed_entry_id").alias("invoice_id"),
+        F.col("invoice.date").alias("invoice_date"),
+        F.col("invoice.partner_id").alias("partner_id"),
+    )
     effect = (
         led.current("move_lines")
         .where(F.col("partner_id").isNotNull() & (F.col("balance") != 0))
@@ -50,9 +52,7 @@ def hidden_notes_straddling_period(spark, path, date_start=DATE_START, date_end=
         .groupBy(F.col("move_id").alias("_eff_move"))
         .agg(F.sum("balance").alias("_effect"))
     )
-    j = notes.join(inv, notes["reversed_entry_id"] == inv["invoice_id"]).join(
-        effect, F.col("invoice_id") == F.col("_eff_move"), "left"
-    )
+    j = notes.join(effect, F.col("invoice_id") == F.col("_eff_move"), "left")
     return j.select(
         "note_id",
         "invoice_id",

@@ -12,10 +12,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallybook.jobs.ingest import ledger_ingest
 from tallybook.jobs.sql_parts import attributed_drafts, counted, d, dec, split
-from tallybook.plans.balances import by_balance_order, by_name_order, closing_balances, ranked
+from tallybook.plans.balances import closing_balances, ranked
 from tallybook.session import work_path
 from tallybook.sources.ledger import load_ingested_ledger, load_ledger
 from tallybook.spec import ReportSpec
@@ -81,13 +82,13 @@ def closing_balances_company_currency(spark, path, date_end=DATE_END):
 def closing_balances_hide_zero(spark, path, date_end=DATE_END):
     """Without settled partners, numbered by partner name."""
     df = _closing(spark, path, ReportSpec(date_end=date_end, hide_zero=True))
-    return ranked(df, by_name_order())
+    return ranked(df)
 
 
 def summary_sorted_by_balance(spark, path, date_end=DATE_END):
     """Numbered from the largest amount owed to the largest amount due."""
     df = _closing(spark, path, ReportSpec(date_end=date_end))
-    return ranked(df, by_balance_order())
+    return ranked(df, F.col("balance"))
 
 
 def closing_balances_from_ingest(spark, path, date_end=DATE_END, ingested: str | None = None):

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from tallybook.functions.labels import ARABIC, ENGLISH, LabelSet, document_label, line_description, type_rank
 from tallybook.jobs.sql_parts import CURRENT
 from tallybook.operators.credit_notes import reversal_eligibility as eligibility_operator
+from tallybook.operators.drafts import attach_payments
 from tallybook.plans.sections import account_headings
+from tallybook.session import saved
 from tallybook.sources.ledger import load_ledger
 from tallybook.spec import ROLE_ACCOUNT_TYPE
 
@@ -128,12 +130,9 @@ def _line_labels(spark, path, labels: LabelSet, with_rank: bool):
     moves = led.current("moves").select(
         F.col("id").alias("_m_id"), F.col("name").alias("_doc"), F.col("type").alias("_type")
     )
-    pays = led.current("payments").select(
-        F.col("id").alias("_p_id"), F.col("name").alias("_pm_name"), F.col("payment_type").alias("_pm_type")
-    )
-    j = lines.join(moves, lines["move_id"] == F.col("_m_id"), "left").join(
-        pays, lines["payment_id"] == F.col("_p_id"), "left"
-    )
+    lines = lines.join(moves, lines["move_id"] == F.col("_m_id"), "left")
+    lines = lines.select("id", "name", "ref", "payment_id", "_doc", "_type")
+    j = attach_payments(led, saved(lines, "line_labels"))
     cols = [
         F.col("id").alias("source_id"),
         line_description(
@@ -143,10 +142,10 @@ def _line_labels(spark, path, labels: LabelSet, with_rank: bool):
             F.col("_type"),
             F.col("_doc"),
             F.col("payment_id"),
-            F.col("_pm_type"),
-            F.col("_pm_name"),
+            F.col("payment_direction"),
+            F.col("payment_name"),
         ).alias("ref"),
-        document_label(labels, F.col("name"), F.col("_type"), F.col("payment_id"), F.col("_pm_type")).alias("type"),
+        document_label(labels, F.col("name"), F.col("_type"), F.col("payment_id"), F.col("payment_direction")).alias("type"),
     ]
     if with_rank:
         cols.append(type_rank(F.col("_type"), F.col("payment_id")).alias("type_seq"))

@@ -16,9 +16,9 @@ from tallybook.jobs.sql_parts import counted, d, dec, split
 from tallybook.operators.scope import role_codes
 from tallybook.plans.balances import movement_summary
 from tallybook.plans.postings import line_postings
-from tallybook.plans.sections import account_headings, opening_separated_totals, section_totals
+from tallybook.plans.sections import account_headings, nested_sections, opening_separated_totals, section_totals
 from tallybook.plans.statements import date_order, opening_first, statement
-from tallybook.session import work_path
+from tallybook.session import saved, work_path
 from tallybook.sources.ledger import load_ledger
 from tallybook.sources.schemas import TOTAL
 from tallybook.spec import ROLES, ReportSpec
@@ -153,20 +153,24 @@ def statement_account_report_export(spark, path, out=None, date_start=DATE_START
     return spark.read.parquet(f"{target}/sections")
 
 
+def statement_sections(spark, path, date_start=DATE_START, date_end=DATE_END, layout="partner"):
+    """The printed statement as nested rows: sections with totals, and each partner's lines as an array."""
+    return nested_sections(load_ledger(spark, path), ReportSpec(date_start=date_start, date_end=date_end, layout=layout))
+
+
 def bulk_statement_export(spark, path, out=None, date_start=DATE_START, date_end=DATE_END):
     """One statement per company and partner, each in its own folder; returns one row per statement.
 
-    The statement rows come out range-partitioned on (partner, company,
-    order), so each task writes the folders of a contiguous run of partners
-    and a large partner's statement is written by several tasks.
+    A task writes whole months of a statement, so folders hold few files and a
+    large partner's folder is still written by several tasks.
     """
     target = _target(spark, out, "bulk_statements")
     led = load_ledger(spark, path)
-    rows = statement(led, ReportSpec(date_start=date_start, date_end=date_end))
-    rows.write.mode("overwrite").partitionBy("company_id", "partner_id").parquet(target)
+    rows = saved(statement(led, ReportSpec(date_start=date_start, date_end=date_end)), "bulk_statements")
+    rows.repartition("partner_id", "company_id", F.month("doc_date")).write.mode("overwrite").partitionBy(
+        "company_id", "partner_id"
+    ).parquet(target)
 
-    # Summarise from the statement rows (their lineage starts at the
-    # checkpointed scan input) rather than listing one folder per partner.
     is_open = F.col("row_kind") == "opening"
     zero = F.lit(0).cast(TOTAL)
     return rows.groupBy(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.amounts import total
 from tallybook.jobs.sql_parts import attributed_drafts, counted, d, dec, split
-from tallybook.plans.balances import by_balance_order, closing_balances, movement_summary, ranked
+from tallybook.plans.balances import closing_balances, movement_summary, ranked
 from tallybook.plans.balances import opening_balances as opening_plan
 from tallybook.plans.history import (
     late_entry_restatement as restatement_plan,
@@ -73,7 +73,7 @@ def movement_summary_hide_zero(spark, path, date_start=DATE_START, date_end=DATE
     """Movement summary without settled partners, numbered from the largest amount owed to the largest due."""
     spec = _period(date_start, date_end, include_drafts=drafts, hide_zero=True)
     rows = movement_summary(load_ledger(spark, path), spec)
-    return ranked(rows, by_balance_order(F.col("op_balance") + F.col("move_balance")))
+    return ranked(rows, F.col("op_balance") + F.col("move_balance"))
 
 
 def movement_summary_drafts_account(spark, path, date_start=DATE_START, date_end=DATE_END):

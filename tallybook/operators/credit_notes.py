@@ -9,10 +9,10 @@ to run while any hidden note mismatches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybook.session import work_path
+from tallybook.session import saved, work_path
 from tallybook.sources.ledger import Ledger
 from tallybook.spec import ReportSpec
 
@@ -31,44 +31,56 @@ class CreditNoteMismatch(ValueError):
         self.path = path
 
 
-def flagged_notes(ledger: Ledger) -> DataFrame:
-    """Current customer credit notes flagged to be hidden (NULL flag is false)."""
-    m = ledger.current("moves")
-    return m.where(
-        (F.col("type") == "out_refund") & F.coalesce(F.col("hide_credit_note_report"), F.lit(False))
-    )
+NOTE_COLUMNS = ["id", "name", "partner_id", "reversed_entry_id", "date", "state", "amount_total"]
 
 
-def credit_note_mismatches(ledger: Ledger, notes: DataFrame | None = None) -> DataFrame:
-    """Flagged notes whose rounded total differs from the reversed document's.
+def flagged_notes(ledger: Ledger) -> DataFrame:
+    """Current customer credit notes flagged to be hidden (NULL flag is false), with what they reverse.
+
+    ``invoice`` holds the reversed document's total, date and partner; it is
+    NULL without such a document. ``flagged_on_invoice`` counts the flagged
+    notes on the same invoice: two full notes on one both match its amount, so
+    the count is how that case is spotted.
 
-    A missing or unknown reversed document counts as a total of 0.
-    ``flagged_on_invoice`` counts the flagged notes pointing at the same
-    invoice (two full notes on one invoice both pass the amount check, so the
-    count is how that case is spotted).
+    One pass over ``moves``: every document goes to the group of its own id,
+    flagged notes also to that of their invoice. A note without one is a group
+    of its own.
     """
-    all_flagged = flagged_notes(ledger)
-    notes = all_flagged if notes is None else notes
-    invoices = ledger.current("moves").select(
-        F.col("id").alias("_inv_id"), F.col("amount_total").alias("invoice_amount")
-    )
-    per_invoice = (
-        all_flagged.where(F.col("reversed_entry_id").isNotNull())
-        .groupBy(F.col("reversed_entry_id").alias("_per_inv"))
-        .agg(F.count(F.lit(1)).alias("_flagged"))
+    flagged = (F.col("type") == "out_refund") & F.coalesce(F.col("hide_credit_note_report"), F.lit(False))
+    uses = F.when(flagged, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    moves = ledger.current("moves").withColumn("is_note", F.explode(uses))
+    is_note, group = F.col("is_note"), F.when(F.col("is_note"), F.col("reversed_entry_id")).otherwise(F.col("id"))
+    rows = moves.select(
+        *["is_note", "id", "amount_total", "date", "partner_id"],
+        *[F.when(is_note, F.col(c)).alias(c) for c in ("name", "reversed_entry_id", "state")],
+        group.alias("_group"),
+        F.when(group.isNull(), F.col("id")).alias("_alone"),
     )
-    j = notes.join(invoices, notes["reversed_entry_id"] == F.col("_inv_id"), "left").join(
-        per_invoice, notes["reversed_entry_id"] == F.col("_per_inv"), "left"
-    )
-    return j.where(
-        F.round(F.col("amount_total"), 2) != F.coalesce(F.col("invoice_amount"), F.lit(0))
-    ).select(
+    same = Window.partitionBy("_group", "_alone")
+    invoice = F.struct("amount_total", "date", "partner_id")
+    return rows.select(
+        "is_note",
+        *NOTE_COLUMNS,
+        F.max(F.when(~is_note, invoice)).over(same).alias("invoice"),
+        F.count(F.when(is_note, 1)).over(same).alias("flagged_on_invoice"),
+    ).where("is_note").drop("is_note")
+
+
+def _reverses_fully() -> Column:
+    """Equal totals at two places; a missing invoice or total of it counts as 0. NULL for a note without a total."""
+    return F.round(F.col("amount_total"), 2) == F.coalesce(F.col("invoice.amount_total"), F.lit(0))
+
+
+def credit_note_mismatches(ledger: Ledger, notes: DataFrame | None = None) -> DataFrame:
+    """Flagged notes, or those in ``notes``, whose total differs from the reversed document's."""
+    notes = flagged_notes(ledger) if notes is None else notes
+    return notes.where(~_reverses_fully()).select(
         F.col("id").alias("note_id"),
         F.col("name").alias("note_name"),
         "reversed_entry_id",
         F.col("amount_total").alias("note_amount"),
-        "invoice_amount",
-        F.coalesce(F.col("_flagged"), F.lit(1)).cast("long").alias("flagged_on_invoice"),
+        F.col("invoice.amount_total").alias("invoice_amount"),
+        "flagged_on_invoice",
     )
 
 
@@ -78,18 +90,17 @@ def hidden_notes(ledger: Ledger, spec: ReportSpec) -> DataFrame:
     Posted only when the request asks for posted documents; otherwise draft
     or posted. Notes of every partner in scope are hidden.
     """
-    notes = flagged_notes(ledger)
     states = ["posted"] if spec.doc_state == "posted" else ["draft", "posted"]
     cond = F.col("state").isin(states)
     if spec.date_start is not None:
         cond &= F.col("date") >= F.lit(spec.date_start)
     if spec.date_end is not None:
         cond &= F.col("date") <= F.lit(spec.date_end)
-    return notes.where(cond)
+    return flagged_notes(ledger).where(cond)
 
 
 def require_full_reversal(ledger: Ledger, notes: DataFrame) -> None:
-    """Fail if any of ``notes`` mismatches its invoice.
+    """Fail if any of ``notes``, which come from :func:`flagged_notes`, mismatches its invoice.
 
     Every offender is written to a table in the shared work folder. The error
     gives their number, that table's path and the first few names.
@@ -116,10 +127,9 @@ def hidden_pair_ids(ledger: Ledger, spec: ReportSpec) -> DataFrame:
     balances. Such notes make the report fail, or stay in it when the request
     says ``keep_mismatched``.
     """
-    notes = hidden_notes(ledger, spec)
+    notes = saved(hidden_notes(ledger, spec), "hidden_notes")
     if spec.keep_mismatched:
-        bad = credit_note_mismatches(ledger, notes).select("note_id")
-        notes = notes.where(F.col("amount_total").isNotNull()).join(bad, F.col("id") == F.col("note_id"), "left_anti")
+        notes = notes.where(_reverses_fully())
     else:
         require_full_reversal(ledger, notes)
     return (

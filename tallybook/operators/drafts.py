@@ -24,38 +24,30 @@ def wanted_account_type(partner_type: Column) -> Column:
     return F.when(partner_type == "customer", F.lit("receivable")).otherwise(F.lit("payable"))
 
 
+USAGE_COLUMNS = ["partner_id", "account_id", "code", "internal_type", "account_name"]
+
+
 def partner_account_usage(ledger: Ledger) -> DataFrame:
     """Distinct (partner, receivable or payable account) pairs over all current lines."""
-    acc = ledger.small_or_plain(
-        "accounts",
-        ledger.table("accounts")
-        .where(F.col("internal_type").isin("receivable", "payable"))
-        .select(
-            F.col("id").alias("account_id"),
-            "code",
-            "internal_type",
-            F.col("name").alias("account_name"),
-        ),
-    )
-    pairs = (
-        ledger.current("move_lines")
-        .where(F.col("partner_id").isNotNull())
-        .select("partner_id", "account_id")
-        .join(acc.select("account_id"), "account_id", "left_semi")
-        .distinct()
-    )
-    return pairs.join(acc, "account_id").select(
-        "partner_id", "account_id", "code", "internal_type", "account_name"
+    accounts = ledger.table("accounts").select(
+        F.col("id").alias("account_id"), "code", "internal_type", F.col("name").alias("account_name")
     )
+    lines = ledger.current("move_lines").where(F.col("partner_id").isNotNull()).select("partner_id", "account_id")
+    return account_usage(lines.join(ledger.small_or_plain("accounts", accounts), "account_id"))
+
 
+def account_usage(lines: DataFrame) -> DataFrame:
+    """The same from lines that are at hand, with their accounts' fields."""
+    return lines.where(F.col("internal_type").isin("receivable", "payable")).select(*USAGE_COLUMNS).distinct()
 
-def chosen_accounts(ledger: Ledger) -> DataFrame:
+
+def chosen_accounts(ledger: Ledger, usage: DataFrame | None = None) -> DataFrame:
     """Per partner and account type: the single account drafts go to.
 
     Columns ``partner_id, internal_type, account_id, code, account_name,
     candidate_count``.
     """
-    usage = partner_account_usage(ledger)
+    usage = partner_account_usage(ledger) if usage is None else usage
     partners = ledger.dimension("partners").select(
         F.col("id").alias("_pid"), "receivable_account_id", "payable_account_id"
     )
@@ -84,6 +76,23 @@ def current_drafts(ledger: Ledger) -> DataFrame:
     return ledger.current("payments").where(F.col("state") == "draft")
 
 
+def attach_payments(ledger: Ledger, rows: DataFrame) -> DataFrame:
+    """Add ``payment_name`` and ``payment_direction`` of the payment that each of ``rows`` stems from.
+
+    Only rows with a ``payment_id`` are joined: all others would meet in the
+    task of the NULL key. ``rows`` is read twice, so it comes from a written
+    table.
+    """
+    payments = ledger.current("payments").select(
+        F.col("id").alias("_payment"),
+        F.col("name").alias("payment_name"),
+        F.col("payment_type").alias("payment_direction"),
+    )
+    has = F.col("payment_id").isNotNull()
+    linked = rows.where(has).join(payments, F.col("payment_id") == F.col("_payment"), "left").drop("_payment")
+    return linked.unionByName(rows.where(~has), allowMissingColumns=True)
+
+
 def draft_amounts(payment_type: Column, amount: Column) -> list[Column]:
     """Outbound debits the amount, inbound credits it; balance is signed by direction.
 
@@ -119,14 +128,15 @@ def draft_payment_rows(ledger: Ledger, labels: LabelSet = ENGLISH) -> DataFrame:
     )
 
 
-def attributed_drafts(ledger: Ledger, spec: ReportSpec) -> DataFrame:
+def attributed_drafts(ledger: Ledger, spec: ReportSpec, usage: DataFrame | None = None) -> DataFrame:
     """Draft payments in scope, each on an account and a company.
 
     ``single`` attribution puts a draft on one account; ``fan_out`` counts it
     once per candidate account (kept for comparison with figures produced
     that way). Drafts whose
     partner has no candidate account are left out (see the unmatched-drafts
-    audit). Requests for posted documents only include no drafts.
+    audit). Requests for posted documents only include no drafts. ``usage``
+    gives the accounts that partners use, if the caller knows them already.
     """
     p = current_drafts(ledger).where(
         F.col("partner_id").isNotNull() & branch_filter(F.col("branch_id"), spec.branches)
@@ -152,10 +162,8 @@ def attributed_drafts(ledger: Ledger, spec: ReportSpec) -> DataFrame:
         p = p.join(companies, p["company_id"] == F.col("_cc_company"), "left").where(
             currency_filter(F.col("currency_id"), F.col("_company_currency"), spec.currency)
         )
-    if spec.draft_attribution == "fan_out":
-        cand = partner_account_usage(ledger)
-    else:
-        cand = chosen_accounts(ledger)
+    usage = partner_account_usage(ledger) if usage is None else usage
+    cand = usage if spec.draft_attribution == "fan_out" else chosen_accounts(ledger, usage)
     cand = cand.select(
         F.col("partner_id").alias("_cand_partner"),
         F.col("internal_type").alias("_cand_type"),

@@ -1,169 +1,64 @@
-"""Running totals that stay distributed when one key holds most of the rows.
-
-A window ``sum(...) over (partition by key order by ...)`` sends every row of
-a key to one task; one partner holding a third of the ledger would then be
-sorted and summed by a single task. Instead the rows are range-partitioned on
-``(key, order)``, so a hot key is cut into contiguous slices across many
-tasks. Each task computes cumulative sums of its slice (vectorised, in Arrow
-batches), and the sum of the slices that precede it is added afterwards.
-
-Only the first and the last key of each range partition can continue into a
-neighbouring partition, so the table of slice offsets has at most two rows
-per partition: it is broadcast with a size bound that does not depend on the
-data.
-
-The session needs a checkpoint folder (``spark.checkpoint.dir``): the
-range-partitioned rows are written there once so that both passes see the
-same slices, and the lineage before that point is cut.
+"""Running totals and positions, in two levels.
+
+A window over all rows of a key sends them to one task, which a partner with a
+third of the ledger would overload. So the rows of a key are cut into slices
+that follow the order, such as days. :func:`totals_before` adds up each slice
+and gives what precedes it; :func:`running_totals` then runs within slices,
+starting from that. Rows are shuffled once, by key and slice, and all sums are
+exact decimals.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallybook.session import checkpoint_dir
+_OWN = "_own_row"
 
-_PID = "_scan_pid"
-_MAX_SAFE = 9.0e18  # below the int64 limit, with room for the carried sum
 
+def _amount(df: DataFrame, source: str | None) -> Column:
+    """What a row adds to a total: 1 to a position, else its decimal, NULL counting 0."""
+    if source is None:
+        return F.lit(1).cast("long")
+    kind = df.schema[source].dataType
+    if not isinstance(kind, T.DecimalType):
+        raise TypeError(f"{source} must be a decimal column")
+    return F.coalesce(F.col(source), F.lit(0)).cast(T.DecimalType(38, kind.scale))
 
-def _scan_function(keys: list[str], inputs: list[str], outputs: list[str]):
-    """Per-partition segmented cumulative sums of ``inputs`` over ``keys`` runs."""
 
-    def scan(batches):
-        last_key = None
-        carry = [0] * len(inputs)
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            key_arrays = [batch.column(k).to_numpy(zero_copy_only=False) for k in keys]
-            new_run = np.zeros(n, dtype=bool)
-            for a in key_arrays:
-                if n > 1:
-                    new_run[1:] |= a[1:] != a[:-1]
-            first_key = tuple(a[0] for a in key_arrays)
-            new_run[0] = last_key is None or first_key != last_key
-            starts = np.flatnonzero(new_run)
-            continuing = not new_run[0]
-            if continuing:
-                starts = np.concatenate(([0], starts))
-            run_of_row = np.searchsorted(starts, np.arange(n), side="right") - 1
-            arrays = list(batch.columns)
-            names = list(batch.schema.names)
-            for i, (src, dst) in enumerate(zip(inputs, outputs)):
-                v = batch.column(src).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-                if float(np.abs(v).sum(dtype=np.float64)) + abs(float(carry[i])) >= _MAX_SAFE:
-                    raise OverflowError("running total exceeds the exact integer range")
-                c = np.cumsum(v)
-                base = np.where(starts > 0, c[starts - 1], 0)
-                if continuing:
-                    base[0] = -carry[i]
-                out = c - base[run_of_row]
-                carry[i] = int(out[-1])
-                arrays.append(pa.array(out, type=pa.int64()))
-                names.append(dst)
-            last_key = tuple(a[-1] for a in key_arrays)
-            yield pa.RecordBatch.from_arrays(arrays, names=names)
+def totals_before(df: DataFrame, keys: list[str], slices: list[str], totals: dict[str, str | None]) -> DataFrame:
+    """Per key and slice: the totals of the key's earlier slices (no row for its first one).
 
-    return scan
+    ``slices`` are columns in ascending order, NULLs first; ``totals`` maps an
+    output column to the decimal column that it adds up, or to None for a
+    count of rows.
+    """
+    sums = df.groupBy(*keys, *slices).agg(*[F.sum(_amount(df, source)).alias(out) for out, source in totals.items()])
+    earlier = Window.partitionBy(*keys).orderBy(*slices).rowsBetween(Window.unboundedPreceding, -1)
+    before = sums.select(*keys, *slices, *[F.sum(out).over(earlier).alias(out) for out in totals])
+    return before.where(F.col(next(iter(totals))).isNotNull())
 
 
 def running_totals(
-    df: DataFrame,
-    keys: list[str],
-    order: list[Column],
-    totals: dict[str, str | None],
-    num_partitions: int | None = None,
+    df: DataFrame, before: DataFrame, keys: list[str], slices: list[str], order: list[Column], totals: dict[str, str | None]
 ) -> DataFrame:
-    """Add cumulative totals per ``keys`` in ``order``.
+    """Add to each row the ``totals`` of its key up to and including it.
 
-    ``totals`` maps an output column to the decimal column it accumulates, or
-    to ``None`` for a 1-based row position. ``order`` must make rows of one
-    key totally ordered (end it with a unique id). With no ``keys`` the totals
-    run over the whole DataFrame. Decimal totals keep the input's scale in a
-    ``decimal(28, s)``; positions are ``bigint``.
+    ``before`` comes from :func:`totals_before` over the same rows. ``order``
+    puts the rows of one slice in a total order, and agrees with the slices.
+    Totals keep the scale of what they add up, in a ``decimal(28, s)``;
+    positions are ``bigint`` from 1. ``df`` is read once here and once for
+    ``before``: give it as a written table if it is costly.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    work = df
-    key_cols = list(keys)
-    if not key_cols:
-        work = work.withColumn("_scan_all", F.lit(0))
-        key_cols = ["_scan_all"]
-
-    inputs, outputs, finals = [], [], []
-    for i, (out, src) in enumerate(totals.items()):
-        units = f"_scan_in{i}"
-        if src is None:
-            work = work.withColumn(units, F.lit(1).cast("long"))
-            finals.append((out, None))
-        else:
-            dtype = df.schema[src].dataType
-            if not isinstance(dtype, T.DecimalType):
-                raise TypeError(f"{src} must be a decimal column")
-            scale = dtype.scale
-            work = work.withColumn(
-                units, (F.col(src) * F.lit(10**scale)).cast(T.DecimalType(38, 0)).cast("long")
-            )
-            finals.append((out, scale))
-        inputs.append(units)
-        outputs.append(f"_scan_out{i}")
-
-    # The slice a row lands in must be the same for the offsets and for the
-    # local sums. Range bounds come from sampling, which is not repeatable
-    # across two executions, so the partitioned rows are checkpointed once
-    # (to the shared checkpoint folder) and the partition id becomes data.
-    ranged = (
-        work.repartitionByRange(n, *[F.col(k).asc() for k in key_cols], *order)
-        .withColumn(_PID, F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-
-    # Offsets of slices that continue a key from earlier partitions. Only the
-    # first and last key of each slice can do so: find them (one row per
-    # slice), keep just their rows, and total those per slice and key.
-    key_struct = F.struct(*[F.col(k) for k in key_cols])
-    edges = ranged.groupBy(_PID).agg(F.min(key_struct).alias("_lo"), F.max(key_struct).alias("_hi"))
-    ends = edges.select(
-        F.col(_PID).alias("_end_pid"), F.explode(F.array("_lo", "_hi")).alias("_end_key")
-    ).distinct()
-    boundary = (
-        ranged.join(
-            F.broadcast(ends), (F.col(_PID) == F.col("_end_pid")) & (key_struct == F.col("_end_key"))
-        )
-        .groupBy(_PID, *key_cols)
-        .agg(*[F.sum(c).alias(c) for c in inputs])
-    )
-    before = Window.partitionBy(*key_cols).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = boundary.select(
-        _PID, *key_cols, *[F.sum(c).over(before).alias(f"_scan_off{i}") for i, c in enumerate(inputs)]
-    ).where(F.col("_scan_off0").isNotNull())
+    own = df.withColumns({_OWN: F.lit(True), **{out: _amount(df, source) for out, source in totals.items()}})
+    both = own.unionByName(before.withColumn(_OWN, F.lit(False)), allowMissingColumns=True)
+    window = Window.partitionBy(*keys, *slices).orderBy(F.col(_OWN).asc(), *order)
+    window = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    local_schema = T.StructType(
-        ranged.schema.fields + [T.StructField(o, T.LongType(), True) for o in outputs]
-    )
-    local = ranged.sortWithinPartitions(*[F.col(k).asc() for k in key_cols], *order).mapInArrow(
-        _scan_function(key_cols, inputs, outputs), local_schema
-    )
-    joined = local.join(F.broadcast(offsets), [_PID, *key_cols], "left")
+    def result(out, source):
+        total = F.sum(out).over(window)
+        return (total if source is None else total.cast(T.DecimalType(28, df.schema[source].dataType.scale))).alias(out)
 
-    result_cols = []
-    for i, (out, scale) in enumerate(finals):
-        units = F.col(outputs[i]) + F.coalesce(F.col(f"_scan_off{i}"), F.lit(0))
-        if scale is None:
-            result_cols.append(units.cast("long").alias(out))
-        else:
-            result_cols.append(
-                (units.cast(T.DecimalType(20, 0)) * F.lit(Decimal(1).scaleb(-scale)))
-                .cast(T.DecimalType(28, scale))
-                .alias(out)
-            )
-    return joined.select(*[F.col(c) for c in df.columns], *result_cols)
+    ran = both.select(*df.columns, _OWN, *[result(out, source) for out, source in totals.items()])
+    return ran.where(_OWN).drop(_OWN)

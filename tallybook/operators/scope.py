@@ -37,7 +37,7 @@ def scoped_accounts(ledger: Ledger, spec: ReportSpec) -> DataFrame:
     )
     narrowed = set(spec.roles) != set(ROLES)
     if spec.codes is None or narrowed:
-        acc = acc.join(F.broadcast(role_codes(ledger, spec.roles)), "code", "left_semi")
+        acc = acc.join(ledger.small_or_plain("accounts", role_codes(ledger, spec.roles)), "code", "left_semi")
     if spec.codes is not None:
         acc = acc.where(F.col("code").isin(list(spec.codes)))
     return ledger.small_or_plain("accounts", acc)
@@ -119,18 +119,32 @@ def partner_scope(ledger: Ledger, spec: ReportSpec, df: DataFrame, col: str = "p
     return df
 
 
-def counted_lines(ledger: Ledger, spec: ReportSpec) -> DataFrame:
+def counted_lines(ledger: Ledger, spec: ReportSpec, mark: bool = False) -> DataFrame:
     """Current partner lines that count in the report, with account and document fields.
 
-    Dates are not cut here; the report shapes cut by period themselves.
+    Dates are not cut here; the report shapes cut by period themselves. With
+    ``mark``, the other lines on receivable and payable accounts stay as well
+    and ``counted`` tells them apart, so that one scan also shows which
+    accounts each partner uses.
     """
     spec.validate()
-    lines = ledger.current("move_lines").where(
-        F.col("partner_id").isNotNull() & (F.col("balance") != 0)
-    )
+    lines = partner_scope(ledger, spec, ledger.current("move_lines").where(F.col("partner_id").isNotNull()))
+    wanted = F.col("balance") != 0
     if spec.analytic is not None:
-        lines = lines.where(F.col("analytic_account_id").isin(list(spec.analytic)))
-    lines = partner_scope(ledger, spec, lines)
+        wanted &= F.col("analytic_account_id").isin(list(spec.analytic))
+    if spec.currency is not None:
+        companies = ledger.dimension("companies").select(
+            F.col("id").alias("_cc_company"), F.col("currency_id").alias("_company_currency")
+        )
+        lines = lines.join(companies, lines["company_id"] == F.col("_cc_company"), "left")
+        wanted &= currency_filter(F.col("currency_id"), F.col("_company_currency"), spec.currency)
+    accounts, moves = scoped_accounts(ledger, spec), scoped_moves(ledger, spec)
+    if mark:
+        lines = lines.withColumn("_wanted", wanted)
+        accounts = _control_accounts(ledger, accounts)
+        moves = moves.withColumn("_doc_counts", F.lit(True))
+    else:
+        lines = lines.where(wanted)
     lines = lines.select(
         F.col("id").alias("source_id"),
         "move_id",
@@ -147,14 +161,28 @@ def counted_lines(ledger: Ledger, spec: ReportSpec) -> DataFrame:
         "credit",
         "balance",
         "amount_currency",
+        *(["_wanted"] if mark else []),
+    )
+    lines = lines.join(accounts, "account_id").join(moves, "move_id", "left" if mark else "inner")
+    if mark:
+        flags = ["_wanted", "_account_counts", "_doc_counts"]
+        counted = F.col(flags[0]) & F.col(flags[1]) & F.col(flags[2])
+        lines = lines.withColumn("counted", F.coalesce(counted, F.lit(False))).drop(*flags)
+    return lines
+
+
+def _control_accounts(ledger: Ledger, scoped: DataFrame) -> DataFrame:
+    """All receivable and payable accounts and the ``scoped`` ones, with a flag on the latter."""
+    scoped = scoped.select(F.col("account_id").alias("_scoped"))
+    every = ledger.table("accounts").join(scoped, F.col("id") == F.col("_scoped"), "left")
+    every = every.where(F.col("_scoped").isNotNull() | F.col("internal_type").isin(list(ROLE_ACCOUNT_TYPE.values())))
+    return ledger.small_or_plain(
+        "accounts",
+        every.select(
+            F.col("id").alias("account_id"),
+            "code",
+            F.col("name").alias("account_name"),
+            "internal_type",
+            F.col("_scoped").isNotNull().alias("_account_counts"),
+        ),
     )
-    if spec.currency is not None:
-        companies = ledger.dimension("companies").select(
-            F.col("id").alias("_cc_company"), F.col("currency_id").alias("_company_currency")
-        )
-        lines = lines.join(companies, lines["company_id"] == F.col("_cc_company"), "left")
-        lines = lines.where(
-            currency_filter(F.col("currency_id"), F.col("_company_currency"), spec.currency)
-        ).drop("_cc_company", "_company_currency")
-    lines = lines.join(scoped_accounts(ledger, spec), "account_id")
-    return lines.join(scoped_moves(ledger, spec), "move_id")

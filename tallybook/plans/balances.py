@@ -8,13 +8,14 @@ scan with conditional sums.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.amounts import credit_part, debit_part, total
 from tallybook.functions.labels import ENGLISH, LabelSet
-from tallybook.operators.running import running_totals
-from tallybook.plans.postings import postings
+from tallybook.operators.running import running_totals, totals_before
+from tallybook.plans.postings import summed_postings
+from tallybook.session import saved
 from tallybook.sources.ledger import Ledger
 from tallybook.sources.schemas import TOTAL
 from tallybook.spec import ReportSpec
@@ -34,6 +35,9 @@ BALANCE_COLUMNS = [
 ]
 
 
+TIE_COLUMNS = ["partner_id", "company_id", "code", "account_name"]
+
+
 def layout_keys(spec: ReportSpec) -> list[str]:
     if spec.layout == "account":
         return ["partner_id", "company_id", "code", "account_name"]
@@ -78,7 +82,7 @@ def closing_balances(ledger: Ledger, spec: ReportSpec) -> DataFrame:
     Debit and credit split the net balance by sign; the foreign amounts are
     summed from lines only (NULL when all are NULL) and split alike.
     """
-    rows = postings(ledger, spec)
+    rows = summed_postings(ledger, spec)
     if spec.date_end is not None:
         rows = rows.where(F.col("date") <= F.lit(spec.date_end))
     net = _net_balances(rows, spec)
@@ -92,7 +96,7 @@ def opening_balances(ledger: Ledger, spec: ReportSpec, labels: LabelSet = ENGLIS
     """Brought-forward row per layout key: the net of everything before ``date_start``."""
     if spec.date_start is None:
         raise ValueError("opening balances need date_start")
-    rows = postings(ledger, spec).where(F.col("date") < F.lit(spec.date_start))
+    rows = summed_postings(ledger, spec).where(F.col("date") < F.lit(spec.date_start))
     net = _net_balances(rows, spec)
     out = with_partner_names(ledger, with_layout_columns(net, spec))
     return out.select(
@@ -114,7 +118,7 @@ def movement_summary(ledger: Ledger, spec: ReportSpec) -> DataFrame:
     owe and are owed nothing at ``date_end`` are left out.
     """
     spec.require_period()
-    rows = postings(ledger, spec).where(F.col("date") <= F.lit(spec.date_end))
+    rows = summed_postings(ledger, spec).where(F.col("date") <= F.lit(spec.date_end))
     keys = layout_keys(spec)
     opening = F.col("date") < F.lit(spec.date_start)
     fc = F.when(F.col("row_kind") == "line", F.coalesce(F.col("amount_currency"), F.lit(0)))
@@ -151,31 +155,27 @@ def movement_summary(ledger: Ledger, spec: ReportSpec) -> DataFrame:
     )
 
 
-def ranked(df: DataFrame, order: list) -> DataFrame:
-    """Add ``position``: the 1-based rank of each row in ``order`` over the whole result."""
-    return running_totals(df, [], order, {"position": None})
+def _magnitude(amount: Column) -> Column:
+    """A whole number that rises with ``amount`` in steps of two percent; 0 for nothing but 0."""
+    return (F.signum(amount) * F.ceil(F.log1p(F.abs(amount).cast("double")) * 50)).cast("long")
 
 
-def by_name_order() -> list:
-    return [
-        F.col("partner_name").asc_nulls_last(),
-        F.col("partner_id").asc(),
-        F.col("company_id").asc(),
-        F.col("code").asc(),
-        F.col("account_name").asc(),
-    ]
+def ranked(df: DataFrame, by: Column | None = None) -> DataFrame:
+    """Add ``position``: the 1-based rank over the whole result.
 
-
-def by_balance_order(balance=None) -> list:
-    """Largest amount owed first; ``balance`` is the amount to rank by, the balance itself by default."""
-    return [
-        (F.col("balance") if balance is None else balance).desc(),
-        F.col("partner_name").asc_nulls_last(),
-        F.col("partner_id").asc(),
-        F.col("company_id").asc(),
-        F.col("code").asc(),
-        F.col("account_name").asc(),
-    ]
+    Rows come by partner name (NULL last), or with ``by`` from the largest such
+    amount down, then by name. Ranks are counted in slices of similar amounts,
+    or of names with the same two initials, so no task sorts all rows.
+    """
+    slices = {"_nameless": F.col("partner_name").isNull(), "_initials": F.left("partner_name", F.lit(2))}
+    order = [F.col("partner_name").asc_nulls_last(), *[F.col(c).asc() for c in TIE_COLUMNS]]
+    if by is not None:
+        slices = {"_magnitude": -_magnitude(by), **{name: F.when(by == 0, c) for name, c in slices.items()}}
+        order = [by.desc(), *order]
+    rows = saved(df.withColumns(slices), "ranked")
+    place = {"position": None}
+    out = running_totals(rows, totals_before(rows, [], list(slices), place), [], list(slices), order, place)
+    return out.select(*df.columns, "position")
 
 
 __all__ = [

@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.amounts import total
+from tallybook.operators.scope import role_codes
+from tallybook.plans.statements import statement
+from tallybook.session import saved
 from tallybook.sources.ledger import Ledger
 from tallybook.sources.schemas import TOTAL
+from tallybook.spec import ReportSpec
 
 
 def section_totals(rows: DataFrame, section: str, measures: list[str]) -> DataFrame:
@@ -57,3 +61,65 @@ def account_headings(ledger: Ledger, companies=None) -> DataFrame:
             "heading"
         ),
     )
+
+
+# Statement lines in one nested row; a longer statement continues on further pages.
+PAGE_ROWS = 5000
+LINE_COLUMNS = [
+    "position",
+    "row_kind",
+    "source_id",
+    "doc_date",
+    "automatic_seq",
+    "ref",
+    "type",
+    "debit",
+    "credit",
+    "balance",
+    "running_balance",
+]
+
+
+def nested_sections(ledger: Ledger, spec: ReportSpec, page_rows: int = PAGE_ROWS) -> DataFrame:
+    """The statement as printed: sections with their totals and each partner's lines in order.
+
+    A section is a company, or an account code in the account layout. It has a
+    row per partner, company and page, whose ``lines`` is an array of up to
+    ``page_rows`` lines, brought-forward row first. Pages bound what a row
+    holds, however long a statement is. Sections without lines have one row
+    with an empty array and totals of 0.
+    """
+    by_code = spec.layout == "account"
+    section = F.col("code") if by_code else F.col("company_id").cast("string")
+    owner = ["partner_id", "partner_name", "company_id", "account_name"]
+    rows = statement(ledger, spec, with_position=True).withColumn("section", section)
+    rows = rows.withColumn("account_name", F.col("account_name") if by_code else F.lit(""))
+    rows = saved(rows.select("section", *owner, *LINE_COLUMNS), "sections")
+
+    page = F.ceil(F.col("position") / page_rows).cast("int")
+    pages = rows.groupBy("section", *owner, page.alias("page")).agg(
+        F.array_sort(F.collect_list(F.struct(*LINE_COLUMNS))).alias("lines")
+    )
+    if by_code:
+        known = role_codes(ledger, spec.roles).join(account_headings(ledger), "code", "left")
+        known = known.select(F.col("code").alias("section"), "heading")
+        if spec.codes is not None:
+            known = known.where(F.col("section").isin(list(spec.codes)))
+    else:
+        known = ledger.table("companies").select(F.col("id").cast("string").alias("section"), F.col("name").alias("heading"))
+        if spec.companies:
+            known = known.where(F.col("section").isin([str(c) for c in spec.companies]))
+    zero, no_lines = F.lit(0).cast(TOTAL), F.array().cast(pages.schema["lines"].dataType)
+    measures = ["op_debit", "op_credit", "debit", "credit", "balance"]
+    return (
+        known.join(opening_separated_totals(rows, "section"), "section", "full")
+        .join(pages, "section", "left")
+        .select(
+            "section",
+            "heading",
+            *[F.coalesce(m, zero).alias(m) for m in measures],
+            *owner,
+            "page",
+            F.coalesce("lines", no_lines).alias("lines"),
+        )
+    )

@@ -5,8 +5,11 @@ code and name (account layout): a brought-forward row netting everything
 before the period, then every counted line of the period (and, on request,
 every attributed draft payment), with a running balance.
 
-The running balance is computed by :func:`running_totals`, which stays
-distributed when one partner owns a large share of the ledger.
+The scoped lines are written once, without their details where they only count
+towards a brought-forward row. Everything else reads that table: the
+brought-forward rows, the totals of each day, the accounts that partners use
+(for drafts) and the period's rows, which are shuffled once, by layout key and
+day. So a partner with a large share of the ledger is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -24,9 +27,11 @@ from tallybook.functions.labels import (
     notice_number,
     type_rank,
 )
-from tallybook.operators.running import running_totals
-from tallybook.plans.balances import layout_keys, with_partner_names
-from tallybook.plans.postings import postings
+from tallybook.operators.drafts import account_usage, attach_payments
+from tallybook.operators.running import running_totals, totals_before
+from tallybook.plans.balances import layout_keys, with_layout_columns, with_partner_names
+from tallybook.plans.postings import draft_postings, line_postings
+from tallybook.session import saved
 from tallybook.sources.ledger import Ledger
 from tallybook.sources.schemas import TOTAL
 from tallybook.spec import ReportSpec
@@ -56,125 +61,120 @@ STATEMENT_COLUMNS = [
 ]
 
 
-def _null(t: str) -> Column:
-    return F.lit(None).cast(t)
-
-
 # Detail columns a statement row carries from its posting; NULL on opening rows.
 DETAIL_COLUMNS = {
-    "date": "date",
-    "name": "string",
-    "ref": "string",
-    "doc_name": "string",
-    "doc_type": "string",
-    "payment_id": "long",
-    "payment_type": "string",
-    "partner_branch_id": "long",
-    "delivery_date": "date",
-    "analytic_account_id": "long",
-    "notice_no": "string",
+    "source_id": "source_id",
+    "date": "doc_date",
+    "doc_name": "automatic_seq",
+    "name": "name",
+    "ref": "ref",
+    "doc_type": "doc_type",
+    "payment_id": "payment_id",
+    "payment_type": "payment_type",
+    "partner_branch_id": "partner_branch_id",
+    "delivery_date": "delivery_date",
+    "analytic_account_id": "analytic_account_id",
+    "notice_no": "notice_no",
 }
 
 
-def statement_rows(
-    ledger: Ledger, spec: ReportSpec, labels: LabelSet = ENGLISH, extended: bool = False
-) -> DataFrame:
-    """Opening, line and draft rows of the statement, without running balances.
-
-    One pass over the postings: a single hash aggregation keyed by the layout
-    key, the row kind and the source id. Rows before the period have their
-    detail columns blanked and their kind set to ``opening``, so they
-    collapse into one brought-forward row per key (summed map-side before the
-    shuffle, whatever a partner's share of the ledger). Each period row is a
-    group of its own and passes through unchanged.
-    """
-    spec.require_period()
-    rows = postings(ledger, spec).where(F.col("date") <= F.lit(spec.date_end))
+def _shaped(postings: DataFrame, spec: ReportSpec) -> DataFrame:
+    """Postings up to the period's end, without details before it; lines that don't count keep their account only."""
     is_open = F.col("date") < F.lit(spec.date_start)
-    keys = ["partner_id", "company_id"]
-    if spec.layout == "account":
-        code, account_name = F.col("code"), F.col("account_name")
+    marked = "counted" in postings.columns
+    detailed = ~is_open & F.col("counted") if marked else ~is_open
+    in_time = F.col("date") <= F.lit(spec.date_end)
+    if marked:
+        postings = postings.withColumn("counted", F.col("counted") & in_time)
     else:
-        code = F.when(is_open, F.lit("")).otherwise(F.col("code"))
-        account_name = F.when(is_open, F.lit("")).otherwise(F.col("account_name"))
-    shaped = rows.select(
-        *keys,
-        code.alias("code"),
-        account_name.alias("account_name"),
+        postings = postings.where(in_time)
+    return postings.select(
+        "partner_id",
+        "company_id",
+        "account_id",
+        "code",
+        "account_name",
         F.when(is_open, F.lit("opening")).otherwise(F.col("row_kind")).alias("row_kind"),
-        F.when(is_open, _null("long")).otherwise(F.col("source_id")).alias("source_id"),
-        *[F.when(is_open, _null(t)).otherwise(F.col(c)).alias(c) for c, t in DETAIL_COLUMNS.items()],
+        *[F.when(detailed, F.col(c)).alias(name) for c, name in DETAIL_COLUMNS.items()],
         "debit",
         "credit",
         "balance",
         F.when(F.col("row_kind") == "line", F.col("amount_currency")).alias("fc"),
-    )
-    group = [*keys, "code", "account_name", "row_kind", "source_id", *DETAIL_COLUMNS]
-    agg = shaped.groupBy(*group).agg(
-        total("debit").alias("debit"),
-        total("credit").alias("credit"),
-        total("balance").alias("balance"),
-        total("fc").alias("fc"),
+        *(["internal_type", "counted"] if marked else []),
     )
 
-    pays = ledger.current("payments").select(
-        F.col("id").alias("_pay_id"),
-        F.col("payment_type").alias("_pay_type"),
-        F.col("name").alias("_pay_name"),
+
+def _brought_forward(rows: DataFrame, spec: ReportSpec) -> DataFrame:
+    """One row per layout key: the net of everything before the period."""
+    keys = layout_keys(spec)
+    sums = rows.where(F.col("row_kind") == "opening").groupBy(*keys).agg(total("balance").alias("balance"), total("fc").alias("fc"))
+    if spec.hide_zero:
+        sums = sums.where(F.col("balance") != 0)
+    return with_layout_columns(sums, spec).select(
+        *["partner_id", "company_id", "code", "account_name"],
+        F.lit("opening").alias("row_kind"),
+        debit_part("balance").alias("debit"),
+        credit_part("balance").alias("credit"),
+        "balance",
+        "fc",
     )
-    j = agg.join(pays, agg["payment_id"] == F.col("_pay_id"), "left")
+
+
+def _unlabelled_rows(ledger: Ledger, spec: ReportSpec) -> DataFrame:
+    """Opening, line and draft rows of the statement, from a written table of its postings.
+
+    With ``hide_zero``, brought-forward rows of nothing are left out.
+    """
+    spec.require_period()
+    rows = saved(_shaped(line_postings(ledger, spec, mark=spec.include_drafts), spec), "statement")
+    if spec.include_drafts:
+        drafts = _shaped(draft_postings(ledger, spec, account_usage(rows)), spec)
+        rows = rows.where("counted").drop("internal_type", "counted").unionByName(drafts)
+    period = rows.where(F.col("row_kind") != "opening").drop("account_id")
+    return period.unionByName(_brought_forward(rows, spec), allowMissingColumns=True)
+
+
+def _labelled(ledger: Ledger, rows: DataFrame, labels: LabelSet) -> DataFrame:
+    """Statement rows with their description, type label, rank and split foreign amounts."""
+    j = attach_payments(ledger, rows)
     kind = F.col("row_kind")
     opening, line = kind == "opening", kind == "line"
     zero = F.lit(0).cast(TOTAL)
-    ref = (
-        F.when(opening, F.lit(labels.brought_forward))
-        .when(
-            line,
-            line_description(
-                labels,
-                F.col("name"),
-                F.col("ref"),
-                F.col("doc_type"),
-                F.col("doc_name"),
-                F.col("payment_id"),
-                F.col("_pay_type"),
-                F.col("_pay_name"),
-            ),
-        )
-        .otherwise(F.col("ref"))
+    name, doc_type, payment = F.col("name"), F.col("doc_type"), F.col("payment_id")
+    direction, payment_name = F.col("payment_direction"), F.col("payment_name")
+    described = line_description(
+        labels, name, F.col("ref"), doc_type, F.col("automatic_seq"), payment, direction, payment_name
     )
-    doc_label = F.when(
-        line, document_label(labels, F.col("name"), F.col("doc_type"), F.col("payment_id"), F.col("_pay_type"))
-    ).when(~opening, draft_payment_label(labels, F.col("payment_type")))
-    rank = F.when(line, type_rank(F.col("doc_type"), F.col("payment_id"))).when(~opening, F.lit(2)).cast("int")
-    out = j.select(
+    return j.select(
         "partner_id",
         "company_id",
         "code",
         "account_name",
         "row_kind",
         "source_id",
-        F.col("date").alias("doc_date"),
-        ref.alias("ref"),
-        F.col("doc_name").alias("automatic_seq"),
+        "doc_date",
+        F.when(opening, F.lit(labels.brought_forward)).when(line, described).otherwise(F.col("ref")).alias("ref"),
+        "automatic_seq",
         "partner_branch_id",
-        doc_label.alias("type"),
-        rank.alias("type_seq"),
+        F.when(line, document_label(labels, name, doc_type, payment, direction))
+        .when(~opening, draft_payment_label(labels, F.col("payment_type")))
+        .alias("type"),
+        F.when(line, type_rank(doc_type, payment)).when(~opening, F.lit(2)).cast("int").alias("type_seq"),
         "delivery_date",
         "analytic_account_id",
-        F.when(opening, debit_part("balance")).otherwise(F.col("debit")).cast(TOTAL).alias("debit"),
-        F.when(opening, credit_part("balance")).otherwise(F.col("credit")).cast(TOTAL).alias("credit"),
-        "balance",
+        F.col("debit").cast(TOTAL).alias("debit"),
+        F.col("credit").cast(TOTAL).alias("credit"),
+        F.col("balance").cast(TOTAL).alias("balance"),
         F.when(line | opening, debit_part("fc")).otherwise(zero).alias("fc_debit"),
         F.when(line | opening, credit_part("fc")).otherwise(zero).alias("fc_credit"),
-        F.when(line | opening, F.col("fc")).otherwise(zero).alias("fc_balance"),
-        F.when(line, notice_number(F.col("doc_type"), F.col("notice_no")))
-        .otherwise(F.col("notice_no"))
-        .alias("notice_no"),
+        F.when(line | opening, F.col("fc")).otherwise(zero).cast(TOTAL).alias("fc_balance"),
+        F.when(line, notice_number(doc_type, F.col("notice_no"))).otherwise(F.col("notice_no")).alias("notice_no"),
     )
-    if not extended:
-        out = out.drop("notice_no")
-    return out
+
+
+def statement_rows(ledger: Ledger, spec: ReportSpec, labels: LabelSet = ENGLISH) -> DataFrame:
+    """Opening, line and draft rows of the statement, without running balances."""
+    return _labelled(ledger, _unlabelled_rows(ledger, spec), labels).drop("notice_no")
 
 
 def opening_first() -> Column:
@@ -217,9 +217,24 @@ def extended_order() -> list[Column]:
     ]
 
 
+# Document numbers sort within groups of equal first characters: about a thousand numbers like INV/2024/012345.
+NUMBER_PREFIX = 12
+
 ORDERS = {"date": date_order, "doc_no": doc_no_order, "extended": extended_order}
 
 
+def _slices(order: str) -> dict[str, Column]:
+    """What cuts a statement into parts that follow its order: days, or groups of document numbers."""
+    if order != "doc_no":
+        return {"_day": F.col("doc_date")}
+    number = F.col("automatic_seq")
+    return {
+        "_period": F.col("row_kind") != "opening",
+        "_unnumbered": number.isNull(),
+        "_numbers": F.left(number, F.lit(NUMBER_PREFIX)),
+    }
+
+
 def statement(
     ledger: Ledger,
     spec: ReportSpec,
@@ -231,18 +246,12 @@ def statement(
 
     With ``hide_zero``, brought-forward rows of nothing are left out.
     """
-    extended = order == "extended"
-    rows = statement_rows(ledger, spec, labels, extended=extended)
-    if spec.hide_zero:
-        rows = rows.where((F.col("row_kind") != "opening") | (F.col("balance") != 0))
+    rows = _unlabelled_rows(ledger, spec)
+    keys, slices = layout_keys(spec), _slices(order)
     totals = {"running_balance": "balance"}
     if with_position:
         totals["position"] = None
-    scanned = running_totals(rows, layout_keys(spec), ORDERS[order](), totals)
-    out = with_partner_names(ledger, scanned)
-    cols = STATEMENT_COLUMNS + ["running_balance"]
-    if with_position:
-        cols.append("position")
-    if extended:
-        cols.append("notice_no")
-    return out.select(*cols)
+    before = totals_before(rows.withColumns(slices), keys, list(slices), totals)
+    detailed = _labelled(ledger, rows, labels).withColumns(slices)
+    out = with_partner_names(ledger, running_totals(detailed, before, keys, list(slices), ORDERS[order](), totals))
+    return out.select(*STATEMENT_COLUMNS, *totals, *(["notice_no"] if order == "extended" else []))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution (runtime join strategy,
 # skew-join splitting, partition coalescing) and UTC for timestamps.
@@ -57,3 +57,27 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     if unique:
         segs.append(uuid.uuid4().hex)
     return "/".join(segs)
+
+
+# Folders that :func:`saved` wrote in this process.
+_SAVED: list[str] = []
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    What follows can read it several times, and only the columns it needs;
+    files outlive a lost executor.
+    """
+    path = work_path(df.sparkSession, "between", name, unique=True)
+    df.write.parquet(path)
+    _SAVED.append(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def discard_saved(spark: SparkSession) -> None:
+    """Delete the tables that :func:`saved` wrote in this process. Results that still read them can't be used after it."""
+    files, conf = spark._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    while _SAVED:
+        path = files.Path(_SAVED.pop())
+        path.getFileSystem(conf).delete(path, True)

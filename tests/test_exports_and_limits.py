@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from test_golden import BASE, golden_ledger
 
 from tallybook.jobs import exports
-from tallybook.operators.credit_notes import CreditNoteMismatch, require_full_reversal
+from tallybook.operators.credit_notes import CreditNoteMismatch, flagged_notes, require_full_reversal
 from tallybook.plans.balances import movement_summary
 
 
@@ -17,7 +17,7 @@ def test_every_mismatched_note_is_listed(spark):
     notes = [(100 + i, f"CN/{100 + i}", "out_refund", "posted", "2024-02-11", 1, 11, 0, 10, 0) for i in range(25)]
     led = golden_ledger(spark, extra_docs=notes, move_changes={100 + i: {"hide_credit_note_report": True} for i in range(25)})
     with pytest.raises(CreditNoteMismatch, match="^25 credit notes") as caught:
-        require_full_reversal(led, led.current("moves").where("id >= 100"))
+        require_full_reversal(led, flagged_notes(led).where("id >= 100"))
     assert spark.read.parquet(caught.value.path).count() == 25
 
 

@@ -1,4 +1,4 @@
-"""The distributed running total agrees with a brute-force cumulative sum."""
+"""Running totals in slices agree with a brute-force cumulative sum."""
 
 import random
 from decimal import Decimal
@@ -6,7 +6,8 @@ from decimal import Decimal
 import pandas as pd
 from pyspark.sql import functions as F
 
-from tallybook.operators.running import running_totals
+from tallybook.operators.running import running_totals, totals_before
+from tallybook.plans.balances import ranked
 
 
 def _rows(n_hot=3000, n_small=200, seed=7):
@@ -25,12 +26,16 @@ def _rows(n_hot=3000, n_small=200, seed=7):
     return rows
 
 
+def _ran(df, keys, slices, order, totals):
+    return running_totals(df, totals_before(df, keys, slices, totals), keys, slices, order, totals)
+
+
 def test_running_totals_match_brute_force(spark):
     schema = "k long, c long, s string, day int, amount decimal(18,2), id long"
     rows = _rows()
     df = spark.createDataFrame(rows, schema)
-    order = [F.col("day").asc(), F.col("s").asc_nulls_last(), F.col("id").asc()]
-    out = running_totals(df, ["k", "c"], order, {"run": "amount", "pos": None}, num_partitions=7)
+    order = [F.col("s").asc_nulls_last(), F.col("id").asc()]
+    out = _ran(df, ["k", "c"], ["day"], order, {"run": "amount", "pos": None})
     got = {r["id"]: (r["run"], r["pos"]) for r in out.collect()}
 
     pdf = pd.DataFrame(rows, columns=["k", "c", "s", "day", "amount", "id"])
@@ -46,17 +51,39 @@ def test_running_totals_match_brute_force(spark):
     assert got == want
 
 
-def test_global_positions_without_keys(spark):
-    df = spark.createDataFrame([(i, Decimal(i % 5)) for i in range(500)], "id long, v decimal(18,2)")
-    out = running_totals(df, [], [F.col("v").desc(), F.col("id").asc()], {"position": None}, num_partitions=5)
-    got = [r["id"] for r in out.orderBy("position").collect()]
-    want = sorted(range(500), key=lambda i: (-(i % 5), i))
-    assert got == want
-    assert sorted(r["position"] for r in out.collect()) == list(range(1, 501))
+def test_balances_beyond_64_bits_are_exact(spark):
+    big = Decimal("9" * 16 + ".99")
+    # A NULL day is the first slice; a NULL amount adds nothing.
+    rows = [(None if i == 0 else i // 3, i, None if i == 5 else big) for i in range(40)]
+    df = spark.createDataFrame(rows, "day int, id long, amount decimal(18,2)").withColumn("k", F.lit(1))
+    got = {r.id: r.run for r in _ran(df, ["k"], ["day"], [F.col("id").asc()], {"run": "amount"}).collect()}
+    assert got == {i: big * (i + 1 - (i >= 5)) for i in range(40)}
+    assert got[39] > 10**17
 
 
-def test_range_slices_reach_every_partition(spark):
-    """The hot key really is split: its rows land in several slices."""
+def test_days_of_a_hot_key_go_to_several_tasks(spark):
     df = spark.createDataFrame(_rows(n_small=0), "k long, c long, s string, day int, amount decimal(18,2), id long")
-    parts = df.repartitionByRange(7, "k", "c", "day", "id").select(F.spark_partition_id().alias("p")).distinct()
-    assert parts.count() > 1
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = _ran(df, ["k"], ["day"], [F.col("id").asc()], {"run": "amount"})
+        assert out.select(F.spark_partition_id().alias("p")).distinct().count() > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+
+
+def test_ranks_over_a_whole_result(spark):
+    rnd = random.Random(3)
+    names = [None, "", "a", "ab", "abc", "b", "Zoë", "زيد"]
+    rows = [(i, 1, "", "", rnd.choice(names), Decimal(rnd.choice([0, 0, 1, -1, 101, 102, 10**15, -(10**15), rnd.randint(-500, 500)])) / 100) for i in range(400)]
+    df = spark.createDataFrame(rows, "partner_id long, company_id long, code string, account_name string, partner_name string, balance decimal(28,2)")
+
+    def place(key):
+        return {r[0]: n for n, r in enumerate(sorted(rows, key=key), 1)}
+
+    def name_last(r):
+        return r[4] is None, (r[4] or "").encode()
+
+    assert {r.partner_id: r.position for r in ranked(df).collect()} == place(lambda r: (name_last(r), r[0]))
+    got = {r.partner_id: r.position for r in ranked(df, F.col("balance")).collect()}
+    assert got == place(lambda r: (-r[5], name_last(r), r[0]))

@@ -10,8 +10,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 from test_golden import BASE, golden_ledger
 
-from tallybook.operators.running import running_totals
-from tallybook.plans.statements import date_order, statement, statement_rows
+from tallybook.plans.statements import statement
 
 
 def _hot_docs(n=1500):
@@ -38,11 +37,11 @@ def test_hot_partner_statement_is_exact(spark):
     assert len(ordered) == 1 + 3 + 1500
 
 
-def test_hot_partner_rows_span_several_slices(spark):
+def test_hot_partner_rows_span_several_tasks(spark):
     led = golden_ledger(spark, extra_docs=_hot_docs())
-    rows = statement_rows(led, BASE)
-    keys = ["partner_id", "company_id"]
-    out = running_totals(rows, keys, date_order(), {"rb": "balance"}, num_partitions=6)
-    # The slices are visible through the range partitioning the scan used.
-    slices = out.where(F.col("partner_id") == 1).select(F.spark_partition_id().alias("p")).distinct().count()
-    assert slices > 1
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = statement(led, BASE).where(F.col("partner_id") == 1)
+        assert out.select(F.spark_partition_id().alias("p")).distinct().count() > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
