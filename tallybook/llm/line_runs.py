@@ -1,9 +1,11 @@
 """Removal of lines that many documents share, against levelled sorted runs.
 
-A run is a table of line keys, sorted by key, with how many documents hold
-each line and the largest id among them. Every delivery of documents adds one
-small run; when a level has ``fanout`` runs they are merged into one run of the
-next level, so a key is rewritten only a logarithmic number of times.
+A run is a table of line keys, sorted by key, with how many documents of one
+delivery hold each line and the largest id among them. A new delivery is joined
+with the runs: lines that they lack make a small run of their own, so every line
+is in one run only, and what the delivery adds to known lines is noted apart.
+When a level has ``fanout`` runs they are merged into one run of the next level,
+so a key is rewritten only a logarithmic number of times.
 """
 
 from __future__ import annotations
@@ -59,29 +61,36 @@ class LineRuns:
     def __init__(self, fanout: int = 4):
         self.fanout = fanout
         self.levels: dict[int, list[DataFrame]] = defaultdict(list)
+        self.again: list[DataFrame] = []
+
+    def _runs(self) -> list[DataFrame]:
+        return [run for level in self.levels.values() for run in level]
 
     def add(self, keys: DataFrame) -> None:
         """Add the ``(doc_id, line)`` keys of documents that were not added before."""
-        run = keys.groupBy("line").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc"))
-        self._put(0, run)
+        new = keys.groupBy("line").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc"))
+        if self._runs():
+            new = saved(new, "delivered_lines")
+            known = reduce(DataFrame.union, self._runs()).select("line")
+            self.again.append(saved(new.join(known, "line", "left_semi"), "lines_again"))
+            self._put(0, new.join(known, "line", "left_anti"))
+            discard(new)
+        else:
+            self._put(0, new)
 
     def _put(self, level: int, run: DataFrame) -> None:
         self.levels[level].append(saved(run.sortWithinPartitions("line"), "line_run"))
         if len(self.levels[level]) == self.fanout:
             merged = self.levels.pop(level)
-            self._put(level + 1, _merged(merged))
+            self._put(level + 1, reduce(DataFrame.union, merged).repartition("line"))
             for old in merged:
                 discard(old)
 
     def shared(self, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
         """``(line, last_doc)`` of the lines that at least ``min_documents`` documents hold."""
-        runs = [run for level in self.levels.values() for run in level]
-        return _merged(runs).where(F.col("n_docs") >= min_documents).select("line", "last_doc")
-
-
-def _merged(runs: list[DataFrame]) -> DataFrame:
-    every = reduce(DataFrame.union, runs)
-    return every.groupBy("line").agg(F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc"))
+        every = reduce(DataFrame.union, [*self._runs(), *self.again])
+        every = every.groupBy("line").agg(F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc"))
+        return every.where(F.col("n_docs") >= min_documents).select("line", "last_doc")
 
 
 def without_shared_lines(

@@ -1,10 +1,13 @@
-"""Near-duplicate vectors, by comparing all vectors that share a bucket.
-
-Up to ``WHOLE`` vectors share a single bucket, so every pair is compared. Larger
-tables are dealt into buckets by random hyperplanes, several times over: the
-number of passes follows from the number of hyperplanes, so that a pair at the
-wanted cosine misses all common buckets with a chance of ``MISSED`` at most,
-however many vectors there are and however densely they lie.
+"""Near-duplicate vectors, by sorted passes.
+
+In a pass every vector gets a hash, one bit for each of many random hyperplanes,
+and vectors are put in order of their hashes. Near vectors agree in most bits, so
+they often stand close together, and each is compared with at least ``WINDOW``
+neighbours on both sides. The links of all passes are united. How many passes
+that takes is measured: a first pass shows how many leading bits two vectors must
+share to stand within a window, at the densest place of the table. So the chance
+to miss a pair at the wanted cosine is the same small one at every size, and a
+table that fits in two windows needs one pass and misses nothing.
 """
 
 from __future__ import annotations
@@ -14,17 +17,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallybook.llm.components import components
 from tallybook.llm.frames import saved, table
 from tallybook.llm.groups import groups
+from tallybook.operators.running import running_totals, totals_before
 
 COSINE = 0.9
-WHOLE = 100_000
-BUCKET = 4000
-MISSED = 1e-6
+WINDOW = 2000
+BITS = 62
+MISSED = 1e-3
 BLOCK = 4000
 
 
@@ -55,13 +59,10 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").mapInArrow(scale, "vec_id long, unit binary")
 
 
-def planes_and_passes(n_vectors: int) -> tuple[int, int]:
-    """How many hyperplanes cut a table into buckets, and how often."""
-    if n_vectors <= WHOLE:
-        return 0, 1
-    planes = max(1, math.ceil(math.log2(n_vectors / BUCKET)))
-    together = (1 - math.acos(COSINE) / math.pi) ** planes
-    return planes, math.ceil(math.log(MISSED) / math.log1p(-together))
+def passes_needed(shared_bits: int) -> int:
+    """How many passes keep the chance to miss a pair at the wanted cosine below ``MISSED``, if it has to share so many leading bits."""
+    together = (1 - math.acos(COSINE) / math.pi) ** shared_bits
+    return 1 if together == 1 else math.ceil(math.log(MISSED) / math.log1p(-together))
 
 
 def in_block_pairs(rows: DataFrame, by: str) -> DataFrame:
@@ -93,36 +94,75 @@ def _connections(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tup
     return np.concatenate(a), np.concatenate(b)
 
 
-def connections(units: DataFrame) -> DataFrame:
-    """``(a, b)``: pairs that connect all vectors of the wanted cosine, directly or through others."""
-    planes, passes = planes_and_passes(units.count())
+def ranks(units: DataFrame, passes: int) -> DataFrame:
+    """``(vec_id, turn, hash, rank)``: the place of every vector in each pass. Vectors of different lengths have turns of their own."""
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.array([len(x) for x in batch["unit"].to_pylist()])
             for size in np.unique(sizes):
                 some = batch.filter(pa.array(sizes == size))
                 x = _matrix(some["unit"])
-                places = np.empty((len(x), passes), np.int64)
                 for k in range(passes):
-                    sides = x @ np.random.default_rng([k, size]).normal(size=(x.shape[1], planes)) > 0
-                    places[:, k] = (int(size) // 8 << 44) + (k << 32) + sides @ (1 << np.arange(planes))
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * passes, pa.int32()), pa.array(places.ravel()))
-                yield pa.record_batch([some["vec_id"], some["unit"], lists], ["vec_id", "unit", "places"])
+                    sides = x @ np.random.default_rng([k, size]).normal(size=(x.shape[1], BITS)) > 0
+                    order = sides @ (1 << np.arange(BITS)[::-1])
+                    turn = np.full(len(x), (int(size) // 8 << 20) + k)
+                    yield pa.record_batch([some["vec_id"], pa.array(turn), pa.array(order)], ["vec_id", "turn", "hash"])
+
+    # Ranks are counted within groups of equal first bits, so no task sorts a whole pass.
+    hashed = saved(units.select("vec_id", "unit").mapInArrow(hashes, "vec_id long, turn long, hash long"), "vector_hashes")
+    hashed = hashed.withColumn("first_bits", F.shiftright("hash", BITS - 12))
+    rank, by = {"rank": None}, (["turn"], ["first_bits"])
+    ranked = running_totals(hashed, totals_before(hashed, *by, rank), *by, [F.col("hash").asc(), F.col("vec_id").asc()], rank)
+    return ranked.select("vec_id", "turn", "hash", (F.col("rank") - 1).alias("rank"))
+
+
+def shared_bits(units: DataFrame) -> int:
+    """How many leading bits make sure that two vectors stand in the same or neighbouring blocks of ``WINDOW`` vectors.
+
+    Vectors with equal leading bits stand together. If they reach over three
+    blocks, two starts of blocks are among them; so one bit more than any two
+    successive starts share is enough. Starts that are near each other don't
+    count: around them, neighbours are links themselves and connect the rest.
+    """
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = [
+                BITS - (one ^ other).bit_length() + 1
+                for one, other, x, y in zip(*(batch[c].to_pylist() for c in ("hash", "next_hash", "unit", "next_unit")))
+                if np.frombuffer(x) @ np.frombuffer(y) < COSINE
+            ]
+            yield pa.record_batch([pa.array(bits, pa.int64())], ["bits"])
+
+    starts = ranks(units, 1).where((F.col("rank") % WINDOW == 0) & (F.col("rank") > 0)).join(units.select("vec_id", "unit"), "vec_id")
+    order = Window.partitionBy("turn").orderBy("rank")
+    pairs = starts.select("hash", "unit", F.lead("hash").over(order).alias("next_hash"), F.lead("unit").over(order).alias("next_unit"))
+    return pairs.where("next_hash IS NOT NULL").mapInArrow(shared, "bits long").agg(F.max("bits")).first()[0] or 0
+
+
+def connections(units: DataFrame) -> DataFrame:
+    """``(a, b)``: pairs that connect the vectors of the wanted cosine that stand in a common window, directly or through others."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in groups(batches, ["place", "low", "high"]):
-            ids, own = group["vec_id"].to_numpy(), group["block"].to_numpy()
+        for group in groups(batches, ["turn", "block"]):
+            ids, own = group["vec_id"].to_numpy(), group["own"].to_numpy().astype(bool)
             x = _matrix(group["unit"])
-            left, right = (np.flatnonzero(own == group[c][0].as_py()) for c in ("low", "high"))
-            linked = x[left] @ x[right].T >= COSINE
-            if group["low"][0] == group["high"][0]:
-                np.fill_diagonal(linked, False)
-            a, b = _connections(linked, ids[left], ids[right])
+            order = np.argsort(~own, kind="stable")
+            ids, x, n = ids[order], x[order], int(own.sum())
+            linked = x[:n] @ x.T >= COSINE
+            np.fill_diagonal(linked, False)
+            a, b = _connections(linked, ids[:n], ids)
             yield pa.record_batch([pa.array(a), pa.array(b)], ["a", "b"])
 
-    placed = saved(units.select("vec_id", "unit").mapInArrow(place, "vec_id long, unit binary, places array<long>"), "placed_vectors")
-    return in_block_pairs(placed.select("vec_id", "unit", F.explode("places").alias("place")), "place").mapInArrow(compare, "a long, b long")
+    block = F.struct("turn", F.floor(F.col("rank") / WINDOW).alias("block"))
+    blocks = ranks(units, passes_needed(shared_bits(units))).groupBy("vec_id").agg(F.collect_list(block).alias("blocks"))
+    placed = units.select("vec_id", "unit").join(blocks, "vec_id")
+    placed = placed.select("vec_id", "unit", F.explode("blocks").alias("at")).select("vec_id", "unit", "at.*")
+    # A block is compared with itself and with the next one.
+    placed = placed.withColumn("own", F.explode(F.array(F.lit(1), F.lit(0)))).withColumn("block", F.col("block") - 1 + F.col("own"))
+    placed = placed.repartition("turn", "block").sortWithinPartitions("turn", "block")
+    return placed.mapInArrow(compare, "a long, b long").distinct()
 
 
 def link_counts(members: DataFrame) -> DataFrame:

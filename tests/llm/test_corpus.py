@@ -146,7 +146,10 @@ def test_packed_sequences_hold_every_token(docs, texts, empty):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    # Made-up texts that name the vocabulary's special tokens, also inside words.
+    special = {900 + i: f"say {t.content} or x{t.content}y, {t.content}." for i, t in tokenizer.get_added_tokens_decoder().items()}
+    texts = texts | special
+    docs = docs.select("doc_id", "text").union(docs.sparkSession.createDataFrame(list(special.items()), "doc_id long, text string"))
     whole = {r.sequence_id: bytes(r.ids) for r in packing.packed_sequences(docs, path).collect()}
     places = packing.pack(packing.token_pieces(docs, path)).collect()
     for i, t in texts.items():
@@ -175,6 +178,34 @@ def test_text_measures(docs, texts, empty):
     assert quality_rules.judged(empty).count() == 0
 
 
+def test_repeated_words_of_a_very_long_text(spark):
+    # 1.5 million different words, then three of them again.
+    text = " ".join([*map(str, range(1_500_000)), "7", "8", "9"])
+    row = quality_rules.text_measures(spark.createDataFrame([(text,)], "text string")).first()
+    assert (row.n_words, row.n_repeat_words) == (1_500_003, 6)
+
+
+def test_limits_move_smoothly_with_the_size_of_a_source(spark):
+    measures = list(quality_rules.MEASURES)
+    limits = []
+    for own in (20, 199, 200, 20_000):
+        rows = spark.range(own).select(F.lit("en").alias("lang"), F.lit("odd").alias("source"), F.lit(0.5).alias("x"))
+        rows = rows.union(spark.range(5000).select(F.lit("en"), F.lit("usual"), F.lit(0.1)))
+        found = quality_rules.usual_limits(rows.select("lang", "source", *[F.col("x").alias(m) for m in measures])).where("source = 'odd'")
+        limits.append(found.first()[f"max_{measures[0]}"])
+    assert limits == sorted(limits) and limits[2] - limits[1] < 0.01 < limits[3] - limits[0]
+
+
+def test_each_line_is_in_one_run(spark):
+    runs = line_runs.LineRuns(fanout=2)
+    deliveries = [[(1, b"a"), (2, b"a"), (2, b"b")], [(3, b"a"), (3, b"c")], [(4, b"a"), (4, b"d")], [(5, b"a"), (5, b"b"), (6, b"b")]]
+    for rows in deliveries:
+        runs.add(spark.createDataFrame(rows, "doc_id long, line binary"))
+    lines = [bytes(r.line) for level in runs.levels.values() for run in level for r in run.collect()]
+    assert sorted(lines) == [b"a", b"b", b"c", b"d"]
+    assert {bytes(r.line): r.last_doc for r in runs.shared(3).collect()} == {b"a": 5, b"b": 6}
+
+
 def test_shortages_go_to_siblings_first(spark, docs, empty):
     leaves = [("long", "en", "a", 100, 1), ("long", "en", "b", 1000, 1), ("short", "en", "a", 2000, 1)]
     frame = spark.createDataFrame(leaves, "domain string, lang string, source string, tokens long, rows long")
@@ -204,9 +235,10 @@ def test_vectors_match_all_pairs(spark):
     assert near_vectors.near_vectors(frame.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("whole", [100_000, 1000])
-def test_links_in_a_dense_cloud_are_found(spark, monkeypatch, whole):
-    monkeypatch.setattr(near_vectors, "WHOLE", whole)
+@pytest.mark.parametrize("window", [2500, 500])
+def test_links_in_a_dense_cloud_are_found(spark, monkeypatch, window):
+    monkeypatch.setattr(near_vectors, "WINDOW", window)
+    monkeypatch.setattr(near_vectors, "MISSED", 1e-6)
     monkeypatch.setattr(near_vectors, "BLOCK", 1500)
     rng = np.random.default_rng(3)
     # All vectors lie around one direction at a cosine of about 0.7; each of the first 300 has a partner near 0.92.
@@ -224,9 +256,9 @@ def test_links_in_a_dense_cloud_are_found(spark, monkeypatch, whole):
 
 def test_passes_grow_with_the_table():
     together = 1 - np.arccos(0.9) / np.pi
-    for n in (10**5 + 1, 10**6, 10**9):
-        planes, passes = near_vectors.planes_and_passes(n)
-        assert planes and (1 - together**planes) ** passes <= 1e-6
+    assert near_vectors.passes_needed(0) == 1
+    for bits in (1, 5, 12, 25):
+        assert (1 - together**bits) ** near_vectors.passes_needed(bits) <= near_vectors.MISSED
 
 
 def test_urls(spark):
