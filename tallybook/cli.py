@@ -17,9 +17,9 @@ import argparse
 import datetime as dt
 import inspect
 
-from tallybook.jobs import audits, balances, controls, dimensions, drafts, exports, ingest, statements, summaries
+from tallybook.jobs import audits, balances, controls, dimensions, drafts, exports, ingest, settlements, statements, summaries
 
-MODULES = [balances, summaries, statements, drafts, audits, dimensions, exports, ingest, controls]
+MODULES = [balances, summaries, statements, drafts, audits, dimensions, exports, ingest, controls, settlements]
 
 
 def jobs() -> dict:
