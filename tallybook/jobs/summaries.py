@@ -29,6 +29,7 @@ from tallybook.plans.postings import line_postings
 from tallybook.plans.sections import opening_separated_totals
 from tallybook.plans.sections import section_totals as sections_plan
 from tallybook.plans.statements import statement_rows
+from tallybook.session import saved
 from tallybook.sources.ledger import load_ledger
 from tallybook.sources.schemas import TOTAL
 from tallybook.spec import ReportSpec
@@ -43,6 +44,7 @@ class ReconciliationError(AssertionError):
 
 
 def _fail_if_different(df: DataFrame, what: str) -> DataFrame:
+    df = saved(df, "reconciled")
     bad = df.where(F.col("difference") != 0).limit(5).collect()
     if bad:
         raise ReconciliationError(f"{what} does not reconcile for {[tuple(r[:2]) for r in bad]}")

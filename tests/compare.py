@@ -52,7 +52,7 @@ def norm(v):
     if isinstance(v, dict):
         return tuple(sorted((k, norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
-        if any(isinstance(x, str) for x in v):
+        if not all(isinstance(x, (list, tuple)) and len(x) == 2 for x in v):
             return tuple(norm(x) for x in v)
         return tuple(sorted(((k, norm(x)) for k, x in v)))
     return str(v)
