@@ -24,6 +24,7 @@ from tallybook.llm.words import mixed, texts
 LENGTH = 400
 COVER = 64
 BLOCKS_PER_TASK = 2000
+PARTS = 200
 
 _U = np.uint64
 _PLACE_BITS = _U(31)
@@ -85,10 +86,10 @@ def blocks(docs: DataFrame) -> DataFrame:
 
 
 def edge_repeats(edges: DataFrame, docs: DataFrame) -> DataFrame:
-    """``(doc_id, low, high)``: the runs of repeated strings in ``edges(doc_id, low, high, cover, others)``.
+    """``(doc_id, low, high)``: the runs of repeated strings in ``edges(doc_id, low, high, cover, common)``.
 
-    Blocks of one cover text meet in one task. Where a cover text has more than
-    ``BLOCKS_PER_TASK`` blocks, each of their strings is a row of its own
+    Blocks of one cover text meet in one task. Where the cover text is ``common``,
+    as it has more than ``BLOCKS_PER_TASK`` blocks, each of their strings is a row of its own
     instead, so the rows are spread by string and no task needs the whole group.
     """
 
@@ -129,8 +130,7 @@ def edge_repeats(edges: DataFrame, docs: DataFrame) -> DataFrame:
 
     names = ["cover", "doc_id", "low", "bytes", "string"]
     types = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int64()]
-    wanted = edges.withColumn("common", F.col("others") > BLOCKS_PER_TASK)
-    wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("cover", "common", "low", "high")).alias("edges"))
+    wanted = edges.groupBy("doc_id").agg(F.collect_list(F.struct("cover", "common", "low", "high")).alias("edges"))
     quoted = docs.join(wanted, "doc_id").select("doc_id", "text", "edges").mapInArrow(quote, "cover long, doc_id long, low int, bytes binary, string long")
     quoted = saved(quoted, "edge_blocks")
     blocks_ = quoted.where("string IS NULL").drop("string")
@@ -147,19 +147,32 @@ def _repeated_strings(strings: DataFrame) -> DataFrame:
     return runs.select("doc_id", F.col("first").alias("low"), F.col("last").alias("high"))
 
 
+def with_common(contents: DataFrame) -> DataFrame:
+    """``contents`` with ``common``: whether their cover text has more than ``BLOCKS_PER_TASK`` rows.
+
+    The rows of one cover text are dealt to ``PARTS`` keys. Only common ones have
+    to be copied to all of these, which adds at most ``PARTS / BLOCKS_PER_TASK`` rows a row.
+    """
+    common = contents.groupBy("cover").agg(F.count("*").alias("n")).where(F.col("n") > BLOCKS_PER_TASK)
+    common = common.select("cover", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"), F.lit(True).alias("common"))
+    dealt = contents.withColumn("part", F.pmod(F.hash("content"), F.lit(PARTS)))
+    return dealt.join(common, ["cover", "part"], "left").drop("part").fillna(False, ["common"])
+
+
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """``(doc_id, low, high)``: strings of ``LENGTH`` bytes starting from ``low`` to ``high`` also start elsewhere."""
     every = saved(blocks(docs), "passage_blocks")
     covers = every.groupBy("cover").agg(F.count("*").alias("n"), (F.min("content") < F.max("content")).alias("varied"))
-    again = saved(every.join(covers.where("n > 1").drop("n"), "cover"), "repeated_covers")
+    # Written first, so that the join reads two plain shuffles, whose large partitions Spark splits.
+    covers = saved(covers.where("n > 1").drop("n"), "cover_texts")
+    again = saved(every.join(covers, "cover"), "repeated_covers")
     discard(every)
     varied = again.where("varied").groupBy("cover", "content").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "low", "high")).alias("first"))
     varied = saved(varied, "block_contents")
     whole = again.where("NOT varied").select("doc_id", "low", "high").union(
         again.where("varied").join(varied.where("n > 1").select("cover", "content"), ["cover", "content"], "left_semi").select("doc_id", "low", "high")
     )
-    others = varied.groupBy("cover").agg(F.count("*").alias("others"))
-    edges = varied.join(others, "cover").select("first.*", "cover", "others")
+    edges = with_common(varied).select("first.*", "cover", "common")
     return whole.union(edge_repeats(edges, docs))
 
 
