@@ -1,11 +1,14 @@
 """Removal of long byte strings that occur more than once in a corpus.
 
-Every string of ``LENGTH`` bytes has one cover position, chosen by its content
-alone, so equal strings have theirs at the same place. Neighbouring strings
-mostly share a cover position and form a block. Blocks whose cover text occurs
-once cannot repeat, and blocks that occur again as a whole repeat throughout;
-only the blocks in between, at the edges of repeats, are compared string by
-string with the others of the same cover text.
+The positions of a difference cover are sampled from every text: for any two
+strings there is a distance below ``PERIOD`` at which both have a sampled
+position. Sampled positions get names by triples: bytes are named in threes,
+then those names in threes, and so on, so equal names mean equal texts. Sorting
+by name brings the sampled positions of equal texts together, and the strings
+that start up to ``PERIOD`` bytes before them are merged in as blocks. Blocks
+whose name occurs once cannot repeat, and blocks that occur again as a whole
+repeat throughout; only the blocks in between, at the edges of repeats, have
+their strings sorted and compared with their neighbours.
 """
 
 from __future__ import annotations
@@ -22,69 +25,87 @@ from tallybook.llm.groups import groups
 from tallybook.llm.words import mixed, texts
 
 LENGTH = 400
-COVER = 64
+COVER = 81
+PERIOD = 307
+# A perfect difference set: every distance modulo PERIOD lies between two of its members.
+SAMPLED = [0, 1, 3, 44, 56, 61, 67, 75, 82, 91, 95, 124, 160, 178, 200, 210, 237, 262]
 BLOCKS_PER_TASK = 2000
 PARTS = 200
 
 _U = np.uint64
-_PLACE_BITS = _U(31)
-_BASE = _U(0xD1342543DE82EF95)
-_INVERSE = _U(pow(int(_BASE), -1, 2**64))
 _VALUE = np.random.default_rng(13).integers(1, 2**63, 256, dtype=np.uint64)
+_PLACE = np.random.default_rng(14).integers(1, 2**63, 5, dtype=np.uint64) | _U(1)
 
 
-class Substrings:
-    """Hashes of any substrings of some bytes, from running sums."""
+def _of_triples(level: np.ndarray, width: int) -> np.ndarray:
+    """Names of three times ``width`` bytes from the names of ``width`` bytes."""
+    size = max(0, len(level) - 2 * width)
+    out = level[:size] * _PLACE[0]
+    out += level[width:][:size] * _PLACE[1]
+    out += level[2 * width :][:size] * _PLACE[2]
+    out ^= out >> _U(32)
+    return out
 
-    def __init__(self, data: np.ndarray):
-        steps = np.full((2, len(data) + 1), 1, np.uint64)
-        steps[0, 1:], steps[1, 1:] = _BASE, _INVERSE
-        powers, self.back = np.cumprod(steps, axis=1, dtype=np.uint64)
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_VALUE[data] * powers[:-1], out=self.sums[1:])
 
-    def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mixed((self.sums[end] - self.sums[start]) * self.back[start] + (end - start).astype(np.uint64))
+def names(data: np.ndarray) -> np.ndarray:
+    """The names of the ``COVER`` bytes from every position that has as many after it."""
+    level, width = _VALUE[data], 1
+    while width < COVER:
+        level, width = _of_triples(level, width), 3 * width
+    return level
 
 
-def _least(values: np.ndarray, width: int) -> np.ndarray:
-    """The least of every ``width`` neighbouring values."""
-    span = 1
-    while 2 * span <= width:
-        values, span = np.minimum(values[:-span], values[span:]), 2 * span
-    return np.minimum(values[: len(values) - (width - span)], values[width - span :])
+def string_names(covers: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The names of the ``LENGTH`` bytes from the positions ``at``, from the names of the texts that cover them."""
+    starts = [*range(0, LENGTH - COVER, COVER), LENGTH - COVER]
+    out = np.zeros(len(at), np.uint64)
+    for start, place in zip(starts, _PLACE):
+        out += covers[at + start] * place
+    return mixed(out)
 
 
 def blocks(docs: DataFrame) -> DataFrame:
-    """``(doc_id, low, high, cover, content)``: the strings that start from ``low`` to ``high`` share a cover position."""
+    """``(doc_id, low, high, cover, content)``: the strings that start from ``low`` to ``high``, before or at a sampled position.
 
+    ``cover`` names the text from the sampled position on, which all of these
+    strings contain; ``content`` names the whole block.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, _, data, offsets in texts(batch["text"]):
                 if len(data) < LENGTH:
                     continue
-                strings = Substrings(data)
-                at = np.arange(len(data) - COVER + 1)
-                covers = strings.hashes(at, at + COVER)
-                ranked = (covers >> _PLACE_BITS << _PLACE_BITS) | at.astype(np.uint64)
-                place = (_least(ranked, LENGTH - COVER + 1) & ((_U(1) << _PLACE_BITS) - _U(1))).astype(np.int64)
-                start = np.arange(len(place))
-                owner = np.searchsorted(offsets, start, "right") - 1
-                whole = start + LENGTH <= offsets[owner + 1]
-                start, place, owner = start[whole], place[whole], owner[whole]
-                if not len(start):
-                    continue
-                new = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]) | (owner[1:] != owner[:-1])])
-                low, high, owner, place = start[new], start[np.r_[new[1:] - 1, len(start) - 1]], owner[new], place[new]
-                content = strings.hashes(low, high + LENGTH)
-                ids = batch["doc_id"].take(pa.array(first + owner))
+                covers, last = names(data), np.diff(offsets) - LENGTH
+                periods = np.where(last < 0, 0, last // PERIOD + 2)
+                owner = np.repeat(np.arange(len(last)), periods)
+                period = np.arange(len(owner)) - (np.cumsum(periods) - periods)[owner]
+                at, owner = np.add.outer(period * PERIOD, SAMPLED).ravel(), np.repeat(owner, len(SAMPLED))
+                kept = at < last[owner] + PERIOD
+                at, owner, last = at[kept], owner[kept], last[owner[kept]]
                 own = offsets[owner]
-                numbers = [pa.array((x - own).astype(np.int32)) for x in (low, high)]
-                yield pa.record_batch([ids, *numbers, pa.array(covers[place].view(np.int64)), pa.array(content.view(np.int64))], ["doc_id", "low", "high", "cover", "content"])
+                low, high = np.maximum(0, at - PERIOD + 1), np.minimum(at, last)
+                shape = ((high - low) * PERIOD + at - low).astype(np.uint64)
+                content = mixed(string_names(covers, own + low) * _PLACE[0] + string_names(covers, own + high) * _PLACE[1] + shape * _PLACE[2])
+                ids = batch["doc_id"].take(pa.array(first + owner))
+                numbers = [pa.array(x.astype(np.int32)) for x in (low, high)]
+                yield pa.record_batch([ids, *numbers, pa.array(mixed(covers[own + at]).view(np.int64)), pa.array(content.view(np.int64))], ["doc_id", "low", "high", "cover", "content"])
 
     return docs.mapInArrow(cut, "doc_id long, low int, high int, cover long, content long")
 
 
+def gathered(parts: Iterator[pa.Table]) -> Iterator[pa.Table]:
+    """Small groups put together to tables of ``BLOCKS_PER_TASK`` rows or a little more."""
+    waiting, size = [], 0
+    for part in parts:
+        waiting.append(part)
+        size += len(part)
+        if size >= BLOCKS_PER_TASK:
+            yield pa.concat_tables(waiting).combine_chunks()
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_tables(waiting).combine_chunks()
+
+
 def edge_repeats(edges: DataFrame, docs: DataFrame) -> DataFrame:
     """``(doc_id, low, high)``: the runs of repeated strings in ``edges(doc_id, low, high, cover, common)``.
 
@@ -99,28 +120,33 @@ def edge_repeats(edges: DataFrame, docs: DataFrame) -> DataFrame:
                 data = text.as_py().encode()
                 rows = [(e["cover"], doc_id, e["low"], data[e["low"] : e["high"] + LENGTH], None) for e in own if not e["common"]]
                 if rows:
-                    yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+                    yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], fields)
                 for e in own:
                     if e["common"]:
                         at = np.arange(e["high"] - e["low"] + 1)
-                        hashes = Substrings(np.frombuffer(data[e["low"] : e["high"] + LENGTH], np.uint8)).hashes(at, at + LENGTH)
+                        hashes = string_names(names(np.frombuffer(data[e["low"] : e["high"] + LENGTH], np.uint8)), at)
                         columns = [np.full(len(at), e["cover"]), np.full(len(at), doc_id), (e["low"] + at).astype(np.int32)]
-                        yield pa.record_batch([*map(pa.array, columns), pa.nulls(len(at), pa.binary()), pa.array(hashes.view(np.int64))], names)
+                        yield pa.record_batch([*map(pa.array, columns), pa.nulls(len(at), pa.binary()), pa.array(hashes.view(np.int64))], fields)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in groups(batches, ["cover"]):
+        for group in gathered(groups(batches, ["cover"])):
             contents = group["bytes"].to_pylist()
             lengths = np.array([len(c) for c in contents])
-            strings = Substrings(np.frombuffer(b"".join(contents), np.uint8))
             block = np.repeat(np.arange(len(contents)), lengths - LENGTH + 1)
             begin = np.cumsum(lengths - LENGTH + 1) - (lengths - LENGTH + 1)
             step = np.arange(len(block)) - begin[block]
-            start = (np.cumsum(lengths) - lengths)[block] + step
-            hashes = strings.hashes(start, start + LENGTH)
-            order = np.argsort(hashes, kind="stable")
-            same = hashes[order[1:]] == hashes[order[:-1]]
-            again = np.zeros(len(hashes), bool)
-            again[order[1:][same]] = again[order[:-1][same]] = True
+            hashes = string_names(names(np.frombuffer(b"".join(contents), np.uint8)), (np.cumsum(lengths) - lengths)[block] + step)
+            order = np.argsort(hashes)
+            same = np.diff(hashes[order]) == 0
+            order = order[np.r_[False, same] | np.r_[same, False]]
+            # Several blocks may hold one string; only another place makes it a repeated one.
+            doc_id, start = group["doc_id"].to_numpy()[block[order]], (group["low"].to_numpy()[block] + step)[order]
+            string = np.cumsum(np.diff(hashes[order], prepend=_U(0)) != 0)
+            firsts = np.r_[0, np.flatnonzero(np.diff(string, prepend=0))]
+            first = firsts[string]
+            elsewhere = (doc_id != doc_id[first]) | (start != start[first])
+            again = np.zeros(len(block), bool)
+            again[order] = (np.bincount(string, elsewhere, len(firsts)) > 0)[string]
             block, step = block[again], step[again]
             if len(block):
                 cut = (np.diff(block) != 0) | (np.diff(step) != 1)
@@ -128,7 +154,7 @@ def edge_repeats(edges: DataFrame, docs: DataFrame) -> DataFrame:
                 low = group["low"].to_numpy()[block]
                 yield pa.record_batch([group["doc_id"].combine_chunks().take(pa.array(block[first])), *(pa.array((low[i] + step[i]).astype(np.int32)) for i in (first, last))], ["doc_id", "low", "high"])
 
-    names = ["cover", "doc_id", "low", "bytes", "string"]
+    fields = ["cover", "doc_id", "low", "bytes", "string"]
     types = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int64()]
     wanted = edges.groupBy("doc_id").agg(F.collect_list(F.struct("cover", "common", "low", "high")).alias("edges"))
     quoted = docs.join(wanted, "doc_id").select("doc_id", "text", "edges").mapInArrow(quote, "cover long, doc_id long, low int, bytes binary, string long")
@@ -139,10 +165,11 @@ def edge_repeats(edges: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _repeated_strings(strings: DataFrame) -> DataFrame:
-    """``(doc_id, low, high)``: the runs of ``strings(cover, doc_id, low, string)`` that occur more than once."""
-    again = strings.groupBy("cover", "string").agg(F.count("*").alias("n")).where("n > 1")
+    """``(doc_id, low, high)``: the runs of ``strings(cover, doc_id, low, string)`` that occur at more than one place."""
+    place = F.xxhash64("doc_id", "low")
+    again = strings.groupBy("cover", "string").agg((F.min(place) < F.max(place)).alias("again")).where("again")
     starts = strings.join(again, ["cover", "string"], "left_semi")
-    run = F.col("low") - F.row_number().over(Window.partitionBy("doc_id").orderBy("low"))
+    run = F.col("low") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("low"))
     runs = starts.select("doc_id", "low", run.alias("run")).groupBy("doc_id", "run").agg(F.min("low").alias("first"), F.max("low").alias("last"))
     return runs.select("doc_id", F.col("first").alias("low"), F.col("last").alias("high"))
 

@@ -119,6 +119,25 @@ def test_repeated_bytes_match_a_scan(docs, texts, empty):
     assert repeated_passages.without_repeated_passages(empty).count() == 0
 
 
+def test_sampled_positions_cover_every_distance():
+    between = {(a - b) % repeated_passages.PERIOD for a in repeated_passages.SAMPLED for b in repeated_passages.SAMPLED}
+    assert between == set(range(repeated_passages.PERIOD))
+    assert repeated_passages.PERIOD + repeated_passages.COVER <= repeated_passages.LENGTH + 1
+
+
+def test_periodic_texts_and_shifted_passages(spark):
+    line, passage = prose(301, 90)[:307], prose(302, 300)
+    texts = ["y" * 400, "x" * 401, "ab" * 199 + "a", line * 2, line * 2 + line[:93]]
+    texts += [prose(310 + i, 40)[: 17 * i] + passage[i : 900 - i] + prose(330 + i, 60) for i in range(12)]
+    data = [t.encode() for t in texts]
+    seen = collections.Counter(b[k : k + 400] for b in data for k in range(len(b) - 399))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in repeated_passages.without_repeated_passages(frame).collect():
+        b = data[r.doc_id]
+        gone = {j for k in range(len(b) - 399) if seen[b[k : k + 400]] > 1 for j in range(k, k + 400)}
+        assert bytes(r.kept) == bytes(x for j, x in enumerate(b) if j not in gone), r.doc_id
+
+
 def test_a_common_passage_is_spread_over_tasks(spark, monkeypatch):
     most = 10
 
