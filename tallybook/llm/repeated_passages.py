@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallybook.llm.frames import discard, saved, table
+from tallybook.llm.frames import saved, table
 from tallybook.llm.groups import groups
 from tallybook.llm.words import mixed, texts
 
@@ -65,11 +65,14 @@ def string_names(covers: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def blocks(docs: DataFrame) -> DataFrame:
-    """``(doc_id, low, high, cover, content)``: the strings that start from ``low`` to ``high``, before or at a sampled position.
+    """``(doc_id, strings, cover, content)``: the strings that start up to ``PERIOD`` bytes before a sampled position.
 
     ``cover`` names the text from the sampled position on, which all of these
-    strings contain; ``content`` names the whole block.
+    strings contain; ``content`` names the whole block. ``strings`` is the first
+    one's start times ``PERIOD`` plus the last one's distance from it: one number
+    makes the rows, of which there are many, smaller.
     """
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, _, data, offsets in texts(batch["text"]):
@@ -87,10 +90,10 @@ def blocks(docs: DataFrame) -> DataFrame:
                 shape = ((high - low) * PERIOD + at - low).astype(np.uint64)
                 content = mixed(string_names(covers, own + low) * _PLACE[0] + string_names(covers, own + high) * _PLACE[1] + shape * _PLACE[2])
                 ids = batch["doc_id"].take(pa.array(first + owner))
-                numbers = [pa.array(x.astype(np.int32)) for x in (low, high)]
-                yield pa.record_batch([ids, *numbers, pa.array(mixed(covers[own + at]).view(np.int64)), pa.array(content.view(np.int64))], ["doc_id", "low", "high", "cover", "content"])
+                columns = [low * PERIOD + high - low, mixed(covers[own + at]).view(np.int64), content.view(np.int64)]
+                yield pa.record_batch([ids, *map(pa.array, columns)], ["doc_id", "strings", "cover", "content"])
 
-    return docs.mapInArrow(cut, "doc_id long, low int, high int, cover long, content long")
+    return docs.mapInArrow(cut, "doc_id long, strings long, cover long, content long")
 
 
 def gathered(parts: Iterator[pa.Table]) -> Iterator[pa.Table]:
@@ -188,12 +191,13 @@ def with_common(contents: DataFrame) -> DataFrame:
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """``(doc_id, low, high)``: strings of ``LENGTH`` bytes starting from ``low`` to ``high`` also start elsewhere."""
-    every = saved(blocks(docs), "passage_blocks")
-    covers = every.groupBy("cover").agg(F.count("*").alias("n"), (F.min("content") < F.max("content")).alias("varied"))
-    # Written first, so that the join reads two plain shuffles, whose large partitions Spark splits.
-    covers = saved(covers.where("n > 1").drop("n"), "cover_texts")
-    again = saved(every.join(covers, "cover"), "repeated_covers")
-    discard(every)
+    # One shuffle finds the repeated covers with their blocks. A passage in many texts has its sampled
+    # positions at different places, so a cover holds a small part of the rows; Spark spills long ones.
+    own = Window.partitionBy("cover")
+    counted = blocks(docs).select("*", F.count("*").over(own).alias("n"), (F.min("content").over(own) < F.max("content").over(own)).alias("varied"))
+    low = F.floor(F.col("strings") / PERIOD).cast("int")
+    places = [low.alias("low"), (low + F.pmod("strings", F.lit(PERIOD))).cast("int").alias("high")]
+    again = saved(counted.where("n > 1").select("doc_id", *places, "cover", "content", "varied"), "repeated_covers")
     varied = again.where("varied").groupBy("cover", "content").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "low", "high")).alias("first"))
     varied = saved(varied, "block_contents")
     whole = again.where("NOT varied").select("doc_id", "low", "high").union(
