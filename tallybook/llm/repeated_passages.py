@@ -110,87 +110,90 @@ def gathered(parts: Iterator[pa.Table]) -> Iterator[pa.Table]:
 
 
 def edge_repeats(edges: DataFrame, docs: DataFrame) -> DataFrame:
-    """``(doc_id, low, high)``: the runs of repeated strings in ``edges(doc_id, low, high, cover, common)``.
+    """``(doc_id, runs)``: the runs of repeated strings in ``edges(doc_id, low, high, cover, parts)``.
 
-    Blocks of one cover text meet in one task. Where the cover text is ``common``,
-    as it has more than ``BLOCKS_PER_TASK`` blocks, each of their strings is a row of its own
-    instead, so the rows are spread by string and no task needs the whole group.
+    Blocks of one cover text meet in one task. Those of a common one, with several
+    ``parts``, send the names of their strings instead, dealt by name to that many
+    groups, so no task needs them all.
     """
 
     def quote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, text, own in zip(batch["doc_id"].to_pylist(), batch["text"], batch["edges"].to_pylist()):
-                data = text.as_py().encode()
-                rows = [(e["cover"], doc_id, e["low"], data[e["low"] : e["high"] + LENGTH], None) for e in own if not e["common"]]
-                if rows:
-                    yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], fields)
+                data, rows = text.as_py().encode(), []
                 for e in own:
-                    if e["common"]:
-                        at = np.arange(e["high"] - e["low"] + 1)
-                        hashes = string_names(names(np.frombuffer(data[e["low"] : e["high"] + LENGTH], np.uint8)), at)
-                        columns = [np.full(len(at), e["cover"]), np.full(len(at), doc_id), (e["low"] + at).astype(np.int32)]
-                        yield pa.record_batch([*map(pa.array, columns), pa.nulls(len(at), pa.binary()), pa.array(hashes.view(np.int64))], fields)
+                    block = data[e["low"] : e["high"] + LENGTH]
+                    if e["parts"] == 1:
+                        rows.append((e["cover"], 0, doc_id, e["low"], block, None))
+                        continue
+                    step = np.arange(e["high"] - e["low"] + 1)
+                    strings = string_names(names(np.frombuffer(block, np.uint8)), step)
+                    part = (strings % _U(e["parts"])).astype(np.int64)
+                    for k in np.unique(part).tolist():
+                        rows.append((e["cover"], k, doc_id, e["low"], strings[part == k].tobytes(), step[part == k].astype(np.int32).tobytes()))
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], fields)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in gathered(groups(batches, ["cover"])):
-            contents = group["bytes"].to_pylist()
-            lengths = np.array([len(c) for c in contents])
-            block = np.repeat(np.arange(len(contents)), lengths - LENGTH + 1)
-            begin = np.cumsum(lengths - LENGTH + 1) - (lengths - LENGTH + 1)
-            step = np.arange(len(block)) - begin[block]
-            hashes = string_names(names(np.frombuffer(b"".join(contents), np.uint8)), (np.cumsum(lengths) - lengths)[block] + step)
-            order = np.argsort(hashes)
-            same = np.diff(hashes[order]) == 0
-            order = order[np.r_[False, same] | np.r_[same, False]]
-            # Several blocks may hold one string; only another place makes it a repeated one.
-            doc_id, start = group["doc_id"].to_numpy()[block[order]], (group["low"].to_numpy()[block] + step)[order]
-            string = np.cumsum(np.diff(hashes[order], prepend=_U(0)) != 0)
-            firsts = np.r_[0, np.flatnonzero(np.diff(string, prepend=0))]
-            first = firsts[string]
-            elsewhere = (doc_id != doc_id[first]) | (start != start[first])
-            again = np.zeros(len(block), bool)
-            again[order] = (np.bincount(string, elsewhere, len(firsts)) > 0)[string]
-            block, step = block[again], step[again]
+        for group in gathered(groups(batches, ["cover", "part"])):
+            contents, steps = group["bytes"].to_pylist(), group["steps"].to_pylist()
+            whole, dealt = ([k for k, s in enumerate(steps) if (s is None) == plain] for plain in (True, False))
+            lengths = np.array([len(contents[k]) for k in whole], np.int64)
+            counts = lengths - LENGTH + 1
+            block = np.repeat(np.arange(len(whole)), counts)
+            step = np.arange(len(block)) - (np.cumsum(counts) - counts)[block]
+            covers = names(np.frombuffer(b"".join(contents[k] for k in whole), np.uint8))
+            hashes = string_names(covers, (np.cumsum(lengths) - lengths)[block] + step)
+            block = np.r_[np.array(whole, np.int64)[block], np.repeat(np.array(dealt, np.int64), [len(steps[k]) // 4 for k in dealt])]
+            step = np.r_[step, np.frombuffer(b"".join(steps[k] for k in dealt), np.int32)]
+            hashes = np.r_[hashes, np.frombuffer(b"".join(contents[k] for k in dealt), np.uint64)]
+            doc_ids, lows = group["doc_id"].to_numpy(), group["low"].to_numpy()
+            again = _elsewhere(hashes, doc_ids[block], lows[block] + step)
+            order = np.flatnonzero(again)[np.argsort(block[again], kind="stable")]
+            block, start = block[order], (lows[block] + step)[order]
             if len(block):
-                cut = (np.diff(block) != 0) | (np.diff(step) != 1)
+                cut = (np.diff(block) != 0) | (np.diff(start) != 1)
                 first, last = np.flatnonzero(np.r_[True, cut]), np.flatnonzero(np.r_[cut, True])
-                low = group["low"].to_numpy()[block]
-                yield pa.record_batch([group["doc_id"].combine_chunks().take(pa.array(block[first])), *(pa.array((low[i] + step[i]).astype(np.int32)) for i in (first, last))], ["doc_id", "low", "high"])
-
-    fields = ["cover", "doc_id", "low", "bytes", "string"]
-    types = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int64()]
-    wanted = edges.groupBy("doc_id").agg(F.collect_list(F.struct("cover", "common", "low", "high")).alias("edges"))
-    quoted = docs.join(wanted, "doc_id").select("doc_id", "text", "edges").mapInArrow(quote, "cover long, doc_id long, low int, bytes binary, string long")
+                runs = pa.StructArray.from_arrays([pa.array(start[k].astype(np.int32)) for k in (first, last)], ["low", "high"])
+                rows = np.flatnonzero(np.diff(block[first], prepend=-1))
+                offsets = pa.array(np.r_[rows, len(first)].astype(np.int32))
+                yield pa.record_batch([pa.array(doc_ids[block[first[rows]]]), pa.ListArray.from_arrays(offsets, runs)], ["doc_id", "runs"])
+
+    fields = ["cover", "part", "doc_id", "low", "bytes", "steps"]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
+    wanted = edges.groupBy("doc_id").agg(F.collect_list(F.struct("cover", "parts", "low", "high")).alias("edges"))
+    quoted = docs.join(wanted, "doc_id").select("doc_id", "text", "edges").mapInArrow(quote, "cover long, part long, doc_id long, low int, bytes binary, steps binary")
+    # Written first, so that the texts' shuffle can go before the next one comes.
     quoted = saved(quoted, "edge_blocks")
-    blocks_ = quoted.where("string IS NULL").drop("string")
-    found = blocks_.repartition("cover").sortWithinPartitions("cover").mapInArrow(compare, "doc_id long, low int, high int")
-    return found.union(_repeated_strings(quoted.where("string IS NOT NULL").drop("bytes")))
+    return quoted.repartition("cover", "part").sortWithinPartitions("cover", "part").mapInArrow(compare, "doc_id long, runs array<struct<low: int, high: int>>")
 
 
-def _repeated_strings(strings: DataFrame) -> DataFrame:
-    """``(doc_id, low, high)``: the runs of ``strings(cover, doc_id, low, string)`` that occur at more than one place."""
-    place = F.xxhash64("doc_id", "low")
-    again = strings.groupBy("cover", "string").agg((F.min(place) < F.max(place)).alias("again")).where("again")
-    starts = strings.join(again, ["cover", "string"], "left_semi")
-    run = F.col("low") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("low"))
-    runs = starts.select("doc_id", "low", run.alias("run")).groupBy("doc_id", "run").agg(F.min("low").alias("first"), F.max("low").alias("last"))
-    return runs.select("doc_id", F.col("first").alias("low"), F.col("last").alias("high"))
+def _elsewhere(strings: np.ndarray, doc_id: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Whether each string also starts at another place; several blocks may hold one string of one place."""
+    order = np.argsort(strings)
+    same = np.diff(strings[order]) == 0
+    order = order[np.r_[False, same] | np.r_[same, False]] if len(order) else order
+    group = np.cumsum(np.diff(strings[order], prepend=~strings[order[:1]]) != 0) - 1
+    first = order[np.flatnonzero(np.diff(group, prepend=-1))][group]
+    other = (doc_id[order] != doc_id[first]) | (start[order] != start[first])
+    again = np.zeros(len(strings), bool)
+    again[order] = (np.bincount(group, other) > 0)[group]
+    return again
 
 
-def with_common(contents: DataFrame) -> DataFrame:
-    """``contents`` with ``common``: whether their cover text has more than ``BLOCKS_PER_TASK`` rows.
+def with_parts(contents: DataFrame) -> DataFrame:
+    """``contents`` with ``parts``: one for every ``BLOCKS_PER_TASK`` rows of their cover text, at least one.
 
     The rows of one cover text are dealt to ``PARTS`` keys. Only common ones have
     to be copied to all of these, which adds at most ``PARTS / BLOCKS_PER_TASK`` rows a row.
     """
     common = contents.groupBy("cover").agg(F.count("*").alias("n")).where(F.col("n") > BLOCKS_PER_TASK)
-    common = common.select("cover", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"), F.lit(True).alias("common"))
-    dealt = contents.withColumn("part", F.pmod(F.hash("content"), F.lit(PARTS)))
-    return dealt.join(common, ["cover", "part"], "left").drop("part").fillna(False, ["common"])
+    common = common.select("cover", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("key"), F.ceil(F.col("n") / BLOCKS_PER_TASK).alias("parts"))
+    dealt = contents.withColumn("key", F.pmod(F.hash("content"), F.lit(PARTS)))
+    return dealt.join(common, ["cover", "key"], "left").drop("key").fillna(1, ["parts"])
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """``(doc_id, low, high)``: strings of ``LENGTH`` bytes starting from ``low`` to ``high`` also start elsewhere."""
+    """``(doc_id, runs)``: strings of ``LENGTH`` bytes starting from ``low`` to ``high`` of a run also start elsewhere."""
     # One shuffle finds the repeated covers with their blocks. A passage in many texts has its sampled
     # positions at different places, so a cover holds a small part of the rows; Spark spills long ones.
     own = Window.partitionBy("cover")
@@ -203,8 +206,8 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     whole = again.where("NOT varied").select("doc_id", "low", "high").union(
         again.where("varied").join(varied.where("n > 1").select("cover", "content"), ["cover", "content"], "left_semi").select("doc_id", "low", "high")
     )
-    edges = with_common(varied).select("first.*", "cover", "common")
-    return whole.union(edge_repeats(edges, docs))
+    edges = with_parts(varied).select("first.*", "cover", "parts")
+    return whole.select("doc_id", F.array(F.struct("low", "high")).alias("runs")).union(edge_repeats(edges, docs))
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -234,7 +237,7 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
             if rows:
                 yield pa.record_batch([batch["doc_id"], *numbers], names)
 
-    runs = repeated_runs(docs).groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("runs"))
+    runs = repeated_runs(docs).groupBy("doc_id").agg(F.flatten(F.collect_list("runs")).alias("runs"))
     return docs.join(runs, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

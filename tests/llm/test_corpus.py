@@ -125,7 +125,9 @@ def test_sampled_positions_cover_every_distance():
     assert repeated_passages.PERIOD + repeated_passages.COVER <= repeated_passages.LENGTH + 1
 
 
-def test_periodic_texts_and_shifted_passages(spark):
+@pytest.mark.parametrize("most", [1, repeated_passages.BLOCKS_PER_TASK])
+def test_periodic_texts_and_shifted_passages(spark, monkeypatch, most):
+    monkeypatch.setattr(repeated_passages, "BLOCKS_PER_TASK", most)
     line, passage = prose(301, 90)[:307], prose(302, 300)
     texts = ["y" * 400, "x" * 401, "ab" * 199 + "a", line * 2, line * 2 + line[:93]]
     texts += [prose(310 + i, 40)[: 17 * i] + passage[i : 900 - i] + prose(330 + i, 60) for i in range(12)]
@@ -143,7 +145,9 @@ def test_a_common_passage_is_spread_over_tasks(spark, monkeypatch):
 
     def small_groups(batches, by):
         for group in groups(batches, by):
-            assert len(group) <= most
+            dealt = [len(s) // 4 for s in group["steps"].to_pylist() if s is not None]
+            assert len(group) - len(dealt) <= most
+            assert sum(dealt) <= 2 * most * repeated_passages.PERIOD
             yield group
 
     monkeypatch.setattr(repeated_passages, "BLOCKS_PER_TASK", most)
