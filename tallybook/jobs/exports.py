@@ -11,6 +11,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from tallybook.folders import write_per_partner
 from tallybook.functions.amounts import credit_part, debit_part, total
 from tallybook.jobs.sql_parts import counted, d, dec, split
 from tallybook.operators.scope import role_codes
@@ -159,17 +160,11 @@ def statement_sections(spark, path, date_start=DATE_START, date_end=DATE_END, la
 
 
 def bulk_statement_export(spark, path, out=None, date_start=DATE_START, date_end=DATE_END):
-    """One statement per company and partner, each in its own folder; returns one row per statement.
-
-    A task writes whole months of a statement, so folders hold few files and a
-    large partner's folder is still written by several tasks.
-    """
+    """One statement per company and partner, each in its own folder; returns one row per statement."""
     target = _target(spark, out, "bulk_statements")
     led = load_ledger(spark, path)
     rows = saved(statement(led, ReportSpec(date_start=date_start, date_end=date_end)), "bulk_statements")
-    rows.repartition("partner_id", "company_id", F.month("doc_date")).write.mode("overwrite").partitionBy(
-        "company_id", "partner_id"
-    ).parquet(target)
+    write_per_partner(rows, target)
 
     is_open = F.col("row_kind") == "opening"
     zero = F.lit(0).cast(TOTAL)

@@ -1,10 +1,13 @@
 """Jobs that write files: reruns replace their output with the same result."""
 
 from compare import diff, rows_of_spark
+from pyspark.sql import functions as F
 
+from tallybook import folders
 from tallybook.jobs.dimensions import report_header
 from tallybook.jobs.exports import bulk_statement_export, statement_report_export
 from tallybook.jobs.ingest import ledger_ingest
+from tallybook.session import saved
 
 
 def test_ingest_rerun_gives_same_tables(spark, data_dir, tmp_path):
@@ -44,3 +47,16 @@ def test_report_header_empty_branches_means_all(spark, data_dir):
     branches = [r for r in rows if r.dimension == "branch"]
     assert len(branches) == spark.read.parquet(f"{path}/branches.parquet").count()
     assert [r.name for r in rows if r.dimension in ("currency", "analytic")] == [None, None]
+
+
+def test_partner_folders_hold_one_file_unless_large(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "LARGE_PARTNER", 100)
+    owned = F.when(F.col("id") < 12, F.col("id") % 2).otherwise(2).alias("partner_id")
+    day = F.expr("date_add(DATE '2024-01-01', CAST(30 * (id % 12) AS INT))").alias("doc_date")
+    rows = saved(spark.range(600).select("id", owned, F.lit(1).alias("company_id"), day), "rows")
+    out = str(tmp_path / "partners")
+    folders.write_per_partner(rows.withColumn("partner_id", F.col("partner_id") + 10), out)
+    folders.write_per_partner(rows, out)
+    files = {i: len(list((tmp_path / "partners" / "company_id=1" / f"partner_id={i}").glob("*.parquet"))) for i in range(3)}
+    assert files[0] == files[1] == 1 and files[2] > 1
+    assert diff(rows_of_spark(spark.read.parquet(out).select(rows.columns)), rows_of_spark(rows)) == ""
