@@ -3,21 +3,18 @@
 Change rows (new versions, copies, replays, late back-dated documents) arrive
 as files in folders and are read with Structured Streaming.
 
-* :func:`run_document_stream` keeps partner balances and statement lines. It
-  keeps lines and documents in Spark's state store; each micro-batch emits only
-  the balance differences and line events of the documents that changed.
+* :func:`run_document_stream` keeps partner balances and statement lines.
 * :func:`run_ledger_stream` keeps whole current tables (latest ``write_date``
-  wins) and outputs recomputed from them, as versioned snapshots; it serves
-  the current-table merge and the credit-note audit, whose rows relate
-  documents to other documents.
+  wins) and outputs worked out from them, such as the credit-note audit.
 
-Every write is keyed by the micro-batch id, so a batch replayed after a
-failure rewrites the same version: restarts never double count.
+Rows are logged as they arrive and merged into versioned snapshots. Every write
+is keyed by the micro-batch id, so a batch replayed after a failure rewrites the
+same version: restarts never double count.
 """
 
 from tallybook.streaming.ledger_stream import credit_note_audit_output, current_table, run_ledger_stream
 from tallybook.streaming.snapshots import SnapshotStore
-from tallybook.streaming.stateful import balances_table, run_document_stream, statement_lines_table
+from tallybook.streaming.documents import balances_table, run_document_stream, statement_lines_table
 
 __all__ = [
     "SnapshotStore",

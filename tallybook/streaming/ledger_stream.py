@@ -1,8 +1,8 @@
 """A streaming query that keeps current ledger tables and results derived from them.
 
 Used for the current-table merge and for audits that relate documents to
-other documents (a credit note to its invoice); partner balances and
-statement lines are kept by the per-document stateful stream instead.
+other documents (a credit note to its invoice). :func:`follow_changes` also
+serves the stream of partner balances and statement lines.
 
 Inputs are folders of Parquet files holding rows of ``moves``,
 ``move_lines`` and/or ``payments`` (any order, repeats, replays, several
@@ -31,12 +31,49 @@ def credit_note_audit_output(ledger: Ledger, previous: DataFrame | None) -> Data
     return credit_note_mismatches(ledger).select("note_id", "reversed_entry_id", "note_amount", "invoice_amount")
 
 
-def _stream(spark: SparkSession, table: str, folder: str, max_files: int | None) -> DataFrame:
+def arriving(spark: SparkSession, table: str, folder: str, max_files: int | None) -> DataFrame:
+    """Change rows of ``table`` as a stream over the files in ``folder``."""
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    rows = conform(reader.parquet(folder), SCHEMAS[table], OPTIONAL_COLUMNS.get(table, frozenset()))
-    return rows.select(F.lit(table).alias("_table"), F.struct(*rows.columns).alias(table))
+    return conform(reader.parquet(folder), SCHEMAS[table], OPTIONAL_COLUMNS.get(table, frozenset()))
+
+
+def follow_changes(
+    spark: SparkSession,
+    streams: dict[str, DataFrame],
+    state_root: str,
+    refresh: Callable[[SnapshotStore, int], None],
+    available_now: bool = True,
+) -> SnapshotStore:
+    """Log the rows of ``streams`` as they arrive; ``refresh`` brings the tables kept from them up to a batch.
+
+    A continuous stream refreshes in every micro-batch. One that stops when
+    everything has been read does so once, at its end: a large backlog takes
+    many micro-batches, and rewriting whole tables in each would cost more the
+    more there are. A run stopped before its refresh is made good by the next.
+    """
+    store = SnapshotStore(spark, f"{state_root}/tables")
+    envelope = None
+    for table, rows in streams.items():
+        rows = rows.select(F.lit(table).alias("_table"), F.struct(*rows.columns).alias(table))
+        envelope = rows if envelope is None else envelope.unionByName(rows, allowMissingColumns=True)
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        for table in streams:
+            store.append(table, batch.where(F.col("_table") == table).select(f"{table}.*"), batch_id)
+        if not available_now:
+            refresh(store, batch_id)
+
+    writer = envelope.writeStream.foreachBatch(keep).option("checkpointLocation", f"{state_root}/checkpoint")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    query = writer.start()
+    if available_now:
+        query.awaitTermination()
+        last = store.last_arrived(list(streams))
+        if last is not None:
+            refresh(store, last)
+    return store
 
 
 def run_ledger_stream(
@@ -57,32 +94,16 @@ def run_ledger_stream(
     and stops; run it again later to pick up new files.
     """
     outputs = outputs or {}
-    store = SnapshotStore(spark, f"{state_root}/tables")
-    streams = [_stream(spark, t, f, max_files_per_trigger) for t, f in sources.items()]
-    envelope = streams[0]
-    for s in streams[1:]:
-        envelope = envelope.unionByName(s, allowMissingColumns=True)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        frames = {}
-        for table in sources:
-            part = batch.where(F.col("_table") == table).select(f"{table}.*")
-            previous = store.read(table, SCHEMAS[table], before=batch_id)
-            if not part.isEmpty():
-                store.write(table, current_rows(previous.unionByName(part)), batch_id)
-            frames[table] = store.read(table, SCHEMAS[table])
-        ledger = Ledger(spark, path=dims_path, frames=frames)
+
+    def refresh(store: SnapshotStore, batch_id: int) -> None:
+        frames = {table: store.merge(table, SCHEMAS[table], batch_id) for table in sources}
+        ledger = Ledger(spark, path=dims_path, frames=frames, deduplicated=True)
         for name, derive in outputs.items():
-            prev = store.read(name, before=batch_id)
-            out = derive(ledger, prev)
-            store.write(name, out, batch_id)
+            if batch_id not in store.versions(name):
+                store.write(name, derive(ledger, store.read(name, before=batch_id)), batch_id)
 
-    writer = envelope.writeStream.foreachBatch(apply).option("checkpointLocation", f"{state_root}/checkpoint")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return store
+    streams = {table: arriving(spark, table, folder, max_files_per_trigger) for table, folder in sources.items()}
+    return follow_changes(spark, streams, state_root, refresh, available_now)
 
 
 def current_table(spark: SparkSession, state_root: str, name: str) -> DataFrame:

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tallybook.sources.current import current_rows
+
 _PREFIX = "batch="
+_LOG = "_arrived"
 
 
 class SnapshotStore:
@@ -17,6 +20,10 @@ class SnapshotStore:
     re-running batch ``n`` reproduces the same snapshot. Snapshots this
     object wrote earlier in the same run are removed once two newer ones
     exist.
+
+    Rows that arrive are first appended to a table's log, ``{name}_arrived``.
+    :meth:`merge` makes them a snapshot, so a table is rewritten when it is
+    needed and not in every micro-batch.
     """
 
     def __init__(self, spark: SparkSession, root: str, keep: int = 2) -> None:
@@ -30,10 +37,6 @@ class SnapshotStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def make_folder(self, path: str) -> None:
-        p, fs = self._fs_path(path)
-        fs.mkdirs(p)
-
     def versions(self, name: str) -> list[int]:
         p, fs = self._fs_path(f"{self.root}/{name}")
         if not fs.exists(p):
@@ -48,6 +51,27 @@ class SnapshotStore:
     def path(self, name: str, batch_id: int) -> str:
         return f"{self.root}/{name}/{_PREFIX}{batch_id:012d}"
 
+    def append(self, name: str, df: DataFrame, batch_id: int) -> None:
+        """Keep a micro-batch's rows in the table's log, as they arrived; a replayed one replaces itself."""
+        df.write.mode("overwrite").parquet(self.path(f"{name}{_LOG}", batch_id))
+
+    def last_arrived(self, names: list[str]) -> int | None:
+        """The last micro-batch whose rows are in the logs of all ``names``."""
+        return max(set.intersection(*[set(self.versions(f"{name}{_LOG}")) for name in names]), default=None)
+
+    def arrived(self, name: str, schema: T.StructType, upto: int, since: str | None = None) -> DataFrame:
+        """Logged rows up to batch ``upto`` that arrived after the last snapshot before it, of the table or of ``since``."""
+        held = max([v for v in self.versions(since or name) if v < upto], default=-1)
+        paths = [self.path(f"{name}{_LOG}", v) for v in self.versions(f"{name}{_LOG}") if held < v <= upto]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def merge(self, name: str, schema: T.StructType, upto: int) -> DataFrame:
+        """The table's current rows as of batch ``upto``: the snapshot before it and what arrived since."""
+        if upto not in self.versions(name):
+            rows = self.read(name, schema, before=upto).unionByName(self.arrived(name, schema, upto))
+            self.write(name, current_rows(rows), upto)
+        return self.spark.read.schema(schema).parquet(self.path(name, upto))
+
     def read(self, name: str, schema: T.StructType | None = None, before: int | None = None) -> DataFrame | None:
         vs = [v for v in self.versions(name) if before is None or v < before]
         if not vs:

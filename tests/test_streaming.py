@@ -82,7 +82,7 @@ def test_current_tables_and_audit_across_restart(spark, tmp_path):
 
 
 def test_document_state_stream(spark, tmp_path):
-    from tallybook.streaming.stateful import balances_table, run_document_stream, statement_lines_table
+    from tallybook.streaming.documents import balances_table, run_document_stream, statement_lines_table
 
     root = str(tmp_path)
     dims = os.path.join(root, "dims")
@@ -118,7 +118,7 @@ def test_document_state_stream(spark, tmp_path):
 
 
 def test_moved_line_and_new_account(spark, tmp_path):
-    from tallybook.streaming.stateful import balances_table, run_document_stream, statement_lines_table
+    from tallybook.streaming.documents import balances_table, run_document_stream, statement_lines_table
 
     root = str(tmp_path)
     dims, later = f"{root}/dims", f"{root}/later"
