@@ -152,3 +152,21 @@ def test_moved_line_and_new_account(spark, tmp_path):
     accounts = [dict(id=i, code=f"{i}", name="Receivables", internal_type="receivable", company_id=1) for i in (101, 102)]
     spark.createDataFrame(_rows("accounts", accounts), SCHEMAS["accounts"]).write.parquet(f"{later}/accounts.parquet")
     assert found(later)[0] == [D("105.00")]
+
+
+def test_backlog_is_merged_once(spark, tmp_path):
+    from tallybook.streaming.documents import balances_table, run_document_stream
+    from tallybook.streaming.snapshots import SnapshotStore
+
+    root, stamp = str(tmp_path), dt.datetime(2024, 3, 10)
+    _dims(spark, f"{root}/dims")
+    src = {"moves": f"{root}/in/moves", "move_lines": f"{root}/in/move_lines"}
+    for i in (1, 2, 3):
+        _drop(spark, "moves", [_move(i, "cancel" if i == 3 else "posted", stamp)], src["moves"])
+        _drop(spark, "move_lines", [_line(10 + i, i, stamp, partner=i)], src["move_lines"])
+    run_document_stream(spark, src, f"{root}/state")
+    store = SnapshotStore(spark, f"{root}/state/tables")
+    assert len(store.versions("moves_arrived")) == 3 and len(store.versions("moves")) == 1
+    # Partner 3 has only a line of a cancelled document, and so a balance of 0.
+    balances = {r.partner_id: r.balance for r in balances_table(spark, f"{root}/state", f"{root}/dims").collect()}
+    assert balances == {1: D("100.00"), 2: D("100.00"), 3: D("0.00")}
