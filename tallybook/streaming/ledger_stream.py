@@ -60,8 +60,10 @@ def follow_changes(
         envelope = rows if envelope is None else envelope.unionByName(rows, allowMissingColumns=True)
 
     def keep(batch: DataFrame, batch_id: int) -> None:
-        for table in streams:
+        def log(table: str) -> None:
             store.append(table, batch.where(F.col("_table") == table).select(f"{table}.*"), batch_id)
+
+        store.for_each(streams, log)
         if not available_now:
             refresh(store, batch_id)
 
@@ -96,7 +98,7 @@ def run_ledger_stream(
     outputs = outputs or {}
 
     def refresh(store: SnapshotStore, batch_id: int) -> None:
-        frames = {table: store.merge(table, SCHEMAS[table], batch_id) for table in sources}
+        frames = store.for_each(sources, lambda table: store.merge(table, SCHEMAS[table], batch_id))
         ledger = Ledger(spark, path=dims_path, frames=frames, deduplicated=True)
         for name, derive in outputs.items():
             if batch_id not in store.versions(name):

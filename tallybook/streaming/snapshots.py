@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tallybook.sources.current import current_rows
+from tallybook.sources.schemas import COMPRESSION
 
 _PREFIX = "batch="
 _LOG = "_arrived"
@@ -32,6 +37,12 @@ class SnapshotStore:
         self.keep = keep
         self._written: dict[str, list[int]] = {}
 
+    def for_each(self, tables: Iterable[str], action: Callable[[str], object]) -> dict[str, object]:
+        """``action`` of every table, all at once: a micro-batch has few files, so one table alone leaves most cores idle."""
+        with ThreadPoolExecutor() as pool:
+            running = {table: pool.submit(inheritable_thread_target(self.spark)(action), table) for table in tables}
+        return {table: job.result() for table, job in running.items()}
+
     def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
@@ -53,7 +64,7 @@ class SnapshotStore:
 
     def append(self, name: str, df: DataFrame, batch_id: int) -> None:
         """Keep a micro-batch's rows in the table's log, as they arrived; a replayed one replaces itself."""
-        df.write.mode("overwrite").parquet(self.path(f"{name}{_LOG}", batch_id))
+        df.write.mode("overwrite").parquet(self.path(f"{name}{_LOG}", batch_id), compression=COMPRESSION)
 
     def last_arrived(self, names: list[str]) -> int | None:
         """The last micro-batch whose rows are in the logs of all ``names``."""
@@ -79,7 +90,7 @@ class SnapshotStore:
         return self.spark.read.parquet(self.path(name, vs[-1]))
 
     def write(self, name: str, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(self.path(name, batch_id))
+        df.write.mode("overwrite").parquet(self.path(name, batch_id), compression=COMPRESSION)
         mine = self._written.setdefault(name, [])
         if batch_id not in mine:
             mine.append(batch_id)

@@ -9,6 +9,7 @@ import datetime as dt
 import os
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallybook.sources.schemas import SCHEMAS
@@ -170,3 +171,27 @@ def test_backlog_is_merged_once(spark, tmp_path):
     # Partner 3 has only a line of a cancelled document, and so a balance of 0.
     balances = {r.partner_id: r.balance for r in balances_table(spark, f"{root}/state", f"{root}/dims").collect()}
     assert balances == {1: D("100.00"), 2: D("100.00"), 3: D("0.00")}
+
+
+def test_tables_of_a_batch_are_written_side_by_side(spark, tmp_path):
+    from threading import Barrier
+
+    from tallybook.streaming.snapshots import SnapshotStore
+
+    root, stamp = str(tmp_path), dt.datetime(2024, 3, 10)
+    src = {"moves": f"{root}/in/moves", "move_lines": f"{root}/in/move_lines"}
+    _drop(spark, "moves", [_move(1, "posted", stamp)], src["moves"])
+    _drop(spark, "move_lines", [_line(11, 1, stamp)], src["move_lines"])
+    # Both tables' writes must have begun before either may go on.
+    both, append, merge = Barrier(2, timeout=60), SnapshotStore.append, SnapshotStore.merge
+
+    def together(write):
+        return lambda *args: (both.wait(), write(*args))[1]
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(SnapshotStore, "append", together(append))
+        patched.setattr(SnapshotStore, "merge", together(merge))
+        run_ledger_stream(spark, src, root, f"{root}/state")
+    assert [r.id for r in current_table(spark, f"{root}/state", "move_lines").collect()] == [11]
+    written = [f for _, _, files in os.walk(f"{root}/state/tables") for f in files if f.endswith(".parquet")]
+    assert written and all(f.endswith(".zstd.parquet") for f in written)
