@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tallybook.sources.current import current_rows
-from tallybook.sources.schemas import COMPRESSION
+from tallybook.sources.schemas import COMPRESSION, ROW_GROUP
 
 _PREFIX = "batch="
 _LOG = "_arrived"
+_FILES = {"compression": COMPRESSION, "parquet.block.size": ROW_GROUP}
 
 
 class SnapshotStore:
@@ -64,7 +65,7 @@ class SnapshotStore:
 
     def append(self, name: str, df: DataFrame, batch_id: int) -> None:
         """Keep a micro-batch's rows in the table's log, as they arrived; a replayed one replaces itself."""
-        df.write.mode("overwrite").parquet(self.path(f"{name}{_LOG}", batch_id), compression=COMPRESSION)
+        df.write.mode("overwrite").options(**_FILES).parquet(self.path(f"{name}{_LOG}", batch_id))
 
     def last_arrived(self, names: list[str]) -> int | None:
         """The last micro-batch whose rows are in the logs of all ``names``."""
@@ -90,7 +91,7 @@ class SnapshotStore:
         return self.spark.read.parquet(self.path(name, vs[-1]))
 
     def write(self, name: str, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(self.path(name, batch_id), compression=COMPRESSION)
+        df.write.mode("overwrite").options(**_FILES).parquet(self.path(name, batch_id))
         mine = self._written.setdefault(name, [])
         if batch_id not in mine:
             mine.append(batch_id)

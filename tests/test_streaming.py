@@ -195,3 +195,16 @@ def test_tables_of_a_batch_are_written_side_by_side(spark, tmp_path):
     assert [r.id for r in current_table(spark, f"{root}/state", "move_lines").collect()] == [11]
     written = [f for _, _, files in os.walk(f"{root}/state/tables") for f in files if f.endswith(".parquet")]
     assert written and all(f.endswith(".zstd.parquet") for f in written)
+
+
+def test_several_tasks_can_read_a_large_file_of_a_table(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    from tallybook.streaming.snapshots import SnapshotStore
+
+    store = SnapshotStore(spark, str(tmp_path))
+    rows = spark.range(0, 3_000_000, 1, 1).select("id", F.xxhash64("id").alias("amount"))
+    store.append("lines", rows, 0)
+    store.write("lines", rows, 0)
+    files = list(tmp_path.rglob("part-*.parquet"))
+    assert len(files) == 2 and all(pq.ParquetFile(f).num_row_groups > 1 for f in files)
