@@ -81,7 +81,8 @@ class SnapshotStore:
         """The table's current rows as of batch ``upto``: the snapshot before it and what arrived since."""
         if upto not in self.versions(name):
             rows = self.read(name, schema, before=upto).unionByName(self.arrived(name, schema, upto))
-            self.write(name, current_rows(rows), upto)
+            # Dealt by id first: few copies meet in one file, and sorting whole files before the shuffle would spill large ones.
+            self.write(name, current_rows(rows.repartition("id")), upto)
         return self.spark.read.schema(schema).parquet(self.path(name, upto))
 
     def read(self, name: str, schema: T.StructType | None = None, before: int | None = None) -> DataFrame | None:

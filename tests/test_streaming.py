@@ -208,3 +208,24 @@ def test_several_tasks_can_read_a_large_file_of_a_table(spark, tmp_path):
     store.write("lines", rows, 0)
     files = list(tmp_path.rglob("part-*.parquet"))
     assert len(files) == 2 and all(pq.ParquetFile(f).num_row_groups > 1 for f in files)
+
+
+def test_a_merge_sorts_rows_only_after_their_shuffle(spark, tmp_path):
+    from tallybook.streaming.snapshots import SnapshotStore
+
+    plans, write = [], SnapshotStore.write
+
+    def planned(store, name, df, batch_id):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(store, name, df, batch_id)
+
+    store, t1, t2 = SnapshotStore(spark, str(tmp_path)), dt.datetime(2024, 3, 10), dt.datetime(2024, 3, 11)
+    rows = _rows("moves", [_move(1, "posted", t1), _move(1, "cancel", t2), _move(2, "posted", t1), _move(2, "posted", t1)])
+    store.append("moves", spark.createDataFrame(rows, SCHEMAS["moves"]), 0)
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(SnapshotStore, "write", planned)
+        merged = store.merge("moves", SCHEMAS["moves"], 0)
+    assert sorted((r.id, r.state) for r in merged.collect()) == [(1, "cancel"), (2, "posted")]
+    # Of a plan, what is printed below the shuffle runs before it.
+    before_shuffle = plans[0].split("Exchange hashpartitioning(id")[1]
+    assert "Sort" not in before_shuffle and "Window" not in before_shuffle
