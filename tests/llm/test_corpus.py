@@ -27,6 +27,7 @@ from tallybook.llm import (
     url_rules,
 )
 from tallybook.llm.components import components
+from tallybook.llm.frames import saved
 from tallybook.llm.groups import groups
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_lines string"
@@ -164,6 +165,29 @@ def test_a_common_passage_is_spread_over_tasks(spark, monkeypatch):
         assert bytes(r.kept) == bytes(x for j, x in enumerate(b) if j not in gone)
 
 
+def test_copies_are_compared_at_one_position_a_period(spark):
+    text = prose(8, 2000)
+    frame = spark.createDataFrame([(1, text), (2, text), (3, prose(9, 2000))], "doc_id long, text string")
+    rows = repeated_passages.repeated_covers(frame).collect()
+    starts = sorted((r.doc_id, k) for r in rows for k in range(r.low, r.high + 1))
+    assert starts == [(i, k) for i in (1, 2) for k in range(len(text.encode()) - 399)]
+
+
+def test_shuffle_files_go_between_the_steps(spark, monkeypatch):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, during = spark.conf.get(setting), []
+
+    def noted(df, name):
+        during.append(spark.conf.get(setting))
+        return saved(df, name)
+
+    monkeypatch.setattr(repeated_passages, "saved", noted)
+    frame = spark.createDataFrame([(1, prose(8, 200)), (2, prose(8, 200))], "doc_id long, text string")
+    assert {r.n_removed for r in repeated_passages.without_repeated_passages(frame).collect()} == {len(prose(8, 200).encode())}
+    assert set(during) == {"true"}
+    assert spark.conf.get(setting) == before
+
+
 def test_packed_sequences_hold_every_token(docs, texts, empty):
     from tokenizers import Tokenizer
 
